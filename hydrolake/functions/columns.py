@@ -6,6 +6,7 @@ code generation wherever they are used.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,3 +97,20 @@ def feature_label(name: str | Column) -> Column:
     lookup = F.create_map(*pairs)
     n = _col(name)
     return F.coalesce(F.try_element_at(lookup, n), F.initcap(F.regexp_replace(n, "_", " ")))
+
+
+def fixed_decimals(c: str | Column, decimals: int) -> Column:
+    """A number as text with ``decimals`` places, rounded as Python does.
+
+    Python rounds the exact binary value half-to-even, while Java's
+    ``format_string`` rounds the shortest decimal form half-up, so the two
+    disagree on values such as 14.25.  Captions follow the Python rule; this
+    is a vectorised pandas function applied to small result tables only.
+    """
+    spec = f"{{:.{int(decimals)}f}}"
+
+    @F.pandas_udf("string")
+    def fmt(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: None if pd.isna(v) else spec.format(v))
+
+    return fmt(_col(c))

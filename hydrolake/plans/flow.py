@@ -55,13 +55,13 @@ def flow_decomposition_calendar(spark: SparkSession, data_dir: str) -> DataFrame
 
 def flow_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal Mann-Kendall test (positional slots) with its sentence."""
-    mk = trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir))
-    return trend.trend_sentence(mk)
+    return trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir))
 
 
 def flow_trend_test_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal Mann-Kendall test with calendar-month slots."""
-    return trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir), calendar=True)
+    mk = trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir), calendar=True)
+    return mk.drop("interpretation")
 
 
 def history_window(monthly: DataFrame, years: int = 10) -> DataFrame:

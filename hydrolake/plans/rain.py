@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrolake.functions.columns import season_of, shifted_season_year
+from hydrolake.functions.columns import fixed_decimals, season_of, shifted_season_year
 from hydrolake.operators import series, stats
 from hydrolake.operators.sites import label_stations
 from hydrolake.plans.sites import sites_first
@@ -86,7 +86,7 @@ def threshold_caption(q: float) -> F.Column:
     pct = int(round(100 * q))
     return F.concat(
         F.lit(f"POT Exceedances (> {pct}ᵗʰ pct = "),
-        F.format_string("%.1f", F.col("threshold")),
+        fixed_decimals("threshold", 1),
         F.lit(" mm)"),
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -32,14 +32,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local temporary folder: on a cluster
-    such a folder is invisible to other executors and lost with its machine.
+    On a cluster the setting is required: a machine-local temporary folder is
+    invisible to other executors and lost with its machine.  Only a
+    ``local[...]`` session without the setting gets a scratch folder of its
+    own, which is then registered as its checkpoint folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
+        d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hydrolake-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
