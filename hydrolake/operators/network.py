@@ -157,6 +157,12 @@ def train_network(
     t = 0
     losses: list[float] = []
     sc = spark.sparkContext
+    if parts == 1:
+        # One partition: averaging is the identity, so every epoch runs in a
+        # single task instead of one Spark job per epoch (same result).
+        params, losses = _train_single(data, features, params, epochs, batch, lr, seed)
+        data.unpersist()
+        return params, losses
     for epoch in range(1, epochs + 1):
         state = sc.broadcast((_pack(params), _pack(m), _pack(v), t))
         like = params
@@ -203,6 +209,38 @@ def train_network(
     return params, losses
 
 
+def _train_single(data, features, params, epochs, batch, lr, seed):
+    like = params
+    start = _pack(params)
+    schema = T.StructType(
+        [T.StructField("params", T.ArrayType(T.DoubleType())), T.StructField("losses", T.ArrayType(T.DoubleType()))]
+    )
+
+    def run(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if pdf.empty:
+            return
+        pid = TaskContext.get().partitionId()
+        x = pdf[features].to_numpy(dtype=float)
+        y = pdf["_y"].to_numpy(dtype=float)
+        p = _unpack(start, like)
+        m = [np.zeros_like(a) for a in p]
+        v = [np.zeros_like(a) for a in p]
+        t = 0
+        losses = []
+        for epoch in range(1, epochs + 1):
+            rng = np.random.default_rng([seed, epoch, pid])
+            p, m, v, t, ls = adam_epoch(p, m, v, t, x, y, rng, batch, lr)
+            losses.append(ls / len(y))
+        yield pd.DataFrame({"params": [_pack(p)], "losses": [losses]})
+
+    row = data.mapInPandas(run, schema).collect()[0]
+    return _unpack(row["params"], like), list(row["losses"])
+
+
 def predict_network(df: DataFrame, params: Params, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Predictions of a trained network, computed batch-wise on the executors."""
     spark = df.sparkSession

@@ -6,6 +6,10 @@ samples the keys to pick balanced bounds), sorted within each partition, and
 numbered locally; each partition's offset is the count of rows in the
 partitions before it.  The per-partition counts are one row per partition, a
 size bounded by the partition count, so they can be broadcast safely.
+
+Range partitioning samples the data to choose its bounds, and two branches of
+one plan may sample differently, so the numbered partitions are checkpointed
+(to the shared checkpoint folder) before the counts and the rows are read.
 """
 
 from __future__ import annotations
@@ -15,15 +19,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrolake.session import shared_dir
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Number rows 1..n in the total order given by ``order`` (must be unique)."""
     order = list(order)
+    shared_dir(df.sparkSession)
     sorted_df = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
