@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from compare import assert_same_rows
 from conftest import duck
@@ -15,26 +13,27 @@ from hydrolake.streaming.flow import current_flow_table, monthly_flow_table, sta
 from hydrolake.streaming.merge import merge_deliveries, read_current
 
 
-def _split_by_load_year(spark, data_dir, folder):
-    """Write the deliveries as one file per delivery year, oldest first."""
-    flow = read_table(spark, data_dir, "flow_daily")
-    years = sorted(r["y"] for r in flow.select(F.year("loaded_at").alias("y")).distinct().collect())
-    paths = []
-    for y in years:
-        p = os.path.join(folder, f"flow_daily_{y}")
-        flow.filter(F.year("loaded_at") == y).coalesce(1).write.parquet(p)
-        paths.append(p)
-    return flow, years, paths
+def load_period(flow):
+    """Deliveries grouped into periods of 20 delivery years, as separate batches."""
+    return flow.withColumn("_period", F.floor((F.year("loaded_at") - 1900) / 20).cast("int"))
+
+
+def periods(flow):
+    return sorted(r["_period"] for r in load_period(flow).select("_period").distinct().collect())
+
+
+def batch_of(flow, period):
+    return load_period(flow).filter(F.col("_period") == period).drop("_period")
 
 
 def test_merge_in_batches_any_order_and_rerun(spark, small_dir, tmp_path):
     flow = read_table(spark, small_dir, "flow_daily")
-    years = sorted(r["y"] for r in flow.select(F.year("loaded_at").alias("y")).distinct().collect())
+    ps = periods(flow)
     table = str(tmp_path / "current")
-    order = years[::-1][: len(years) // 2] + years[: len(years) - len(years) // 2]
-    for y in order:
-        merge_deliveries(spark, flow.filter(F.year("loaded_at") == y), table, f"load-{y}")
-    merge_deliveries(spark, flow.filter(F.year("loaded_at") == years[0]), table, f"load-{years[0]}")
+    order = ps[::-1][: len(ps) // 2] + ps[: len(ps) - len(ps) // 2]
+    for p in order:
+        merge_deliveries(spark, batch_of(flow, p), table, f"load-{p}")
+    merge_deliveries(spark, batch_of(flow, ps[0]), table, f"load-{ps[0]}")
     got = read_current(spark, table).toPandas()
     want = duck(small_dir).execute(sql.load("merge_flow_revisions")).fetchdf()
     assert_same_rows(got, want)
@@ -44,15 +43,16 @@ def test_merge_in_batches_any_order_and_rerun(spark, small_dir, tmp_path):
 def test_flow_upsert_stream_survives_restart(spark, small_dir, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
-    flow, years, _ = _split_by_load_year(spark, small_dir, str(tmp_path / "staging"))
+    flow = read_table(spark, small_dir, "flow_daily")
+    ps = periods(flow)[::-1]
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    half = len(years) // 2
-    for y in years[:half]:
-        flow.filter(F.year("loaded_at") == y).coalesce(1).write.parquet(str(src / f"part_{y}"))
+    half = len(ps) // 2
+    for p in ps[:half]:
+        batch_of(flow, p).coalesce(1).write.parquet(str(src / f"part_{p}"))
+    start_flow_upsert(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
+    for p in ps[half:]:
+        batch_of(flow, p).coalesce(1).write.parquet(str(src / f"part_{p}"))
     start_flow_upsert(spark, f"{src}/*", table, ckpt, max_files_per_trigger=2)
-    for y in years[half:]:
-        flow.filter(F.year("loaded_at") == y).coalesce(1).write.parquet(str(src / f"part_{y}"))
-    start_flow_upsert(spark, f"{src}/*", table, ckpt, max_files_per_trigger=3)
     got = current_flow_table(spark, table).toPandas()
     want = duck(small_dir).execute(sql.load("stream_flow_upsert")).fetchdf()
     assert_same_rows(got, want)
@@ -62,13 +62,13 @@ def test_monthly_stream_counts_every_row_once(spark, small_dir, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
     flow = read_table(spark, small_dir, "flow_daily")
-    years = sorted(r["y"] for r in flow.select(F.year("loaded_at").alias("y")).distinct().collect())
+    ps = periods(flow)[::-1]
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    for i, y in enumerate(years[::-1]):
-        flow.filter(F.year("loaded_at") == y).coalesce(1).write.parquet(str(src / f"part_{i:03d}"))
-        if i == len(years) // 2:
-            start_monthly_flow(spark, f"{src}/*", table, ckpt, max_files_per_trigger=4)
-    start_monthly_flow(spark, f"{src}/*", table, ckpt, max_files_per_trigger=4)
+    for i, p in enumerate(ps):
+        batch_of(flow, p).coalesce(1).write.parquet(str(src / f"part_{i:03d}"))
+        if i == len(ps) // 2:
+            start_monthly_flow(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1)
+    start_monthly_flow(spark, f"{src}/*", table, ckpt, max_files_per_trigger=2)
     got = monthly_flow_table(spark, table).toPandas()
     want = duck(small_dir).execute(sql.load("stream_monthly_flow")).fetchdf()
     assert_same_rows(got, want)
