@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from hydrolake.operators.partitioning import spread_by_key
+
 EULER = 0.5772156649
 
 
@@ -100,4 +102,4 @@ def isolation_anomalies(
         pdf["anomaly"] = np.where(sc > cut, -1, 1).astype(np.int32)
         return pdf
 
-    return monthly.groupBy("station_id").applyInPandas(run, schema)
+    return spread_by_key(monthly, "station_id").groupBy("station_id").applyInPandas(run, schema)

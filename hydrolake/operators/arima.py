@@ -141,25 +141,33 @@ def recursion(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Or
     return pred, e, yy, sse, used
 
 
-def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 5, bound: float = 0.98):
-    """Coefficients minimising the conditional sum of squares, and sigma^2."""
+def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 8, bound: float = 0.98):
+    """Coefficients minimising the conditional sum of squares, and sigma^2.
+
+    A coarse grid over (-0.8, 0.8) in every coefficient is evaluated at once,
+    then a 3-point grid around the best point is refined ``rounds`` times,
+    halving its step each time (final resolution about 0.003).
+    """
     m = order.n_params
     if m == 0:
         params = np.zeros((1, 0))
         _, _, _, sse, used = recursion(y, observed, params, order)
         return params[0], float(sse[0] / max(used, 1)), used
-    start = 7 if m >= 3 else 21
-    axis = np.linspace(-0.9, 0.9, start)
+    points = 5 if m >= 3 else 17
+    axis = np.linspace(-0.8, 0.8, points)
     grid = np.array(list(itertools.product(axis, repeat=m)))
-    _, _, _, sse, used = recursion(y, observed, grid, order)
+    _, _, _, sse, _ = recursion(y, observed, grid, order)
     best = grid[int(np.argmin(sse))]
+    best_sse = float(np.min(sse))
     step = axis[1] - axis[0]
+    offsets = np.array(list(itertools.product([-1.0, 0.0, 1.0], repeat=m)))
     for _ in range(rounds):
         step /= 2.0
-        local = np.linspace(-step, step, 5)
-        cand = np.clip(best[None, :] + np.array(list(itertools.product(local, repeat=m))), -bound, bound)
-        _, _, _, sse, used = recursion(y, observed, cand, order)
-        best = cand[int(np.argmin(sse))]
+        cand = np.clip(best[None, :] + step * offsets, -bound, bound)
+        _, _, _, sse, _ = recursion(y, observed, cand, order)
+        i = int(np.argmin(sse))
+        if sse[i] <= best_sse:
+            best, best_sse = cand[i], float(sse[i])
     _, _, _, sse, used = recursion(y, observed, best[None, :], order)
     sigma2 = float(sse[0] / max(used, 1))
     return best, sigma2, used

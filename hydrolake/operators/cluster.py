@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from hydrolake.functions.columns import FEATURE_LABELS
 from hydrolake.operators.linkage import leaf_order, upgma
 from hydrolake.operators.ordering import global_row_number
+from hydrolake.operators.partitioning import spread_by_key
 
 
 def check_k(k: int) -> None:
@@ -189,7 +190,8 @@ def average_linkage(
     data = z.select(F.col(grp).alias("grp"), "station_id", *cols)
     sizes = data.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
     small = data.join(sizes.filter(F.col("_n") <= exact_limit).select("grp"), "grp")
-    parts = [small.groupBy("grp").applyInPandas(_exact_group(cols), LINK_SCHEMA)]
+    spread = spread_by_key(small, "grp")
+    parts = [spread.groupBy("grp").applyInPandas(_exact_group(cols), LINK_SCHEMA)]
     # Large groups: one distributed k-means per group (the driver only
     # receives the list of large groups and the centroids).
     large = [r["grp"] for r in sizes.filter(F.col("_n") > exact_limit).select("grp").collect()]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.operators.ordering import global_row_number
+from hydrolake.operators.partitioning import right_size
 
 # Numeric site attributes (every double of the site table but the coordinates).
 ATTRIBUTE_COLUMNS = [
@@ -153,7 +154,7 @@ def fit_trees(
     the usual "rate x residual" update of other boosting libraries.
     """
     va = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    data = va.transform(train).select("_features", F.col(target).alias("_label"))
+    data = right_size(va.transform(train).select("_features", F.col(target).alias("_label"))).persist()
     if kind == "rf":
         model = RandomForestRegressor(
             featuresCol="_features",
@@ -179,7 +180,9 @@ def fit_trees(
         )
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    return va, model.fit(data)
+    fitted = model.fit(data)
+    data.unpersist()
+    return va, fitted
 
 
 def predict(va, model, df: DataFrame, keep: Sequence[str], target: str) -> DataFrame:

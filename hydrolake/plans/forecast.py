@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrolake.operators import arima, series
+from hydrolake.operators.partitioning import spread_by_key
 from hydrolake.plans.flow import flow_monthly_series, read_flow
 from hydrolake.plans.rain import rain_days
 
@@ -66,7 +67,8 @@ def sarima_forecast(monthly: DataFrame, value: str = "streamflow", steps: int =
     if int(steps) < 1:
         raise ValueError(f"steps must be at least 1, got {steps}")
     src = monthly.select("station_id", "month_end", F.col(value).alias("x"))
-    fc = src.groupBy("station_id").applyInPandas(_forecaster(int(steps), arima.Order()), FORECAST_SCHEMA)
+    fit = _forecaster(int(steps), arima.Order())
+    fc = spread_by_key(src, "station_id").groupBy("station_id").applyInPandas(fit, FORECAST_SCHEMA)
     last = monthly.filter(F.col(value).isNotNull()).groupBy("station_id").agg(F.max("month_end").alias("_last"))
     out = fc.join(last, "station_id").withColumn(
         "month_end", F.last_day(F.add_months(F.trunc("_last", "month"), F.col("step")))
@@ -122,7 +124,8 @@ def _fitter(order: arima.Order):
 def arima_fitted(monthly: DataFrame, value: str, from_year: int = 1950) -> DataFrame:
     """One-step ARIMA(1,1,1) predictions per station, reported from ``from_year``."""
     src = monthly.select("station_id", "month_end", F.col(value).alias("observed"))
-    out = src.groupBy("station_id").applyInPandas(_fitter(arima.Order(1, 1, 1, 0, 0, 0)), FITTED_SCHEMA)
+    fit = _fitter(arima.Order(1, 1, 1, 0, 0, 0))
+    out = spread_by_key(src, "station_id").groupBy("station_id").applyInPandas(fit, FITTED_SCHEMA)
     return out.filter(F.col("month_end") >= F.lit(f"{int(from_year)}-01-01").cast("date"))
 
 

@@ -75,6 +75,13 @@ def apply_staged(
     bdir = _batch_dir(table, batch_id)
     if path_exists(spark, f"{bdir}/_APPLIED"):
         return
+    if not path_exists(spark, table):
+        # First batch: nothing can be lost, so write the table directly; a
+        # stopped first write is simply redone (the folder only appears,
+        # with its _SUCCESS marker, once the job commits).
+        merged_for(None).write.mode("overwrite").partitionBy(partition_col).parquet(table)
+        _touch(spark, f"{bdir}/_APPLIED")
+        return
     staged = _complete_attempt(spark, bdir)
     if staged is None:
         current = spark.read.parquet(table) if path_exists(spark, table) else None
@@ -140,7 +147,7 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str, bat
 
     def merged_for(current):
         if current is None:
-            return _combine(batch)
+            return batch
         touched = current.filter(F.col("year").isin(years)).select(*CURRENT_COLUMNS)
         return _combine(touched.unionByName(batch))
 
