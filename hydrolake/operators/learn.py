@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.operators.ordering import global_row_number
 from hydrolake.operators.partitioning import right_size
+from hydrolake.operators.stats import exact_quantiles
 
 # Numeric site attributes (every double of the site table but the coordinates).
 ATTRIBUTE_COLUMNS = [
@@ -45,6 +46,20 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in set(exclude)]
 
 
+def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: the exact median of each column (mean of the middle two for even counts).
+
+    The columns are unpivoted into ``(column, value)`` rows and ranked like
+    any grouped quantile, so no single task has to hold a whole column.
+    """
+    cols = list(cols)
+    pairs = [F.struct(F.lit(c).alias("_k"), F.col(c).cast("double").alias("_x")) for c in cols]
+    long = df.select(F.explode(F.array(*pairs)).alias("_e")).select("_e._k", "_e._x")
+    med = exact_quantiles(long, ["_k"], "_x", {"_m": 0.5}, method="linear")
+    row = med.groupBy().pivot("_k", cols).agg(F.first("_m"))
+    return row.select(*[F.col(c).alias(f"_med_{c}") for c in cols])
+
+
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace nulls in ``cols`` by the column's exact median over all rows.
 
@@ -52,7 +67,7 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     A column with no value at all stays null.
     """
     cols = list(cols)
-    med = df.agg(*[F.median(c).alias(f"_med_{c}") for c in cols])
+    med = column_medians(df, cols)
     out = df.crossJoin(F.broadcast(med))
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in cols})
     return out.drop(*[f"_med_{c}" for c in cols])

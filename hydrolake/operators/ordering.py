@@ -39,3 +39,44 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
     out = sorted_df.join(F.broadcast(offsets.select("_pid", "_off", "_first")), "_pid")
     out = out.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int"))
     return out.drop("_pid", "_mid", "_off", "_first")
+
+
+def cumulative_ranks(counted: DataFrame, keys: Sequence[str], value: str, count: str = "_c") -> DataFrame:
+    """Rank ranges of distinct values within groups, for groups of any size.
+
+    ``counted`` holds ``keys, value, count`` (one row per distinct value).
+    Rows are range-partitioned by ``(keys, value)``, so a very large group is
+    spread over many partitions; a running sum within each partition plus the
+    totals of earlier partitions gives every value its global cumulative
+    count, and subtracting the group's starting count gives ranks within the
+    group.  Returns ``keys, value, lo, hi, n`` like the window version.
+    """
+    keys = list(keys)
+    order = [F.col(k) for k in keys] + [F.col(value)]
+    shared_dir(counted.sparkSession)
+    parted = (
+        counted.repartitionByRange(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = parted.withColumn(
+        "_cum",
+        F.sum(count).over(
+            Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    totals = parted.groupBy("_pid").agg(F.sum(count).alias("_tot"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(w), F.lit(0))).select("_pid", "_off")
+    glob = local.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_cum") + F.col("_off"))
+    starts = glob.groupBy(*keys).agg(
+        F.min(F.col("_g") - F.col(count)).alias("_start"), F.sum(count).alias("n")
+    ) if keys else glob.agg(F.min(F.col("_g") - F.col(count)).alias("_start"), F.sum(count).alias("n"))
+    j = glob.join(starts, keys) if keys else glob.crossJoin(F.broadcast(starts))
+    return j.select(
+        *keys,
+        value,
+        (F.col("_g") - F.col(count) - F.col("_start") + 1).alias("lo"),
+        (F.col("_g") - F.col("_start")).alias("hi"),
+        "n",
+    )

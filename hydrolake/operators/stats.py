@@ -3,11 +3,12 @@
 Exact order statistics are found without collecting a group's values into an
 array.  Values are first reduced to ``(group, value, count)`` by a partial
 hash aggregate (a day series of rainfall is mostly zeros, so this shrinks it a
-lot), then a window per group orders the distinct values and accumulates their
-counts, so every distinct value knows the range of ranks it occupies.  The
-window sorts with spilling, and its groups hold distinct values only.  For
-groups too large even for that, ``approx_quantiles`` uses Spark's
-Greenwald-Khanna sketch, which merges partial sketches from every map task.
+lot), then the distinct values of each group are ordered and their counts
+accumulated, so every distinct value knows the range of ranks it occupies.
+Ordinary groups are ordered by a window per group; when some group holds more
+distinct values than one task should sort, the ranking switches to range
+partitioning, which splits that group across tasks.  ``approx_quantiles``
+uses Spark's mergeable quantile sketch where a bounded rank error is enough.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrolake.operators.ordering import cumulative_ranks
+
 BOX_COLUMNS = ["n", "min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi"]
 
 
@@ -29,14 +32,30 @@ def _position(n: Column, p: float, method: str) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+# Groups with at most this many distinct values are ranked by a window per
+# group; larger groups switch to range-partitioned ranking.
+WINDOW_GROUP_LIMIT = 2_000_000
+
+
+def ranked_values(
+    df: DataFrame, keys: Sequence[str], value: str, window_group_limit: int | None = None
+) -> DataFrame:
     """Distinct values per group with the rank range they occupy and the group size.
 
     Returns ``keys, value, lo, hi, n``: the value sits at ranks ``lo..hi``
-    (1-based, ascending) among the group's ``n`` non-null values.
+    (1-based, ascending) among the group's ``n`` non-null values.  When every
+    group has at most ``window_group_limit`` distinct values, a window per
+    group does the ranking; otherwise the distinct values are ranked by range
+    partitioning (``ordering.cumulative_ranks``), which splits a hot group
+    across tasks.  Only the largest group's size reaches the driver.
     """
     keys = list(keys)
+    limit = WINDOW_GROUP_LIMIT if window_group_limit is None else window_group_limit
     counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    sizes = counted.groupBy(*keys).count() if keys else counted.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest > limit:
+        return cumulative_ranks(counted, keys, value)
     part = Window.partitionBy(*keys) if keys else Window.partitionBy()
     w = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -59,6 +78,7 @@ def exact_quantiles(
     probs: dict[str, float],
     method: str = "linear",
     extra: dict[str, Column] | None = None,
+    window_group_limit: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group.
 
@@ -68,7 +88,7 @@ def exact_quantiles(
     aggregates over the ranked distinct values (column ``_v`` is the value).
     """
     keys = list(keys)
-    r = ranked_values(df, keys, value).withColumnRenamed(value, "_v")
+    r = ranked_values(df, keys, value, window_group_limit).withColumnRenamed(value, "_v")
     n = F.col("n")
     cols = {}
     for name, p in probs.items():
@@ -77,12 +97,12 @@ def exact_quantiles(
         cols[f"_{name}_c"] = F.least(F.ceil(pos), n)
         cols[f"_{name}_h"] = pos - F.floor(pos)
     r = r.withColumns(cols)
-    aggs = [F.first("n").alias("n")]
+    aggs = [F.max("n").alias("n")]
     for name in probs:
         aggs += [
             _value_at(F.col(f"_{name}_f")).alias(f"_{name}_a"),
             _value_at(F.col(f"_{name}_c")).alias(f"_{name}_b"),
-            F.first(f"_{name}_h").alias(f"_{name}_h"),
+            F.max(f"_{name}_h").alias(f"_{name}_h"),
         ]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
@@ -102,6 +122,7 @@ def box_stats(
     value: str,
     method: str = "hazen",
     with_outlier_count: bool = False,
+    window_group_limit: int | None = None,
 ) -> DataFrame:
     """Box-plot statistics per group over the non-null values of ``value``.
 
@@ -120,6 +141,7 @@ def box_stats(
         {"q1": 0.25, "median": 0.5, "q3": 0.75},
         method=method,
         extra={"min": F.min("_v"), "max": F.max("_v")},
+        window_group_limit=window_group_limit,
     )
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("_lf", F.col("q1") - 1.5 * F.col("_iqr")).withColumn("_hf", F.col("q3") + 1.5 * F.col("_iqr"))

@@ -286,3 +286,22 @@ def test_labels_and_seasons(spark):
     df = spark.createDataFrame([("sanda", 12), ("mean_slope", 3)], "f string, m int")
     got = df.select(feature_label("f").alias("l"), season_of(F.col("m")).alias("s")).collect()
     assert [(r["l"], r["s"]) for r in got] == [("Sand‑Rich", "DJF"), ("Mean Slope", "MAM")]
+
+
+def test_range_partitioned_ranking_matches_window_ranking(spark):
+    rng = np.random.default_rng(21)
+    rows = [("hot", float(v)) for v in rng.integers(0, 300, size=3000)]
+    rows += [(f"g{i}", float(v)) for i in range(20) for v in rng.normal(size=15).round(2)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    a = stats.box_stats(df, ["k"], "v", method="hazen").toPandas().sort_values("k").reset_index(drop=True)
+    b = stats.box_stats(df, ["k"], "v", method="hazen", window_group_limit=0).toPandas().sort_values("k").reset_index(drop=True)
+    assert a.equals(b)
+    hot = np.sort([v for k, v in rows if k == "hot"])
+    got = a[a["k"] == "hot"].iloc[0]
+    assert got["median"] == pytest.approx(float(np.quantile(hot, 0.5)))
+
+
+def test_column_medians_exact(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, 5.0), (3.0, None), (10.0, 7.0)], "a double, b double")
+    row = learn.column_medians(df, ["a", "b"]).collect()[0]
+    assert (row["_med_a"], row["_med_b"]) == (2.5, 6.0)
