@@ -168,3 +168,28 @@ def test_signature_forest_importances_and_holdout(spark, medium_dir):
     assert imp["importance"].is_monotonic_decreasing
     score = learned.rf_holdout_score(spark, medium_dir).collect()[0]
     assert score["n_test"] >= 1 and score["n_train"] > score["n_test"]
+
+
+def test_linkage_reduces_large_groups(spark):
+    from hydrolake.functions.columns import SOIL_FEATURES
+
+    rng = np.random.default_rng(13)
+    rows = []
+    for g, n in (("small", 12), ("large", 60)):
+        for i in range(n):
+            rows.append((g, f"{g}{i:03d}", *map(float, rng.normal(size=len(SOIL_FEATURES)))))
+    cols = ", ".join(f"{c} double" for c in SOIL_FEATURES)
+    z = spark.createDataFrame(rows, f"grp string, station_id string, {cols}")
+    merges, leaves = cluster.average_linkage(z, "grp", SOIL_FEATURES, exact_limit=20, reduced_clusters=8)
+    m = merges.toPandas()
+    lv = leaves.toPandas()
+    assert set(m[m["grp"] == "small"]["exact"]) == {True}
+    assert len(m[m["grp"] == "small"]) == 11
+    assert set(m[m["grp"] == "large"]["exact"]) == {False}
+    for g, n in (("small", 12), ("large", 60)):
+        part = lv[lv["grp"] == g]
+        assert len(part) == n
+        assert sorted(part["leaf_pos"]) == list(range(n))
+        assert sorted(part["leaf"]) == list(range(n))
+    small = lv[lv["grp"] == "small"].sort_values("station_id")
+    assert list(small["leaf"]) == list(range(12))
