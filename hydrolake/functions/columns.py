@@ -72,6 +72,18 @@ def day_ordinal(c: str | Column) -> Column:
     return F.unix_date(_col(c)) + F.lit(EPOCH_ORDINAL)
 
 
+def date_parts(c: str | Column) -> dict[str, Column]:
+    """Year, month, month end, day ordinal and calendar-month index of a date."""
+    d = _col(c)
+    return {
+        "year": F.year(d),
+        "month": F.month(d),
+        "month_end": F.last_day(d),
+        "ordinal": day_ordinal(d),
+        "month_index": F.year(d) * 12 + F.month(d) - 1,
+    }
+
+
 def season_of(month: str | Column) -> Column:
     """Meteorological season of a month number: DJF, MAM, JJA or SON."""
     m = _col(month)

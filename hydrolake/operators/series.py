@@ -18,11 +18,30 @@ from hydrolake.functions.columns import is_valid, masked
 KEYS = ("station_id",)
 
 
-def mask_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace null, NaN and the -99.99 sentinel by NULL in ``cols``."""
+def mask_sentinel(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace NaN and the -99.99 sentinel by NULL in ``cols``; other negatives stay."""
     return df.withColumns({c: masked(c) for c in cols})
 
 
+def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows missing any of ``subset`` (default: every column)."""
+    return df.dropna(how="any", subset=list(subset) if subset else None)
+
+
+def filter_key(df: DataFrame, col: str, value=None) -> DataFrame:
+    """Keep rows whose ``col`` equals ``value`` (or is in it, for a list); None or '' keeps all."""
+    if value is None or value == "":
+        return df
+    if isinstance(value, (list, tuple, set)):
+        return df.filter(F.col(col).isin(list(value)))
+    return df.filter(F.col(col) == F.lit(value))
+
+
+def fill_constant(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
+    """Fill missing values of numeric ``cols`` with a constant; other columns are untouched."""
+    return df.fillna(value, subset=list(cols))
+
+
 def current_flow(flow: DataFrame, value: str = "streamflow") -> DataFrame:
     """The current delivery of each station-day.
 

@@ -200,3 +200,22 @@ def approx_quantiles(
         *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)],
         *(extra or {}).keys(),
     )
+
+
+def box_outliers(df: DataFrame, keys: Sequence[str], value: str, method: str = "hazen") -> DataFrame:
+    """Rows of ``df`` whose value lies strictly beyond their group's whiskers.
+
+    Keeps every column of ``df`` and adds ``whisker_lo`` and ``whisker_hi``.
+    """
+    keys = list(keys)
+    box = box_stats(df, keys, value, method=method).select(*keys, "whisker_lo", "whisker_hi")
+    j = df.filter(F.col(value).isNotNull()).join(box, keys)
+    return j.filter((F.col(value) < F.col("whisker_lo")) | (F.col(value) > F.col("whisker_hi")))
+
+
+def axis_extent(df: DataFrame, cols: Sequence[str], headroom: float = 1.05) -> DataFrame:
+    """One row: ``<col>_lo = 0`` and ``<col>_hi = headroom * max(col)`` per column."""
+    aggs = []
+    for c in cols:
+        aggs += [F.lit(0.0).alias(f"{c}_lo"), (F.lit(float(headroom)) * F.max(c)).alias(f"{c}_hi")]
+    return df.agg(*aggs)

@@ -12,11 +12,12 @@ from hydrolake.sources.tables import (
     read_table,
     read_typed,
     require_columns,
+    scan_csv,
     table_path,
     write_records,
     write_table,
 )
-from hydrolake.sources.wide import wide_to_long
+from hydrolake.sources.wide import build_date, wide_to_long
 
 __all__ = [
     "FLOW_SCHEMA",
@@ -30,7 +31,9 @@ __all__ = [
     "read_table",
     "read_typed",
     "require_columns",
+    "scan_csv",
     "table_path",
+    "build_date",
     "wide_to_long",
     "write_records",
     "write_table",

@@ -137,6 +137,27 @@ def read_table(
     return read_typed(spark, table_path(data_dir, name), SCHEMAS[name], required)
 
 
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    id_columns: Iterable[str] = ("station_id", "ID"),
+) -> DataFrame:
+    """Read a headed CSV with inferred column types, failing on absent columns.
+
+    Types are inferred once from the file, then the file is read again with
+    that schema except that ID columns are forced to strings, so ``004517A``
+    or ``000133`` never turns into a number.
+    """
+    inferred = spark.read.option("header", True).option("inferSchema", True).csv(path).schema
+    require_columns([f.name for f in inferred], required, path)
+    ids = set(id_columns)
+    schema = T.StructType(
+        [T.StructField(f.name, T.StringType() if f.name in ids else f.dataType, True) for f in inferred]
+    )
+    return spark.read.option("header", True).schema(schema).csv(path)
+
+
 def read_csv_typed(
     spark: SparkSession,
     path: str,
@@ -174,5 +195,5 @@ def write_table(
 
 
 def write_records(df: DataFrame, path: str) -> None:
-    """Write rows as JSON records, one object per line."""
-    df.write.mode("overwrite").json(path)
+    """Write rows as JSON records, one object per line, null fields included."""
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

@@ -12,6 +12,16 @@ from hydrolake.functions.columns import is_valid
 DATE_PARTS = ("year", "month", "day")
 
 
+def build_date(df: DataFrame, name: str = "date") -> DataFrame:
+    """Replace ``year, month, day`` by a date; an impossible date is an error.
+
+    ``make_date`` raises under ANSI mode instead of returning null, so a
+    corrupt calendar row stops the job rather than silently losing a day.
+    """
+    d = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    return df.withColumn(name, d).drop(*DATE_PARTS)
+
+
 def wide_to_long(
     wide: DataFrame,
     measure: str = "streamflow",
