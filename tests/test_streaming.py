@@ -80,3 +80,26 @@ def test_missing_column_is_an_error(spark, tmp_path, small_dir, name):
     df.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(ValueError):
         read_table(spark, str(tmp_path), name)
+
+
+def test_stopped_merge_is_finished_from_its_staged_copy(spark, small_dir, tmp_path):
+    from hydrolake.streaming import merge
+
+    flow = read_table(spark, small_dir, "flow_daily")
+    ps = periods(flow)
+    table = str(tmp_path / "current")
+    merge_deliveries(spark, batch_of(flow, ps[0]), table, "first")
+    # Stage the second batch completely, as a job stopped before its swap would leave it.
+    second = merge.delivery_winners(batch_of(flow, ps[1]), "second")
+    years = [r["year"] for r in second.select("year").distinct().collect()]
+    current = spark.read.parquet(table).filter(F.col("year").isin(years)).select(*merge.CURRENT_COLUMNS)
+    staged = merge._combine(current.unionByName(second))
+    staged.write.parquet(f"{merge._batch_dir(table, 'second')}/attempt=stopped")
+    # The restarted job must replay the staged copy and then count the batch once.
+    merge_deliveries(spark, batch_of(flow, ps[1]), table, "second")
+    merge_deliveries(spark, batch_of(flow, ps[1]), table, "second")
+    for p in ps[2:]:
+        merge_deliveries(spark, batch_of(flow, p), table, f"load-{p}")
+    got = read_current(spark, table).toPandas()
+    want = duck(small_dir).execute(sql.load("merge_flow_revisions")).fetchdf()
+    assert_same_rows(got, want)
