@@ -177,3 +177,16 @@ def rain_period_span(
         F.lit("Period: "), F.col("start_year").cast("string"), F.lit("–"), F.col("end_year").cast("string")
     )
     return s.withColumn("caption", caption)
+
+
+def rain_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal Mann-Kendall test of each station's monthly mean rainfall.
+
+    Seasons are calendar months on the gap-keeping monthly series, so a gap
+    in the record does not shift later seasons; months without valid days
+    are ignored.
+    """
+    from hydrolake.operators.trend import seasonal_mann_kendall
+
+    monthly = series.monthly_mean(rain_days(spark, data_dir), "precipitation")
+    return seasonal_mann_kendall(monthly, "precipitation", calendar=True)

@@ -193,3 +193,36 @@ def test_linkage_reduces_large_groups(spark):
         assert sorted(part["leaf"]) == list(range(n))
     small = lv[lv["grp"] == "small"].sort_values("station_id")
     assert list(small["leaf"]) == list(range(12))
+
+
+def test_rain_trend_test_matches_brute_force(spark, small_dir):
+    import duckdb
+
+    from hydrolake.operators.trend import mann_kendall_result
+    from hydrolake.plans.rain import rain_trend_test
+
+    got = {r["station_id"]: r for r in rain_trend_test(spark, small_dir).collect()}
+    m = duckdb.connect().execute(
+        f"""SELECT station_id, last_day(date) AS month_end, avg(p) AS x FROM (
+              SELECT station_id, date, max(CASE WHEN precipitation IS NOT NULL AND NOT isnan(precipitation)
+                                               AND precipitation <> -99.99 THEN precipitation END) AS p
+              FROM read_parquet('{small_dir}/rain_daily.parquet') GROUP BY station_id, date)
+            WHERE p IS NOT NULL GROUP BY station_id, last_day(date)"""
+    ).fetchdf()
+    assert set(got) == set(m["station_id"])
+    for sid, grp in m.groupby("station_id"):
+        grp = grp.sort_values("month_end")
+        s = 0.0
+        var_num = 0.0
+        for month, sub in grp.groupby(grp["month_end"].map(lambda d: d.month)):
+            x = sub["x"].to_numpy()
+            n = len(x)
+            for i in range(n):
+                for j in range(i + 1, n):
+                    s += np.sign(x[j] - x[i])
+            _, t = np.unique(x, return_counts=True)
+            var_num += n * (n - 1) * (2 * n + 5) - np.sum(t * (t - 1) * (2 * t + 5))
+        trend, p, z = mann_kendall_result(s, var_num / 18.0)
+        assert got[sid]["test_statistic"] == s
+        assert got[sid]["z"] == pytest.approx(z)
+        assert got[sid]["trend"] == trend
