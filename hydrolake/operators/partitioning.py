@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame
 
 
 def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` over every task slot of the cluster."""
+    """Hash-partition ``df`` by ``keys`` into twice as many partitions as task slots.
+
+    Two partitions per slot even out groups of unequal cost.  The count also
+    differs from ``spark.sql.shuffle.partitions``, so the planner never drops
+    this repartition as redundant after an upstream shuffle on the same key
+    (whose partitions adaptive execution may have coalesced into a few).
+    """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(slots, shuffle), *keys)
+    return df.repartition(2 * max(slots, shuffle), *keys)
 
 
 def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:

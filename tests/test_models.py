@@ -226,3 +226,22 @@ def test_rain_trend_test_matches_brute_force(spark, small_dir):
         assert got[sid]["test_statistic"] == s
         assert got[sid]["z"] == pytest.approx(z)
         assert got[sid]["trend"] == trend
+
+
+def test_soil_kmeans_is_a_fixed_point(spark, medium_dir):
+    from hydrolake.functions.columns import SOIL_FEATURES
+    from hydrolake.plans.soil import soil_features, soil_kmeans_assignments, soil_kmeans_profiles
+
+    z = learn.standardize(soil_features(spark, medium_dir), SOIL_FEATURES).select("station_id", *SOIL_FEATURES)
+    a = soil_kmeans_assignments(spark, medium_dir).toPandas()
+    zp = z.toPandas().merge(a[["station_id", "cluster"]], on="station_id")
+    assert zp["cluster"].nunique() == 10
+    cents = zp.groupby("cluster")[SOIL_FEATURES].mean()
+    x = zp[SOIL_FEATURES].to_numpy()
+    d = ((x[:, None, :] - cents.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    nearest = cents.index.to_numpy()[d.argmin(axis=1)]
+    own = d[np.arange(len(x)), [list(cents.index).index(c) for c in zp["cluster"]]]
+    assert np.all((nearest == zp["cluster"].to_numpy()) | np.isclose(own, d.min(axis=1)))
+    prof = soil_kmeans_profiles(spark, medium_dir).toPandas()
+    assert prof["n_sites"].sum() == len(zp)
+    assert prof["cluster_name"].notna().all()
