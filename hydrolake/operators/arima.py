@@ -1,11 +1,13 @@
 """Seasonal ARIMA fitting and forecasting per station.
 
 Models are ``(1 - phi B)(1 - Phi B^s)(1 - B)^d (1 - B^s)^D y = (1 + theta B)(1 + Theta B^s) e``
-without a constant.  Coefficients are estimated by conditional Gaussian
-likelihood (conditional sum of squares) with stationarity and invertibility
-enforced by keeping every coefficient inside (-1, 1).  A missing month is
+without a constant.  Coefficients are estimated by Gaussian maximum
+likelihood with stationarity and invertibility enforced by keeping every
+coefficient inside (-1, 1): a conditional-sum-of-squares search finds the
+starting point, and a Kalman filter of the differenced series gives the
+exact likelihood that the final refinement maximises.  A missing month is
 skipped: the recursion predicts it, carries the prediction forward in its
-place and contributes no residual, which is the filter's "no update" step.
+place and contributes no residual, and the filter skips its update.
 
 The search is vectorised over candidate coefficient vectors: one pass of the
 recursion evaluates a whole grid at once with NumPy, and the grid is then
@@ -141,12 +143,110 @@ def recursion(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Or
     return pred, e, yy, sse, used
 
 
-def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 8, bound: float = 0.98):
+def differenced(y: np.ndarray, observed: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """The stationary series ``(1 - B)^d (1 - B^s)^D y`` and where it is observed."""
+    w = y.astype(float).copy()
+    ok = observed.copy()
+    for _ in range(order.d):
+        w = w[1:] - w[:-1]
+        ok = ok[1:] & ok[:-1]
+    for _ in range(order.D):
+        w = w[order.s :] - w[: -order.s]
+        ok = ok[order.s :] & ok[: -order.s]
+    return w, ok
+
+
+def _stationary_arma(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """AR coefficients ``phi`` (K, p) and MA coefficients ``theta`` (K, q) of the differenced model."""
+    no_diff = Order(order.p, 0, order.q, order.P, 0, order.Q, order.s)
+    ar, ma = expand(params, no_diff)
+    return -ar[:, 1:], ma[:, 1:]
+
+
+def exact_neg_loglik(
+    w: np.ndarray, ok: np.ndarray, params: np.ndarray, order: Order, max_full_steps: int = 240
+) -> np.ndarray:
+    """Exact Gaussian negative log-likelihood (sigma^2 concentrated out) per candidate.
+
+    Kalman filter of the ARMA model of the differenced series in Harvey's
+    state-space form, started from the stationary covariance, vectorised over
+    the candidate rows of ``params``.  Unobserved differences skip the update.
+    Once every candidate's covariance has converged, or after
+    ``max_full_steps`` updates (twenty years of months; near the invertibility
+    boundary convergence is slow and the remaining change is negligible), the
+    filter continues with its steady-state gain.
+    """
+    phi, theta = _stationary_arma(params, order)
+    k = params.shape[0]
+    r = max(phi.shape[1], theta.shape[1] + 1, 1)
+    tt = np.zeros((k, r, r))
+    tt[:, : phi.shape[1], 0] = phi
+    tt[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    rr = np.zeros((k, r))
+    rr[:, 0] = 1.0
+    rr[:, 1 : theta.shape[1] + 1] = theta
+    q = rr[:, :, None] * rr[:, None, :]
+    # Stationary covariance by doubling: P = sum_j T^j Q T'^j.
+    p = q.copy()
+    a_pow = tt.copy()
+    for _ in range(40):
+        inc = a_pow @ p @ np.transpose(a_pow, (0, 2, 1))
+        p = p + inc
+        a_pow = a_pow @ a_pow
+        if np.max(np.abs(inc)) < 1e-12 * max(1.0, float(np.max(np.abs(p)))):
+            break
+    a = np.zeros((k, r))
+    sum_logf = np.zeros(k)
+    sum_v2f = np.zeros(k)
+    n_obs = 0
+    gain = None
+    full_steps = 0
+    ttt = np.transpose(tt, (0, 2, 1))
+    for t in range(len(w)):
+        if gain is None:
+            f = p[:, 0, 0]
+            if ok[t]:
+                v = w[t] - a[:, 0]
+                tp0 = np.einsum("kij,kj->ki", tt, p[:, :, 0])
+                kg = tp0 / f[:, None]
+                a = np.einsum("kij,kj->ki", tt, a) + kg * v[:, None]
+                p_new = tt @ p @ ttt + q - kg[:, :, None] * kg[:, None, :] * f[:, None, None]
+                sum_logf += np.log(f)
+                sum_v2f += v * v / f
+                n_obs += 1
+                full_steps += 1
+                settled = np.max(np.abs(p_new - p)) < 1e-8 * max(1.0, float(np.max(np.abs(p))))
+                if settled or full_steps >= max_full_steps:
+                    gain, f_ss = kg, p_new[:, 0, 0]
+                p = p_new
+            else:
+                a = np.einsum("kij,kj->ki", tt, a)
+                p = tt @ p @ ttt + q
+        else:
+            if ok[t]:
+                v = w[t] - a[:, 0]
+                a = np.einsum("kij,kj->ki", tt, a) + gain * v[:, None]
+                sum_logf += np.log(f_ss)
+                sum_v2f += v * v / f_ss
+                n_obs += 1
+            else:
+                # A skipped update leaves the steady state; resume the full filter.
+                a = np.einsum("kij,kj->ki", tt, a)
+                p = tt @ p @ ttt + q
+                gain = None
+    if n_obs == 0:
+        return np.full(k, np.inf)
+    sigma2 = sum_v2f / n_obs
+    return 0.5 * (n_obs * np.log(sigma2) + sum_logf)
+
+
+def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 4, bound: float = 0.98):
     """Coefficients minimising the conditional sum of squares, and sigma^2.
 
-    A coarse grid over (-0.8, 0.8) in every coefficient is evaluated at once,
-    then a 3-point grid around the best point is refined ``rounds`` times,
-    halving its step each time (final resolution about 0.003).
+    A coarse grid over (-0.8, 0.8) in every coefficient is evaluated at once
+    on the conditional sum of squares, then a 3-point grid around the best
+    point is refined ``rounds`` times, halving its step each time; the exact
+    likelihood refinement then takes the estimate to a resolution of 0.0025.
     """
     m = order.n_params
     if m == 0:
@@ -168,11 +268,44 @@ def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 8, boun
         i = int(np.argmin(sse))
         if sse[i] <= best_sse:
             best, best_sse = cand[i], float(sse[i])
+    best = refine_exact(y, observed, order, best, bound=bound)
     _, _, _, sse, used = recursion(y, observed, best[None, :], order)
     sigma2 = float(sse[0] / max(used, 1))
     return best, sigma2, used
 
 
+def refine_exact(
+    y: np.ndarray,
+    observed: np.ndarray,
+    order: Order,
+    start: np.ndarray,
+    rounds: int = 5,
+    step: float = 0.04,
+    bound: float = 0.98,
+) -> np.ndarray:
+    """Move the conditional estimate to the exact maximum-likelihood point.
+
+    A compass search on the exact Gaussian likelihood of the differenced
+    series, started at the conditional-sum-of-squares estimate, halving its
+    step each round.
+    """
+    w, ok = differenced(y, observed, order)
+    m = len(start)
+    if m == 0 or ok.sum() < 3:
+        return start
+    offsets = np.array(list(itertools.product([-1.0, 0.0, 1.0], repeat=m)))
+    best = np.asarray(start, dtype=float)
+    best_nll = float(exact_neg_loglik(w, ok, best[None, :], order)[0])
+    for _ in range(rounds):
+        cand = np.clip(best[None, :] + step * offsets, -bound, bound)
+        nll = exact_neg_loglik(w, ok, cand, order)
+        i = int(np.argmin(nll))
+        if np.isfinite(nll[i]) and nll[i] < best_nll:
+            best, best_nll = cand[i], float(nll[i])
+        step /= 2.0
+    return best
+
+
 def psi_weights(params: np.ndarray, order: Order, steps: int) -> np.ndarray:
     """MA(infinity) weights of the full model: psi_0 = 1, ..., psi_{steps-1}."""
     ar, ma = expand(params[None, :], order)
