@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hydrolake.functions.columns import FEATURE_LABELS
+from hydrolake.functions.columns import feature_label
 from hydrolake.operators.linkage import leaf_order, upgma
 from hydrolake.operators.ordering import global_row_number
 from hydrolake.operators.partitioning import spread_by_key
@@ -86,13 +86,7 @@ def cluster_profiles(assigned: DataFrame, cols: Sequence[str] | None = None) ->
     long = long.withColumn("_diff", F.col("_centroid") - F.avg("_centroid").over(Window.partitionBy("_feature")))
     w = Window.partitionBy("cluster").orderBy(F.col("_diff").desc(), F.col("_pos"))
     best = long.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-    labels = F.create_map(*[x for k, v in FEATURE_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    best = best.select(
-        "cluster",
-        F.coalesce(F.try_element_at(labels, F.col("_feature")), F.initcap(F.regexp_replace("_feature", "_", " "))).alias(
-            "cluster_name"
-        ),
-    )
+    best = best.select("cluster", feature_label("_feature").alias("cluster_name"))
     return prof.join(best, "cluster").withColumn("n_sites", F.col("n_sites").cast("long"))
 
 

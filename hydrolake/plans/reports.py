@@ -59,9 +59,9 @@ def flow_forecast_report(
 
 
 def _title(prefix: str, sep: str) -> F.Column:
-    return F.concat(
-        F.lit(prefix), F.col("station_id"), F.lit(sep), F.col("station_name"), F.lit(" ("), F.col("state_outlet"), F.lit(")")
-    )
+    """``prefix + ID + sep + name + ' (' + state + ')'``; null when name or state is."""
+    parts = [F.lit(prefix), F.col("station_id"), F.lit(sep), F.col("station_name")]
+    return F.concat(*parts, F.lit(" ("), F.col("state_outlet"), F.lit(")"))
 
 
 def rain_extremes_report(

@@ -95,7 +95,8 @@ def test_isolation_forest_flags_planted_extremes(spark):
         if i in (30, 120, 200):
             f, p, t = f * 8, p * 6, t + 15
         rows.append(("S1", base + dt.timedelta(days=30 * i), float(f), float(p), float(t)))
-    df = spark.createDataFrame(rows, "station_id string, month_end date, streamflow double, precipitation double, tmax double")
+    schema = "station_id string, month_end date, streamflow double, precipitation double, tmax double"
+    df = spark.createDataFrame(rows, schema)
     out = anomalies.isolation_anomalies(df, ["streamflow", "precipitation", "tmax"]).toPandas().sort_values("month_end")
     flagged = set(np.flatnonzero(out["anomaly"].to_numpy() == -1))
     assert {30, 120, 200} <= flagged
@@ -126,7 +127,8 @@ def test_network_loss_falls_on_one_and_many_partitions(spark, rows_per_partition
     x = rng.normal(size=(200, 3))
     y = 0.5 + 0.2 * x[:, 0] - 0.1 * x[:, 1]
     df = spark.createDataFrame(
-        [(f"{i:05d}", *map(float, x[i]), float(y[i])) for i in range(200)], "station_id string, a double, b double, c double, y double"
+        [(f"{i:05d}", *map(float, x[i]), float(y[i])) for i in range(200)],
+        "station_id string, a double, b double, c double, y double",
     )
     params, losses = network.train_network(df, ["a", "b", "c"], "y", epochs=15, rows_per_partition=rows_per_partition)
     assert len(losses) == 15

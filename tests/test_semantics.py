@@ -34,7 +34,8 @@ def test_monthly_mean_drops_invalid_and_empty_months(spark):
         ("004517A", D(2020, 2, 1), -99.99),
         ("004517A", D(2020, 3, 1), 5.0),
     ]
-    got = {r["month_end"]: (r["streamflow"], r["n_days"]) for r in series.monthly_mean(daily(spark, rows), "streamflow").collect()}
+    out = series.monthly_mean(daily(spark, rows), "streamflow").collect()
+    got = {r["month_end"]: (r["streamflow"], r["n_days"]) for r in out}
     assert got == {D(2020, 1, 31): (2.0, 2), D(2020, 3, 31): (5.0, 1)}
 
 
@@ -50,7 +51,12 @@ def test_monthly_dense_keeps_empty_months(spark):
 
 def test_linear_trend_slope_and_ordinal_intercept(spark):
     m = spark.createDataFrame(
-        [("A", D(2020, 1, 31), 10.0), ("A", D(2020, 2, 29), 39.0), ("A", D(2020, 3, 31), 70.0), ("B", D(2000, 5, 31), 4.0)],
+        [
+            ("A", D(2020, 1, 31), 10.0),
+            ("A", D(2020, 2, 29), 39.0),
+            ("A", D(2020, 3, 31), 70.0),
+            ("B", D(2000, 5, 31), 4.0),
+        ],
         "station_id string, month_end date, streamflow double",
     )
     got = {(r["station_id"], r["month_end"]): r for r in trend.linear_trend(m).collect()}
@@ -243,12 +249,14 @@ def test_station_lookup_fallback_and_first_row(spark):
     first = {r["station_id"]: r for r in first_site_rows(sites).collect()}
     assert first["001A"]["station_name"] == "Alpha Creek"
     facts = spark.createDataFrame([("001A",), ("002B",), ("X",)], "station_id string")
-    got = {r["station_id"]: (r["station_name"], r["state_outlet"]) for r in label_stations(facts, first_site_rows(sites)).collect()}
+    out = label_stations(facts, first_site_rows(sites)).collect()
+    got = {r["station_id"]: (r["station_name"], r["state_outlet"]) for r in out}
     assert got == {"001A": ("Alpha Creek", "VIC"), "002B": (None, "QLD"), "X": ("X", "Unknown")}
 
 
 def test_wide_to_long_keeps_ids_and_rejects_bad_dates(spark):
-    wide = spark.createDataFrame([(2020, 1, 1, 1.5, -99.99)], "year int, month int, day int, `004517A` double, `912101A` double")
+    schema = "year int, month int, day int, `004517A` double, `912101A` double"
+    wide = spark.createDataFrame([(2020, 1, 1, 1.5, -99.99)], schema)
     got = wide_to_long(wide, "streamflow").collect()
     assert [(r["station_id"], r["date"], r["streamflow"]) for r in got] == [("004517A", D(2020, 1, 1), 1.5)]
     bad = spark.createDataFrame([(2020, 2, 30, 1.0)], "year int, month int, day int, `004517A` double")
@@ -266,7 +274,8 @@ def test_global_row_number_is_a_total_order(spark):
 def test_holdout_split_exact_and_order_independent(spark):
     ids = spark.createDataFrame([(f"{i:06d}A",) for i in range(37)], "station_id string")
     a = {r["station_id"]: r["is_test"] for r in learn.holdout_split(ids).collect()}
-    b = {r["station_id"]: r["is_test"] for r in learn.holdout_split(ids.orderBy(F.desc("station_id")).repartition(5)).collect()}
+    shuffled = ids.orderBy(F.desc("station_id")).repartition(5)
+    b = {r["station_id"]: r["is_test"] for r in learn.holdout_split(shuffled).collect()}
     assert a == b
     assert sum(a.values()) == math.ceil(0.2 * 37)
     c = {r["station_id"]: r["is_test"] for r in learn.holdout_split(ids, seed=7).collect()}
@@ -294,7 +303,8 @@ def test_range_partitioned_ranking_matches_window_ranking(spark):
     rows += [(f"g{i}", float(v)) for i in range(20) for v in rng.normal(size=15).round(2)]
     df = spark.createDataFrame(rows, "k string, v double")
     a = stats.box_stats(df, ["k"], "v", method="hazen").toPandas().sort_values("k").reset_index(drop=True)
-    b = stats.box_stats(df, ["k"], "v", method="hazen", window_group_limit=0).toPandas().sort_values("k").reset_index(drop=True)
+    b = stats.box_stats(df, ["k"], "v", method="hazen", window_group_limit=0).toPandas()
+    b = b.sort_values("k").reset_index(drop=True)
     assert a.equals(b)
     hot = np.sort([v for k, v in rows if k == "hot"])
     got = a[a["k"] == "hot"].iloc[0]
