@@ -247,3 +247,17 @@ def test_soil_kmeans_is_a_fixed_point(spark, medium_dir):
     prof = soil_kmeans_profiles(spark, medium_dir).toPandas()
     assert prof["n_sites"].sum() == len(zp)
     assert prof["cluster_name"].notna().all()
+
+
+def test_per_station_fits_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(17)
+    frame = _monthly_frame(spark, {f"S{i}": simulate_sarima(90, rng) for i in range(4)})
+    a = sarima_forecast(frame).toPandas().sort_values(["station_id", "step"]).reset_index(drop=True)
+    b = sarima_forecast(frame.orderBy(F.rand(3)).repartition(7)).toPandas()
+    b = b.sort_values(["station_id", "step"]).reset_index(drop=True)
+    assert a.equals(b)
+    rain = frame.withColumnRenamed("streamflow", "precipitation")
+    c = arima_fitted(rain, "precipitation", from_year=1900).toPandas().sort_values(["station_id", "month_end"])
+    d = arima_fitted(rain.repartition(5).orderBy(F.rand(1)), "precipitation", from_year=1900).toPandas()
+    d = d.sort_values(["station_id", "month_end"])
+    assert np.allclose(c["fitted"].to_numpy(), d["fitted"].to_numpy())
