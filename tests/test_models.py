@@ -261,3 +261,33 @@ def test_per_station_fits_do_not_depend_on_partitioning(spark):
     d = arima_fitted(rain.repartition(5).orderBy(F.rand(1)), "precipitation", from_year=1900).toPandas()
     d = d.sort_values(["station_id", "month_end"])
     assert np.allclose(c["fitted"].to_numpy(), d["fitted"].to_numpy())
+
+
+def _rank_ok(values, v, p):
+    x = np.sort(values)
+    n = len(x)
+    lo = np.searchsorted(x, v, side="left") + 1
+    hi = np.searchsorted(x, v, side="right")
+    # Some rank r in [lo, hi] must lie within 1% of n (plus one) of p * n.
+    best = min(abs(r - p * n) for r in (lo, hi, min(max(round(p * n), lo), hi)))
+    return v in x and best <= 0.01 * n + 1
+
+
+def test_approximate_quantiles_meet_their_rank_bound(spark, medium_dir):
+    from hydrolake.plans.rain import rain_month_box_approx, rain_threshold_approx, valid_rain
+
+    vals = valid_rain(spark, medium_dir).toPandas()
+    thr = rain_threshold_approx(spark, medium_dir).toPandas()
+    for _, row in thr.iterrows():
+        x = vals[vals["station_id"] == row["station_id"]]["precipitation"].to_numpy()
+        assert row["n_days"] == len(x)
+        assert _rank_ok(x, row["threshold"], 0.95)
+    box = rain_month_box_approx(spark, medium_dir).toPandas()
+    vals["month"] = vals["date"].map(lambda d: d.month)
+    for _, row in box.iterrows():
+        sel = (vals["station_id"] == row["station_id"]) & (vals["month"] == row["month"])
+        x = vals[sel]["precipitation"].to_numpy()
+        assert (row["n"], row["min"], row["max"]) == (len(x), x.min(), x.max())
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert _rank_ok(x, row[name], p)
+        assert row["min"] <= row["q1"] <= row["median"] <= row["q3"] <= row["max"]
