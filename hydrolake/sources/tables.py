@@ -184,10 +184,14 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     fmt: str = "parquet",
 ) -> None:
-    """Write a result table; ``partition_by`` gives a Hive-style layout."""
+    """Write a result table; ``partition_by`` gives a Hive-style layout.
+
+    By default an existing ``path`` is an error: jobs write each run to a
+    fresh folder and never replace what is already there.
+    """
     w = df.write.mode(mode).format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -195,5 +199,8 @@ def write_table(
 
 
 def write_records(df: DataFrame, path: str) -> None:
-    """Write rows as JSON records, one object per line, null fields included."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write rows as JSON records, one object per line, null fields included.
+
+    An existing ``path`` is an error, as for ``write_table``.
+    """
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import is_valid
 from hydrolake.sources.tables import FLOW_SCHEMA
-from hydrolake.streaming.merge import merge_deliveries, read_current, replace_rows
+from hydrolake.streaming.merge import merge_deliveries, read_current, read_versions, replace_rows
 
 
 def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,4 +100,8 @@ def start_monthly_flow(
 
 
 def monthly_flow_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("station_id", "month_end", "streamflow", "n_values")
+    """``station_id, month_end, streamflow, n_values`` of the monthly table."""
+    cur = read_versions(spark, table)
+    if cur is None:
+        raise ValueError(f"{table} holds no committed version")
+    return cur.select("station_id", "month_end", "streamflow", "n_values")

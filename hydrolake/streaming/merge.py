@@ -1,26 +1,31 @@
-"""Idempotent merges of delivery batches into a current table.
-
-The current table is Parquet partitioned by ``year`` of the row's date.  A
-batch touches only the partitions of its own years: those partitions are
-read (partition pruning), merged with the batch, written completely to a
-fresh staging folder, and then swapped into the table with Spark's dynamic
-partition overwrite.  Because the staged merge is complete before the swap
-starts, a job stopped during the swap is finished by replaying the swap from
-the staged copy.  A batch already applied is recognised by its marker and
-skipped, and even a recomputed merge is idempotent: the winner of a
-station-day is a maximum, and each batch's row count is stored under the
-batch's name, so applying a batch twice never counts it twice.
-
-One writer per table at a time is assumed.
+"""Idempotent merges of delivery batches into an append-only current table.
+
+The current table is a folder of committed versions.  Each merge writes one
+new version folder, ``batch=<seq>-<batch id>-<attempt>``, holding the complete
+new content of every ``year`` partition the batch touches (the touched years
+of the previous current state, merged with the batch).  A reader takes, for
+each year, the newest committed version that holds it.  Nothing is ever
+deleted or overwritten:
+
+* A version counts only once Spark has committed it (its ``_SUCCESS``
+  marker), so a job stopped mid-merge leaves an ignored partial folder and
+  the restarted job simply merges again.
+* A batch whose committed version exists is skipped, and even a recomputed
+  merge is idempotent: the winner of a station-day is a maximum, and each
+  batch's row count is stored under the batch's name.
+* Only the touched years are rewritten, read with partition pruning.
+
+One writer per table at a time is assumed.  Superseded versions stay on disk
+until an operator removes them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hydrolake.functions.columns import is_valid, masked
 
@@ -38,64 +43,75 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+def _safe(batch_id: str) -> str:
+    return "".join(ch if ch.isalnum() or ch in "_." else "_" for ch in str(batch_id))
 
 
-def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    """A staged attempt of this batch that finished writing, if any."""
-    fs, p = _fs(spark, batch_dir)
-    if not fs.exists(p):
-        return None
-    for st in fs.listStatus(p):
+def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str, str, list[int]]]:
+    """Committed versions: ``(seq, batch id, folder, years)`` in commit order."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("attempt=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            return st.getPath().toString()
-    return None
-
-
-def _batch_dir(table: str, batch_id: str) -> str:
-    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in str(batch_id))
-    return f"{table.rstrip('/')}.staging/batch={safe}"
+        if not st.isDirectory() or not name.startswith("batch="):
+            continue
+        if not fs.exists(st.getPath().suffix("/_SUCCESS")):
+            continue
+        seq, batch, _attempt = name[len("batch="):].split("-", 2)
+        years = [
+            int(y.getPath().getName()[len("year="):])
+            for y in fs.listStatus(st.getPath())
+            if y.isDirectory() and y.getPath().getName().startswith("year=")
+        ]
+        out.append((int(seq), batch, st.getPath().toString(), years))
+    return sorted(out)
+
+
+def current_paths(spark: SparkSession, table: str) -> list[str]:
+    """For every year, the folder of the newest committed version holding it."""
+    newest: dict[int, str] = {}
+    for _seq, _batch, folder, years in committed_versions(spark, table):
+        for y in years:
+            newest[y] = f"{folder}/year={y}"
+    return [newest[y] for y in sorted(newest)]
+
+
+def read_versions(spark: SparkSession, table: str, years: list[int] | None = None) -> DataFrame | None:
+    """The current rows of ``table`` (optionally only some years), or None if empty."""
+    paths = current_paths(spark, table)
+    if years is not None:
+        keep = {f"year={y}" for y in years}
+        paths = [p for p in paths if p.rsplit("/", 1)[-1] in keep]
+    if not paths:
+        return None
+    versions = spark.read.option("basePath", table).parquet(*paths)
+    # A version folder's name is a partition value on disk; it is not data.
+    return versions.drop("batch")
 
 
-def apply_staged(
+def commit_version(
     spark: SparkSession,
     table: str,
     batch_id: str,
-    merged_for: callable,
+    years: list[int],
+    merged_for: Callable[[DataFrame | None], DataFrame],
     partition_col: str = "year",
 ) -> None:
-    """Run one merge batch with staging, replay and an applied marker.
+    """Write one batch's merged partitions as a new committed version.
 
-    ``merged_for(current)`` gets the current table (or ``None``) and returns
-    the complete new content of every partition the batch touches.
+    ``merged_for(current)`` gets the current rows of the touched years (or
+    ``None``) and returns their complete new content.
     """
-    bdir = _batch_dir(table, batch_id)
-    if path_exists(spark, f"{bdir}/_APPLIED"):
-        return
-    if not path_exists(spark, table):
-        # First batch: nothing can be lost, so write the table directly; a
-        # stopped first write is simply redone (the folder only appears,
-        # with its _SUCCESS marker, once the job commits).
-        merged_for(None).write.mode("overwrite").partitionBy(partition_col).parquet(table)
-        _touch(spark, f"{bdir}/_APPLIED")
+    versions = committed_versions(spark, table)
+    if any(batch == _safe(batch_id) for _seq, batch, _folder, _years in versions):
         return
-    staged = _complete_attempt(spark, bdir)
-    if staged is None:
-        current = spark.read.parquet(table) if path_exists(spark, table) else None
-        merged = merged_for(current)
-        staged = f"{bdir}/attempt={uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table)
-    )
-    _touch(spark, f"{bdir}/_APPLIED")
+    seq = (versions[-1][0] + 1) if versions else 0
+    current = read_versions(spark, table, years)
+    merged = merged_for(current)
+    folder = f"{table.rstrip('/')}/batch={seq:09d}-{_safe(batch_id)}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
 
 
 def delivery_winners(deliveries: DataFrame, batch_id: str) -> DataFrame:
@@ -141,38 +157,26 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str, bat
     """Upsert a batch of flow deliveries into the current table at ``table``."""
     batch = delivery_winners(deliveries, batch_id).persist()
     years = [r["year"] for r in batch.select("year").distinct().collect()]
-    if not years:
-        batch.unpersist()
-        return
+    if years:
 
-    def merged_for(current):
-        if current is None:
-            return batch
-        touched = current.filter(F.col("year").isin(years)).select(*CURRENT_COLUMNS)
-        return _combine(touched.unionByName(batch))
+        def merged_for(current):
+            if current is None:
+                return batch
+            return _combine(current.select(*CURRENT_COLUMNS).unionByName(batch))
 
-    apply_staged(spark, table, batch_id, merged_for)
+        commit_version(spark, table, batch_id, years, merged_for)
     batch.unpersist()
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current table: one row per station-day with its version count."""
-    cur = spark.read.parquet(table)
+    cur = read_versions(spark, table)
+    if cur is None:
+        raise ValueError(f"{table} holds no committed version")
     versions = F.aggregate(F.map_values("batches"), F.lit(0).cast("long"), lambda a, b: a + b)
     return cur.select("station_id", "date", "streamflow", "loaded_at", versions.alias("versions"))
 
 
-MONTHLY_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.StringType()),
-        T.StructField("month_end", T.DateType()),
-        T.StructField("streamflow", T.DoubleType()),
-        T.StructField("n_values", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-    ]
-)
-
-
 def replace_rows(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], batch_id: str) -> None:
     """Upsert ``updates`` (with a ``year`` column) replacing rows by ``keys``.
 
@@ -181,16 +185,13 @@ def replace_rows(spark: SparkSession, updates: DataFrame, table: str, keys: list
     """
     upd = updates.persist()
     years = [r["year"] for r in upd.select("year").distinct().collect()]
-    if not years:
-        upd.unpersist()
-        return
+    if years:
 
-    def merged_for(current):
-        if current is None:
-            return upd
-        touched = current.filter(F.col("year").isin(years)).select(*upd.columns)
-        keep = touched.join(upd.select(*keys), keys, "left_anti")
-        return keep.unionByName(upd)
+        def merged_for(current):
+            if current is None:
+                return upd
+            keep = current.select(*upd.columns).join(upd.select(*keys), keys, "left_anti")
+            return keep.unionByName(upd)
 
-    apply_staged(spark, table, batch_id, merged_for)
+        commit_version(spark, table, batch_id, years, merged_for)
     upd.unpersist()

@@ -82,20 +82,19 @@ def test_missing_column_is_an_error(spark, tmp_path, small_dir, name):
         read_table(spark, str(tmp_path), name)
 
 
-def test_stopped_merge_is_finished_from_its_staged_copy(spark, small_dir, tmp_path):
+def test_stopped_merge_leaves_an_ignored_partial_version(spark, small_dir, tmp_path):
     from hydrolake.streaming import merge
 
     flow = read_table(spark, small_dir, "flow_daily")
     ps = periods(flow)
     table = str(tmp_path / "current")
     merge_deliveries(spark, batch_of(flow, ps[0]), table, "first")
-    # Stage the second batch completely, as a job stopped before its swap would leave it.
-    second = merge.delivery_winners(batch_of(flow, ps[1]), "second")
-    years = [r["year"] for r in second.select("year").distinct().collect()]
-    current = spark.read.parquet(table).filter(F.col("year").isin(years)).select(*merge.CURRENT_COLUMNS)
-    staged = merge._combine(current.unionByName(second))
-    staged.write.parquet(f"{merge._batch_dir(table, 'second')}/attempt=stopped")
-    # The restarted job must replay the staged copy and then count the batch once.
+    # A version folder without Spark's commit marker, as a job stopped while
+    # writing the second batch would leave it (its rows are made up).
+    partial = tmp_path / "current" / "batch=000000001-second-stopped" / "year=2000"
+    partial.mkdir(parents=True)
+    spark.createDataFrame([("X", 1.0)], "station_id string, streamflow double").write.parquet(str(partial / "rows"))
+    assert len(merge.committed_versions(spark, table)) == 1
     merge_deliveries(spark, batch_of(flow, ps[1]), table, "second")
     merge_deliveries(spark, batch_of(flow, ps[1]), table, "second")
     for p in ps[2:]:
