@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.operators.ordering import cumulative_ranks
+from hydrolake.session import shared_dir
 
 BOX_COLUMNS = ["n", "min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi"]
 
@@ -37,8 +38,25 @@ def _position(n: Column, p: float, method: str) -> Column:
 WINDOW_GROUP_LIMIT = 2_000_000
 
 
+def count_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys, value, _c``: each group's distinct non-null values with their counts.
+
+    Computed once by a partially aggregated group-by and checkpointed to the
+    shared folder, so the size check, the ranking and the whisker pass all
+    read this compact table instead of rescanning the source.
+    """
+    keys = list(keys)
+    shared_dir(df.sparkSession)
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    return counted.checkpoint(eager=True)
+
+
 def ranked_values(
-    df: DataFrame, keys: Sequence[str], value: str, window_group_limit: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    window_group_limit: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct values per group with the rank range they occupy and the group size.
 
@@ -48,10 +66,12 @@ def ranked_values(
     group does the ranking; otherwise the distinct values are ranked by range
     partitioning (``ordering.cumulative_ranks``), which splits a hot group
     across tasks.  Only the largest group's size reaches the driver.
+    ``counted`` may pass the output of ``count_values`` computed earlier.
     """
     keys = list(keys)
     limit = WINDOW_GROUP_LIMIT if window_group_limit is None else window_group_limit
-    counted = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    if counted is None:
+        counted = count_values(df, keys, value)
     sizes = counted.groupBy(*keys).count() if keys else counted.groupBy().count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
     if largest > limit:
@@ -79,6 +99,7 @@ def exact_quantiles(
     method: str = "linear",
     extra: dict[str, Column] | None = None,
     window_group_limit: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group.
 
@@ -88,7 +109,7 @@ def exact_quantiles(
     aggregates over the ranked distinct values (column ``_v`` is the value).
     """
     keys = list(keys)
-    r = ranked_values(df, keys, value, window_group_limit).withColumnRenamed(value, "_v")
+    r = ranked_values(df, keys, value, window_group_limit, counted).withColumnRenamed(value, "_v")
     n = F.col("n")
     cols = {}
     for name, p in probs.items():
@@ -134,6 +155,7 @@ def box_stats(
     """
     keys = list(keys)
     src = df.select(*keys, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
+    counted = count_values(src, keys, "_x")
     q = exact_quantiles(
         src,
         keys,
@@ -142,10 +164,10 @@ def box_stats(
         method=method,
         extra={"min": F.min("_v"), "max": F.max("_v")},
         window_group_limit=window_group_limit,
+        counted=counted,
     )
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
     q = q.withColumn("_lf", F.col("q1") - 1.5 * F.col("_iqr")).withColumn("_hf", F.col("q3") + 1.5 * F.col("_iqr"))
-    counted = src.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
     j = counted.join(q.select(*keys, "_lf", "_hf"), keys, "inner") if keys else counted.crossJoin(
         q.select("_lf", "_hf")
     )
