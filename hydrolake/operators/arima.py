@@ -164,8 +164,13 @@ def _stationary_arma(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.n
 
 
 def exact_neg_loglik(
-    w: np.ndarray, ok: np.ndarray, params: np.ndarray, order: Order, max_full_steps: int = 240
-) -> np.ndarray:
+    w: np.ndarray,
+    ok: np.ndarray,
+    params: np.ndarray,
+    order: Order,
+    max_full_steps: int = 240,
+    return_sigma2: bool = False,
+):
     """Exact Gaussian negative log-likelihood (sigma^2 concentrated out) per candidate.
 
     Kalman filter of the ARMA model of the differenced series in Harvey's
@@ -235,9 +240,10 @@ def exact_neg_loglik(
                 p = tt @ p @ ttt + q
                 gain = None
     if n_obs == 0:
-        return np.full(k, np.inf)
+        return (np.full(k, np.inf), np.full(k, np.nan)) if return_sigma2 else np.full(k, np.inf)
     sigma2 = sum_v2f / n_obs
-    return 0.5 * (n_obs * np.log(sigma2) + sum_logf)
+    nll = 0.5 * (n_obs * np.log(sigma2) + sum_logf)
+    return (nll, sigma2) if return_sigma2 else nll
 
 
 def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 4, bound: float = 0.98):
@@ -271,6 +277,13 @@ def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 4, boun
     best = refine_exact(y, observed, order, best, bound=bound)
     _, _, _, sse, used = recursion(y, observed, best[None, :], order)
     sigma2 = float(sse[0] / max(used, 1))
+    w, ok = differenced(y, observed, order)
+    if ok.sum() >= 3:
+        # The innovation variance of the exact likelihood: residuals after a
+        # missing month carry more than one innovation, which it accounts for.
+        _, s2 = exact_neg_loglik(w, ok, best[None, :], order, return_sigma2=True)
+        if np.isfinite(s2[0]):
+            sigma2 = float(s2[0])
     return best, sigma2, used
 
 

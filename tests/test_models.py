@@ -291,3 +291,21 @@ def test_approximate_quantiles_meet_their_rank_bound(spark, medium_dir):
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert _rank_ok(x, row[name], p)
         assert row["min"] <= row["q1"] <= row["median"] <= row["q3"] <= row["max"]
+
+
+def test_arima_111_recovers_error_variance_with_missing_months():
+    rng = np.random.default_rng(23)
+    n, phi, theta = 400, 0.5, 0.3
+    e = rng.normal(size=n + 50)
+    w = np.zeros(n + 50)
+    for t in range(1, n + 50):
+        w[t] = phi * w[t - 1] + e[t] + theta * e[t - 1]
+    y = np.cumsum(w[50:]) + 20.0
+    obs = np.ones(n, bool)
+    obs[rng.choice(np.arange(20, n), size=15, replace=False)] = False
+    order = arima.Order(1, 1, 1, 0, 0, 0)
+    params, sigma2, used = arima.fit(np.where(obs, y, 0.0), obs, order)
+    assert 0.8 < sigma2 < 1.25
+    assert abs(params[0] - phi) < 0.2 and abs(params[1] - theta) < 0.2
+    pred, status = arima.fitted_values(np.where(obs, y, 0.0), obs, order)
+    assert status == "ok" and np.all(np.isfinite(pred[~obs]))
