@@ -242,6 +242,7 @@ def test_linkage_matches_naive_average_linkage():
 
 
 def test_station_lookup_fallback_and_first_row(spark):
+    # Site IDs and names are made up for the test.
     sites = spark.createDataFrame(
         [("001A", "Zeta Creek", "NSW", 2.0), ("001A", "Alpha Creek", "VIC", 1.0), ("002B", None, "QLD", 3.0)],
         "station_id string, station_name string, state_outlet string, catchment_area double",

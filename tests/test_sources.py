@@ -56,6 +56,7 @@ def test_build_date_rejects_impossible_dates(spark):
 
 
 def test_json_records_round_trip(spark, tmp_path):
+    # A made-up site for the test.
     df = spark.createDataFrame([(1, "004517A", "Kurrawong Creek at Talbo", None)],
                                "seq int, station_id string, station_name string, state_outlet string")
     path = str(tmp_path / "records")
