@@ -241,3 +241,51 @@ def axis_extent(df: DataFrame, cols: Sequence[str], headroom: float = 1.05) -> D
     for c in cols:
         aggs += [F.lit(0.0).alias(f"{c}_lo"), (F.lit(float(headroom)) * F.max(c)).alias(f"{c}_hi")]
     return df.agg(*aggs)
+
+
+def exact_quantiles_long(
+    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], method: str = "linear"
+) -> DataFrame:
+    """Exact quantiles for many levels at once, one row per group and level.
+
+    Returns ``keys, level, quantile``.  Instead of one conditional aggregate
+    per level, the positions each level needs are merged into the group's
+    ranked distinct values and a running "last value" picks the value at each
+    position, so the plan stays small however many levels are asked for.
+    """
+    keys = list(keys)
+    spark = df.sparkSession
+    r = ranked_values(df, keys, value)
+    groups = r.groupBy(*keys).agg(F.max("n").alias("n"))
+    levels = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "level string, _p double")
+    pos = groups.crossJoin(F.broadcast(levels))
+    pos = pos.withColumn("_pos", _level_position(method))
+    pos = pos.withColumn("_f", F.floor("_pos")).withColumn("_c", F.least(F.ceil("_pos"), F.col("n")))
+    pos = pos.withColumn("_h", F.col("_pos") - F.col("_f"))
+    no_level = F.lit(None).cast("string").alias("level")
+    no_value = F.lit(None).cast("double").alias("_v")
+    vals = r.select(
+        *keys, F.col("lo").cast("double").alias("_r"), F.lit(0).alias("_kind"), no_level,
+        F.col(value).cast("double").alias("_v"),
+    )
+    floors = pos.select(*keys, F.col("_f").cast("double").alias("_r"), F.lit(1).alias("_kind"), "level", no_value)
+    ceils = pos.select(*keys, F.col("_c").cast("double").alias("_r"), F.lit(2).alias("_kind"), "level", no_value)
+    w = Window.partitionBy(*keys).orderBy("_r", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = vals.unionByName(floors).unionByName(ceils)
+    picked = merged.withColumn("_x", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") > 0)
+    ab = picked.groupBy(*keys, "level").agg(
+        F.max(F.when(F.col("_kind") == 1, F.col("_x"))).alias("_a"),
+        F.max(F.when(F.col("_kind") == 2, F.col("_x"))).alias("_b"),
+    )
+    out = ab.join(pos.select(*keys, "level", "_h"), [*keys, "level"])
+    return out.select(*keys, "level", (F.col("_a") + F.col("_h") * (F.col("_b") - F.col("_a"))).alias("quantile"))
+
+
+def _level_position(method: str) -> Column:
+    # Position of the level in column ``_p`` among ``n`` sorted values.
+    n, p = F.col("n"), F.col("_p")
+    if method == "hazen":
+        return F.least(F.greatest(n * p + F.lit(0.5), F.lit(1.0)), n.cast("double"))
+    if method == "linear":
+        return (n - 1) * p + F.lit(1.0)
+    raise ValueError(f"unknown quantile method {method!r}")

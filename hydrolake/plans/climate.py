@@ -37,3 +37,16 @@ def flow_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.join(q.drop("n"), "station_id").select(
         "station_id", "n_days", "mean_flow", "zero_flow_fraction", "q95_flow", "q5_flow"
     )
+
+
+def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow exceeded at each percent of time, 1 to 99, per station.
+
+    From the current valid daily flow: the flow exceeded ``pct`` percent of
+    the time is the linear ``1 - pct/100`` quantile of the station's days.
+    One row per station and percent.
+    """
+    cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
+    levels = {str(pct): round(1.0 - pct / 100.0, 2) for pct in range(1, 100)}
+    q = stats.exact_quantiles_long(cur, ["station_id"], "streamflow", levels)
+    return q.select("station_id", F.col("level").cast("int").alias("exceedance_pct"), F.col("quantile").alias("flow"))

@@ -316,3 +316,16 @@ def test_column_medians_exact(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, 5.0), (3.0, None), (10.0, 7.0)], "a double, b double")
     row = learn.column_medians(df, ["a", "b"]).collect()[0]
     assert (row["_med_a"], row["_med_b"]) == (2.5, 6.0)
+
+
+def test_many_level_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(31)
+    rows = [(g, float(v)) for g in ("a", "b") for v in rng.integers(0, 40, size=57 if g == "a" else 8)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    levels = {str(i): i / 20 for i in range(21)}
+    got = stats.exact_quantiles_long(df, ["k"], "v", levels).toPandas()
+    for g in ("a", "b"):
+        x = np.array([v for k, v in rows if k == g])
+        for name, p in levels.items():
+            q = got[(got["k"] == g) & (got["level"] == name)]["quantile"].iloc[0]
+            assert q == pytest.approx(float(np.quantile(x, p)))
