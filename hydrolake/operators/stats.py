@@ -182,6 +182,7 @@ def box_stats(
             )
         )
     w = j.groupBy(*keys).agg(*wagg) if keys else j.agg(*wagg)
+    # Without keys, q and w are single-row global aggregates.
     out = q.join(w, keys, "inner") if keys else q.crossJoin(w)
     out = out.withColumn("whisker_lo", F.least(F.col("q1"), F.col("_wl"))).withColumn(
         "whisker_hi", F.greatest(F.col("q3"), F.col("_wh"))
@@ -258,6 +259,7 @@ def exact_quantiles_long(
     r = ranked_values(df, keys, value)
     groups = r.groupBy(*keys).agg(F.max("n").alias("n"))
     levels = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "level string, _p double")
+    # One row per group and requested level: the levels table is as small as the request.
     pos = groups.crossJoin(F.broadcast(levels))
     pos = pos.withColumn("_pos", _level_position(method))
     pos = pos.withColumn("_f", F.floor("_pos")).withColumn("_c", F.least(F.ceil("_pos"), F.col("n")))

@@ -6,11 +6,11 @@
 * Predicting the baseflow index (``sig_mag_BFI``) from dam distance,
   impoundment and settlement: gradient-boosted trees and a small network.
 
-Sites are the deduplicated site table.  Missing predictors are filled with
-column medians before the split, as the original analysis does (so test rows
-inform the medians; this leak is kept on purpose to reproduce its numbers'
-behaviour).  The split holds out exactly ceil(0.2 n) sites chosen by the seed
-and the IDs alone.
+Sites are the deduplicated site table.  Missing values are filled with
+column medians taken over all sites before the split, so the held-out rows
+inform the medians; the procedure is defined that way and kept, and the
+holdout scores should be read with that small leak in mind.  The split holds
+out exactly ceil(0.2 n) sites chosen by the seed and the IDs alone.
 """
 
 from __future__ import annotations
