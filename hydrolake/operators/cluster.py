@@ -64,8 +64,10 @@ def kmeans_assign(z: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42
     vec = va.transform(z).persist()
     km = KMeans(k=int(k), seed=int(seed), maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="cluster")
     model = km.fit(vec)
-    out = model.transform(vec).withColumn("cluster", F.col("cluster").cast("int")).drop("_vec")
-    return out
+    # The fit's iterations read the cached vectors; the assignment below is
+    # a map-only transform and recomputes them on demand.
+    vec.unpersist()
+    return model.transform(vec).withColumn("cluster", F.col("cluster").cast("int")).drop("_vec")
 
 
 def cluster_profiles(assigned: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

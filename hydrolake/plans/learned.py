@@ -32,7 +32,7 @@ def signature_data(spark: SparkSession, data_dir: str, target: str = SIGNATURE,
     s = s.filter(F.col(target).isNotNull()).select("station_id", *predictors, target)
     s = learn.impute_median(s, predictors)
     split = learn.holdout_split(s.select("station_id"), seed=seed)
-    data = s.join(split, "station_id").persist()
+    data = s.join(split, "station_id")
     return data, predictors
 
 
@@ -90,7 +90,7 @@ def bfi_data(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     s = sites_first(spark, data_dir).select("station_id", *learn.DAM_FEATURES, BFI)
     s = learn.impute_median(s, [*learn.DAM_FEATURES, BFI])
     split = learn.holdout_split(s.select("station_id"), seed=seed)
-    return s.join(split, "station_id").persist()
+    return s.join(split, "station_id")
 
 
 def _bfi_gbt(spark, data_dir):
