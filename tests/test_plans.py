@@ -83,3 +83,23 @@ def test_year_bounds_reach_the_rain_scan(spark, small_dir):
     )
     assert "GreaterThanOrEqual(date,2000-01-01)" in formatted
     assert "LessThanOrEqual(date,2005-12-31)" in formatted
+
+
+@pytest.mark.parametrize("name", ["monthly_flow", "flow_coverage_report", "aligned_daily_series", "overview_metrics"])
+def test_flow_reductions_aggregate_before_the_shuffle(spark, small_dir, name):
+    # A gauge holding a large share of the deliveries is reduced on each map
+    # task (partial aggregation) before any exchange moves its rows.
+    text = plan_text(DAILY_JOBS[name](spark, small_dir))
+    assert "partial_" in text
+    first_exchange = text.find("Exchange")
+    assert first_exchange > 0
+    below = text[first_exchange:]
+    assert "partial_" in below
+
+
+def test_merge_winners_aggregate_partially(spark, small_dir):
+    from hydrolake.sources.tables import read_table
+    from hydrolake.streaming.merge import delivery_winners
+
+    text = plan_text(delivery_winners(read_table(spark, small_dir, "flow_daily"), "b"))
+    assert "partial_max" in text and "partial_count" in text
