@@ -329,3 +329,28 @@ def test_many_level_quantiles_match_numpy(spark):
         for name, p in levels.items():
             q = got[(got["k"] == g) & (got["level"] == name)]["quantile"].iloc[0]
             assert q == pytest.approx(float(np.quantile(x, p)))
+
+
+def test_small_helpers(spark):
+    from hydrolake.functions.columns import date_parts
+
+    df = spark.createDataFrame([("g", v) for v in (1.0, 2.0, 3.0, 4.0, 10.0, 20.0)], "k string, v double")
+    lin_out = stats.box_outliers(df, ["k"], "v", method="linear").collect()
+    assert [r["v"] for r in lin_out] == [20.0]
+    assert stats.box_outliers(df, ["k"], "v", method="hazen").count() == 0
+    ext = stats.axis_extent(df, ["v"]).collect()[0]
+    assert (ext["v_lo"], ext["v_hi"]) == (0.0, pytest.approx(21.0))
+    both = spark.createDataFrame([("A", 1.0, None), ("B", None, 2.0)], "s string, a double, b double")
+    assert series.filter_key(both, "s", "A").count() == 1
+    assert series.filter_key(both, "s", "").count() == 2
+    assert series.filter_key(both, "s", ["A", "B"]).count() == 2
+    assert series.drop_missing(both, ["a"]).count() == 1
+    assert series.fill_constant(both, ["a", "b"]).filter("a IS NULL OR b IS NULL").count() == 0
+    masked = series.mask_sentinel(
+        spark.createDataFrame([(-99.99,), (float("nan"),), (-1.0,)], "x double"), ["x"]
+    ).collect()
+    assert [r["x"] for r in masked] == [None, None, -1.0]
+    parts = spark.createDataFrame([(D(2020, 1, 31),)], "d date").select(
+        *[c.alias(k) for k, c in date_parts("d").items()]
+    ).collect()[0]
+    assert (parts["year"], parts["month"], parts["month_end"], parts["ordinal"]) == (2020, 1, D(2020, 1, 31), 737455)
