@@ -119,6 +119,13 @@ def fixed_decimals(c: str | Column, decimals: int) -> Column:
     disagree on values such as 14.25.  Captions follow the Python rule; this
     is a vectorised pandas function applied to small result tables only.
     """
+    from pyspark.sql import SparkSession
+
+    from hydrolake.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     spec = f"{{:.{int(decimals)}f}}"
 
     @F.pandas_udf("string")

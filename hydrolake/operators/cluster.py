@@ -26,6 +26,7 @@ from hydrolake.functions.columns import feature_label
 from hydrolake.operators.linkage import leaf_order, upgma
 from hydrolake.operators.ordering import global_row_number
 from hydrolake.operators.partitioning import spread_by_key
+from hydrolake.session import ship_package
 
 
 def check_k(k: int) -> None:
@@ -183,6 +184,7 @@ def average_linkage(
     ascending ``station_id``.
     """
     cols = list(cols)
+    ship_package(z.sparkSession)
     data = z.select(F.col(grp).alias("grp"), "station_id", *cols)
     sizes = data.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
     small = data.join(sizes.filter(F.col("_n") <= exact_limit).select("grp"), "grp")

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hydrolake.session import ship_package
+
 Params = list[np.ndarray]
 
 
@@ -139,6 +141,7 @@ def train_network(
 ) -> tuple[Params, list[float]]:
     """Train on ``train`` (features already scaled); returns weights and epoch losses."""
     spark = train.sparkSession
+    ship_package(spark)
     features = list(features)
     layers = [len(features), *hidden, 1]
     n_rows = train.count()
@@ -244,6 +247,7 @@ def _train_single(data, features, params, epochs, batch, lr, seed):
 def predict_network(df: DataFrame, params: Params, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Predictions of a trained network, computed batch-wise on the executors."""
     spark = df.sparkSession
+    ship_package(spark)
     features = list(features)
     keep = list(keep)
     b = spark.sparkContext.broadcast(_pack(params))

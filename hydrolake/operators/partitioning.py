@@ -14,6 +14,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from hydrolake.session import ship_package
+
 
 def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` into twice as many partitions as task slots.
@@ -24,6 +26,7 @@ def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
     (whose partitions adaptive execution may have coalesced into a few).
     """
     spark = df.sparkSession
+    ship_package(spark)
     slots = spark.sparkContext.defaultParallelism
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(2 * max(slots, shuffle), *keys)
