@@ -1,11 +1,14 @@
-"""Maximum-temperature and flow-signature jobs."""
+"""Maximum-temperature, flow-signature and baseflow jobs."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.operators import series, stats
+from hydrolake.operators.partitioning import spread_by_key
 from hydrolake.sources.tables import read_table
 
 
@@ -50,3 +53,63 @@ def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = {str(pct): round(1.0 - pct / 100.0, 2) for pct in range(1, 100)}
     q = stats.exact_quantiles_long(cur, ["station_id"], "streamflow", levels)
     return q.select("station_id", F.col("level").cast("int").alias("exceedance_pct"), F.col("quantile").alias("flow"))
+
+
+BFI_SCHEMA = "station_id string, n_days bigint, n_segments bigint, baseflow_index double"
+
+
+def lyne_hollick_baseflow(q: np.ndarray, alpha: float = 0.925, passes: int = 3) -> np.ndarray:
+    """Baseflow of one contiguous daily series by the Lyne-Hollick digital filter.
+
+    Alternating forward and backward passes of the quickflow filter
+    ``f[t] = alpha f[t-1] + (1 + alpha) / 2 (x[t] - x[t-1])``; each pass's
+    baseflow ``x - f`` is kept between 0 and the pass's input.
+    """
+    x = np.asarray(q, dtype=float)
+    for k in range(passes):
+        src = x if k % 2 == 0 else x[::-1]
+        b = np.empty_like(src)
+        f = 0.0
+        b[0] = src[0]
+        for t in range(1, len(src)):
+            f = alpha * f + (1.0 + alpha) / 2.0 * (src[t] - src[t - 1])
+            v = src[t] - f if f > 0 else src[t]
+            b[t] = min(max(v, 0.0), src[t])
+        x = b if k % 2 == 0 else b[::-1]
+    return x
+
+
+def _bfi_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("date", kind="mergesort")
+    days = pdf["date"].map(lambda d: d.toordinal()).to_numpy()
+    q = pdf["streamflow"].to_numpy(dtype=float)
+    # Split at missing days: the filter runs over each contiguous stretch.
+    breaks = np.flatnonzero(np.diff(days) != 1) + 1
+    base_total, flow_total = 0.0, 0.0
+    for seg in np.split(np.arange(len(q)), breaks):
+        if len(seg) == 0:
+            continue
+        base_total += float(lyne_hollick_baseflow(q[seg]).sum())
+        flow_total += float(q[seg].sum())
+    bfi = base_total / flow_total if flow_total > 0 else np.nan
+    return pd.DataFrame(
+        {
+            "station_id": [pdf["station_id"].iloc[0]],
+            "n_days": [len(q)],
+            "n_segments": [len(breaks) + 1],
+            "baseflow_index": [bfi],
+        }
+    )
+
+
+def baseflow_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseflow index of each station from its current daily flow.
+
+    The Lyne-Hollick filter (alpha 0.925, three passes) separates baseflow
+    over each run of consecutive valid days; the index is total baseflow over
+    total flow (null when the station's flow sums to zero).  One station's
+    series (at most one value per day) is filtered in one grouped pandas call.
+    """
+    cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
+    cur = cur.select("station_id", "date", F.greatest(F.col("streamflow"), F.lit(0.0)).alias("streamflow"))
+    return spread_by_key(cur, "station_id").groupBy("station_id").applyInPandas(_bfi_group, BFI_SCHEMA)

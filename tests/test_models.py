@@ -309,3 +309,22 @@ def test_arima_111_recovers_error_variance_with_missing_months():
     assert abs(params[0] - phi) < 0.2 and abs(params[1] - theta) < 0.2
     pred, status = arima.fitted_values(np.where(obs, y, 0.0), obs, order)
     assert status == "ok" and np.all(np.isfinite(pred[~obs]))
+
+
+def test_baseflow_filter_properties(spark):
+    from hydrolake.plans.climate import _bfi_group, lyne_hollick_baseflow
+
+    flat = np.full(60, 5.0)
+    assert np.allclose(lyne_hollick_baseflow(flat), flat)
+    rng = np.random.default_rng(8)
+    q = 2.0 + np.where(rng.random(300) < 0.05, rng.gamma(2.0, 20.0, 300), 0.0)
+    b = lyne_hollick_baseflow(q)
+    assert np.all(b >= 0) and np.all(b <= q + 1e-12)
+    assert 0.0 < b.sum() / q.sum() < 1.0
+    import pandas as pd
+
+    # Two runs of days with a gap; made-up station and values for the test.
+    dates = [dt.date(2000, 1, 1) + dt.timedelta(days=i) for i in list(range(10)) + list(range(20, 30))]
+    pdf = pd.DataFrame({"station_id": "S", "date": dates, "streamflow": [5.0] * 20})
+    out = _bfi_group(pdf)
+    assert out["n_segments"].iloc[0] == 2 and out["baseflow_index"].iloc[0] == pytest.approx(1.0)
