@@ -71,3 +71,35 @@ def test_json_records_round_trip(spark, tmp_path):
     ]
     back = spark.read.schema(df.schema).json(path)
     assert back.select(F.col("station_id")).first()[0] == "004517A"
+
+
+@pytest.mark.parametrize(
+    "table, column, job",
+    [
+        ("gauge_sites", "station_name", "ingest_site_attributes"),
+        ("gauge_sites", "catchment_area", "outlet_points"),
+        ("soil_geology", "ksat", "ksat_geology_box"),
+        ("soil_geology", "geol_prim", "clay_sand_points"),
+        ("soil_geology", "oldrock", "lithology_pca_scores"),
+        ("soil_geology", "solum_thickness", "ingest_soil_geology"),
+        ("climate_indices", "aridity", "ingest_climate_indices"),
+        ("tmax_daily", "tmax", "ingest_tmax_series"),
+    ],
+)
+def test_jobs_fail_when_a_required_column_is_absent(spark, small_dir, tmp_path, table, column, job):
+    from hydrolake.plans import ingest, sites, soil
+
+    jobs = {
+        "ingest_site_attributes": sites.ingest_site_attributes,
+        "outlet_points": sites.outlet_points,
+        "ksat_geology_box": soil.ksat_geology_box,
+        "clay_sand_points": soil.clay_sand_points,
+        "lithology_pca_scores": soil.lithology_pca_scores,
+        "ingest_soil_geology": ingest.ingest_soil_geology,
+        "ingest_climate_indices": ingest.ingest_climate_indices,
+        "ingest_tmax_series": ingest.ingest_tmax_series,
+    }
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{small_dir}/{table}.parquet").drop(column).write.parquet(str(folder / f"{table}.parquet"))
+    with pytest.raises(ValueError, match=column):
+        jobs[job](spark, str(folder))
