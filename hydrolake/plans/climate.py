@@ -17,6 +17,8 @@ def tmax_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every month from the first to the last row of the station's record
     appears once; months without a valid value have a null mean and 0 days.
+
+    Columns: station_id STRING, month_end DATE, tmax DOUBLE, n_days BIGINT.
     """
     days = series.distinct_days(read_table(spark, data_dir, "tmax_daily"), "tmax")
     out = series.monthly_dense(days, "tmax", span_from_valid=False, count_name="n_days")
@@ -29,6 +31,9 @@ def flow_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     Mean daily flow, the fraction of valid days with zero flow, and the flows
     exceeded 95% and 5% of the time (the 0.05 and 0.95 linear quantiles of
     valid days): the low- and high-flow signatures a site table summarises.
+
+    Columns: station_id STRING, n_days BIGINT, mean_flow DOUBLE, zero_flow_fraction DOUBLE, q95_flow
+        DOUBLE, q5_flow DOUBLE.
     """
     cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
     base = cur.groupBy("station_id").agg(
@@ -48,6 +53,8 @@ def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     From the current valid daily flow: the flow exceeded ``pct`` percent of
     the time is the linear ``1 - pct/100`` quantile of the station's days.
     One row per station and percent.
+
+    Columns: station_id STRING, exceedance_pct INT, flow DOUBLE.
     """
     cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
     levels = {str(pct): round(1.0 - pct / 100.0, 2) for pct in range(1, 100)}
@@ -109,6 +116,8 @@ def baseflow_index(spark: SparkSession, data_dir: str) -> DataFrame:
     over each run of consecutive valid days; the index is total baseflow over
     total flow (null when the station's flow sums to zero).  One station's
     series (at most one value per day) is filtered in one grouped pandas call.
+
+    Columns: station_id STRING, n_days BIGINT, n_segments BIGINT, baseflow_index DOUBLE.
     """
     cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
     cur = cur.select("station_id", "date", F.greatest(F.col("streamflow"), F.lit(0.0)).alias("streamflow"))

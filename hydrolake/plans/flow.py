@@ -25,41 +25,67 @@ def flow_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean daily streamflow per station and calendar month, with its day count."""
+    """Mean daily streamflow per station and calendar month, with its day count.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE, n_days BIGINT.
+    """
     return flow_monthly_series(spark, data_dir)
 
 
 def monthly_flow_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly flow on the gap-keeping calendar, empty months as nulls."""
+    """Monthly flow on the gap-keeping calendar, empty months as nulls.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE, missing BOOLEAN.
+    """
     flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
     dense = series.monthly_dense(flow, "streamflow", span_from_valid=True)
     return dense.select("station_id", "month_end", "streamflow", F.col("streamflow").isNull().alias("missing"))
 
 
 def flow_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares trend of each station's monthly flow, per month."""
+    """Least-squares trend of each station's monthly flow, per month.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE, trend DOUBLE, slope DOUBLE, intercept
+        DOUBLE.
+    """
     return trend.linear_trend(flow_monthly_series(spark, data_dir).drop("n_days"))
 
 
 def flow_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additive period-12 decomposition on the positional month series."""
+    """Additive period-12 decomposition on the positional month series.
+
+    Columns: station_id STRING, month_end DATE, observed DOUBLE, trend DOUBLE, seasonal DOUBLE, resid
+        DOUBLE.
+    """
     return trend.decompose(flow_monthly_series(spark, data_dir))
 
 
 def flow_decomposition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additive period-12 decomposition on the gap-keeping calendar."""
+    """Additive period-12 decomposition on the gap-keeping calendar.
+
+    Columns: station_id STRING, month_end DATE, observed DOUBLE, trend DOUBLE, seasonal DOUBLE, resid
+        DOUBLE.
+    """
     flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
     dense = series.monthly_dense(flow, "streamflow", span_from_valid=True)
     return trend.decompose(dense, calendar=True)
 
 
 def flow_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal Mann-Kendall test (positional slots) with its sentence."""
+    """Seasonal Mann-Kendall test (positional slots) with its sentence.
+
+    Columns: station_id STRING, trend STRING, p_value DOUBLE, test_statistic DOUBLE, z DOUBLE, var_s
+        DOUBLE, interpretation STRING.
+    """
     return trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir))
 
 
 def flow_trend_test_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal Mann-Kendall test with calendar-month slots."""
+    """Seasonal Mann-Kendall test with calendar-month slots.
+
+    Columns: station_id STRING, trend STRING, p_value DOUBLE, test_statistic DOUBLE, z DOUBLE, var_s
+        DOUBLE.
+    """
     mk = trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir), calendar=True)
     return mk.drop("interpretation")
 
@@ -72,7 +98,10 @@ def history_window(monthly: DataFrame, years: int = 10) -> DataFrame:
 
 
 def flow_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last ten years of each station's monthly flow."""
+    """The last ten years of each station's monthly flow.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE.
+    """
     m = flow_monthly_series(spark, data_dir)
     return history_window(m).select("station_id", "month_end", "streamflow")
 
@@ -94,7 +123,10 @@ def forecast_calendar(monthly: DataFrame, steps: int = 12) -> DataFrame:
 
 
 def flow_forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve forecast month ends after each station's last month."""
+    """The twelve forecast month ends after each station's last month.
+
+    Columns: station_id STRING, step INT, month_end DATE.
+    """
     return forecast_calendar(flow_monthly_series(spark, data_dir))
 
 
@@ -103,6 +135,9 @@ def flow_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass of partial aggregation over the deliveries for the row counts,
     then a small aggregate over distinct days and valid months.
+
+    Columns: station_id STRING, first_date DATE, last_date DATE, n_rows BIGINT, n_days BIGINT, n_valid
+        BIGINT, n_sentinel BIGINT, n_null BIGINT, n_months BIGINT, gap_months BIGINT.
     """
     flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
     v = F.col("streamflow")

@@ -20,17 +20,27 @@ def _series(spark, data_dir):
 
 
 def aligned_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station-days with valid flow, rain and tmax all present."""
+    """Station-days with valid flow, rain and tmax all present.
+
+    Columns: station_id STRING, date DATE, streamflow DOUBLE, precipitation DOUBLE, tmax DOUBLE.
+    """
     return series.aligned_days(*_series(spark, data_dir))
 
 
 def monthly_hydroclimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly mean flow, total rain and mean tmax over aligned days."""
+    """Monthly mean flow, total rain and mean tmax over aligned days.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE, precipitation DOUBLE, tmax DOUBLE,
+        n_days BIGINT.
+    """
     return series.monthly_hydroclimate(series.aligned_days(*_series(spark, data_dir)))
 
 
 def stations_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sites lacking valid flow, rain or tmax data."""
+    """Sites lacking valid flow, rain or tmax data.
+
+    Columns: station_id STRING, has_flow BOOLEAN, has_rain BOOLEAN, has_tmax BOOLEAN.
+    """
     sites = read_table(spark, data_dir, "gauge_sites", ["station_id"]).select("station_id").distinct()
     flow, rain, tmax = _series(spark, data_dir)
 
@@ -49,7 +59,11 @@ def stations_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_without_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station IDs found in a daily series but not in the site table."""
+    """Station IDs found in a daily series but not in the site table.
+
+    Columns: station_id STRING, in_flow BOOLEAN, in_rain BOOLEAN, in_tmax BOOLEAN, station_name STRING,
+        state_outlet STRING.
+    """
     sites = read_table(spark, data_dir, "gauge_sites", ["station_id"]).select("station_id")
     flow, rain, tmax = _series(spark, data_dir)
     ids = (
@@ -71,7 +85,11 @@ def series_without_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_climate_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
-    """Isolation-forest anomaly flags of each station's monthly climate."""
+    """Isolation-forest anomaly flags of each station's monthly climate.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE, precipitation DOUBLE, tmax DOUBLE,
+        score DOUBLE, anomaly INT.
+    """
     monthly = series.monthly_hydroclimate(series.aligned_days(*_series(spark, data_dir)))
     return anomalies.isolation_anomalies(
         monthly.drop("n_days"), ["streamflow", "precipitation", "tmax"], contamination=contamination, seed=42

@@ -18,7 +18,10 @@ from hydrolake.streaming.merge import merge_deliveries, read_current
 
 
 def ingest_flow_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every delivery row, streamflow masked, as a long table by year."""
+    """Every delivery row, streamflow masked, as a long table by year.
+
+    Columns: station_id STRING, date DATE, streamflow DOUBLE, loaded_at TIMESTAMP, year INT.
+    """
     flow = read_table(spark, data_dir, "flow_daily")
     clean = flow.select(
         "station_id", "date", masked("streamflow").alias("streamflow"), "loaded_at", F.year("date").alias("year")
@@ -39,17 +42,27 @@ def _ingest_daily(spark, data_dir, name, value, out_dir) -> DataFrame:
 
 
 def ingest_rain_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per station-day of rain, masked, as a long table by year."""
+    """One row per station-day of rain, masked, as a long table by year.
+
+    Columns: station_id STRING, date DATE, precipitation DOUBLE, year INT.
+    """
     return _ingest_daily(spark, data_dir, "rain_daily", "precipitation", out_dir)
 
 
 def ingest_tmax_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per station-day of maximum temperature, masked, by year."""
+    """One row per station-day of maximum temperature, masked, by year.
+
+    Columns: station_id STRING, date DATE, tmax DOUBLE, year INT.
+    """
     return _ingest_daily(spark, data_dir, "tmax_daily", "tmax", out_dir)
 
 
 def ingest_climate_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Climate indices keyed by ``station_id`` (renamed from ``ID``)."""
+    """Climate indices keyed by ``station_id`` (renamed from ``ID``).
+
+    Columns: station_id STRING, aridity DOUBLE, p_mean DOUBLE, pet_mean DOUBLE, p_seasonality DOUBLE,
+        frac_snow DOUBLE, high_prec_freq DOUBLE, low_prec_dur DOUBLE.
+    """
     idx = read_table(spark, data_dir, "climate_indices", ["ID", "aridity"]).withColumnRenamed("ID", "station_id")
     out = out_dir or run_dir(spark, "climate_indices")
     write_table(idx, out)
@@ -57,7 +70,12 @@ def ingest_climate_indices(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def ingest_soil_geology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The geology and soils table, typed and checked, keyed by station."""
+    """The geology and soils table, typed and checked, keyed by station.
+
+    Columns: station_id STRING, geol_prim STRING, unconsoldted DOUBLE, igneous DOUBLE, silicsed DOUBLE,
+        carbnatesed DOUBLE, othersed DOUBLE, metamorph DOUBLE, sedvolc DOUBLE, oldrock DOUBLE, claya
+        DOUBLE, sanda DOUBLE, ksat DOUBLE, solum_thickness DOUBLE.
+    """
     soils = read_table(spark, data_dir, "soil_geology", ["station_id", "geol_prim", *SOIL_FEATURES])
     out = out_dir or run_dir(spark, "soil_geology")
     write_table(soils, out)
@@ -67,7 +85,10 @@ def ingest_soil_geology(spark: SparkSession, data_dir: str, out_dir: str | None
 def merge_flow_revisions(
     spark: SparkSession, data_dir: str, table: str | None = None, batch_id: str = "flow_daily"
 ) -> DataFrame:
-    """Upsert all flow deliveries into the current table (latest delivery wins)."""
+    """Upsert all flow deliveries into the current table (latest delivery wins).
+
+    Columns: station_id STRING, date DATE, streamflow DOUBLE, loaded_at TIMESTAMP, versions BIGINT.
+    """
     table = table or run_dir(spark, "current_flow")
     merge_deliveries(spark, read_table(spark, data_dir, "flow_daily"), table, batch_id)
     return read_current(spark, table)

@@ -66,22 +66,34 @@ def _holdout(spark, data_dir, kind) -> DataFrame:
 
 
 def rf_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most important attributes for the flow signature, random forest."""
+    """Ten most important attributes for the flow signature, random forest.
+
+    Columns: rank INT, feature STRING, importance DOUBLE.
+    """
     return _importances(spark, data_dir, "rf")
 
 
 def rf_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout RMSE and R^2 of the random forest on the flow signature."""
+    """Holdout RMSE and R^2 of the random forest on the flow signature.
+
+    Columns: n_train BIGINT, n_test BIGINT, rmse DOUBLE, r2 DOUBLE.
+    """
     return _holdout(spark, data_dir, "rf")
 
 
 def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most important attributes for the flow signature, boosted trees."""
+    """Ten most important attributes for the flow signature, boosted trees.
+
+    Columns: rank INT, feature STRING, importance DOUBLE.
+    """
     return _importances(spark, data_dir, "gbt")
 
 
 def gbt_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout RMSE and R^2 of the boosted trees on the flow signature."""
+    """Holdout RMSE and R^2 of the boosted trees on the flow signature.
+
+    Columns: n_train BIGINT, n_test BIGINT, rmse DOUBLE, r2 DOUBLE.
+    """
     return _holdout(spark, data_dir, "gbt")
 
 
@@ -104,12 +116,18 @@ def _bfi_gbt(spark, data_dir):
 
 
 def bfi_gbt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out sites' BFI against the boosted-trees prediction."""
+    """Held-out sites' BFI against the boosted-trees prediction.
+
+    Columns: station_id STRING, actual DOUBLE, predicted DOUBLE.
+    """
     return _bfi_gbt(spark, data_dir)[2]
 
 
 def bfi_gbt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importances of the three dam features with the holdout RMSE and R^2."""
+    """Importances of the three dam features with the holdout RMSE and R^2.
+
+    Columns: feature STRING, importance DOUBLE, n_test BIGINT, rmse DOUBLE, r2 DOUBLE.
+    """
     data, model, pred = _bfi_gbt(spark, data_dir)
     imp = learn.importance_frame(spark, learn.DAM_FEATURES, model.featureImportances)
     return imp.crossJoin(learn.regression_metrics(pred)).select(
@@ -130,19 +148,28 @@ def _bfi_network(spark, data_dir):
 
 
 def bfi_network_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out sites' BFI against the network's prediction."""
+    """Held-out sites' BFI against the network's prediction.
+
+    Columns: station_id STRING, actual DOUBLE, predicted DOUBLE.
+    """
     return _bfi_network(spark, data_dir)[2]
 
 
 def bfi_network_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training loss per epoch (row-weighted mean of batch losses)."""
+    """Training loss per epoch (row-weighted mean of batch losses).
+
+    Columns: epoch INT, loss DOUBLE.
+    """
     _, losses, _ = _bfi_network(spark, data_dir)
     rows = [(i + 1, float(v)) for i, v in enumerate(losses)]
     return spark.createDataFrame(rows, "epoch int, loss double")
 
 
 def bfi_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout RMSE and R^2 of the network."""
+    """Holdout RMSE and R^2 of the network.
+
+    Columns: n_train BIGINT, n_test BIGINT, rmse DOUBLE, r2 DOUBLE.
+    """
     data, _, pred = _bfi_network(spark, data_dir)
     n_train = data.filter(~F.col("is_test")).agg(F.count(F.lit(1)).alias("n_train"))
     return n_train.crossJoin(learn.regression_metrics(pred)).select(

@@ -33,7 +33,11 @@ def valid_rain(
 
 
 def rain_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's daily rain in date order (``seq``), with name and state."""
+    """Each station's daily rain in date order (``seq``), with name and state.
+
+    Columns: station_id STRING, date DATE, precipitation DOUBLE, seq INT, station_name STRING,
+        state_outlet STRING.
+    """
     days = rain_days(spark, data_dir)
     w = Window.partitionBy("station_id").orderBy("date")
     numbered = days.withColumn("seq", F.row_number().over(w).cast("int"))
@@ -42,20 +46,31 @@ def rain_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rain_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly mean rain per station over its whole record, empty months null."""
+    """Monthly mean rain per station over its whole record, empty months null.
+
+    Columns: station_id STRING, month_end DATE, precipitation DOUBLE, n_days BIGINT.
+    """
     days = rain_days(spark, data_dir)
     out = series.monthly_dense(days, "precipitation", span_from_valid=False, count_name="n_days")
     return out.select("station_id", "month_end", "precipitation", "n_days")
 
 
 def rain_month_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hazen box statistics of daily rain per station and calendar month."""
+    """Hazen box statistics of daily rain per station and calendar month.
+
+    Columns: station_id STRING, month INT, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE,
+        max DOUBLE, whisker_lo DOUBLE, whisker_hi DOUBLE.
+    """
     v = valid_rain(spark, data_dir).withColumn("month", F.month("date"))
     return stats.box_stats(v, ["station_id", "month"], "precipitation", method="hazen")
 
 
 def rain_month_box_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles of daily rain per station and month (rank error n/accuracy)."""
+    """Approximate quartiles of daily rain per station and month (rank error n/accuracy).
+
+    Columns: station_id STRING, month INT, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE,
+        max DOUBLE.
+    """
     v = valid_rain(spark, data_dir).withColumn("month", F.month("date"))
     q = stats.approx_quantiles(
         v,
@@ -98,7 +113,10 @@ def rain_threshold(
     start_year: int | None = None,
     end_year: int | None = None,
 ) -> DataFrame:
-    """Per-station peaks-over-threshold level with its caption."""
+    """Per-station peaks-over-threshold level with its caption.
+
+    Columns: station_id STRING, q DOUBLE, threshold DOUBLE, n_days BIGINT, caption STRING.
+    """
     t = rain_threshold_table(spark, data_dir, q, start_year, end_year)
     return t.select("station_id", "q", "threshold", "n_days", threshold_caption(q).alias("caption"))
 
@@ -111,7 +129,10 @@ def rain_threshold_approx(
     end_year: int | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Approximate per-station q-quantile of valid rain (rank error n/accuracy)."""
+    """Approximate per-station q-quantile of valid rain (rank error n/accuracy).
+
+    Columns: station_id STRING, q DOUBLE, n_days BIGINT, threshold DOUBLE.
+    """
     series.check_quantile(q)
     v = valid_rain(spark, data_dir, start_year, end_year)
     t = stats.approx_quantiles(v, ["station_id"], "precipitation", {"threshold": q}, accuracy=accuracy)
@@ -133,7 +154,10 @@ def rain_exceedances(
     start_year: int | None = None,
     end_year: int | None = None,
 ) -> DataFrame:
-    """Station-days whose rain is strictly above the station's q-quantile."""
+    """Station-days whose rain is strictly above the station's q-quantile.
+
+    Columns: station_id STRING, date DATE, precipitation DOUBLE, threshold DOUBLE.
+    """
     t = rain_threshold_table(spark, data_dir, q, start_year, end_year)
     return exceedances(valid_rain(spark, data_dir, start_year, end_year), t)
 
@@ -149,14 +173,20 @@ def seasonal_maxima(valid: DataFrame, december_next_year: bool = False) -> DataF
 def rain_seasonal_maxima(
     spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
 ) -> DataFrame:
-    """Seasonal maxima with December in its own calendar year's DJF."""
+    """Seasonal maxima with December in its own calendar year's DJF.
+
+    Columns: station_id STRING, year INT, season STRING, seasonal_max DOUBLE.
+    """
     return seasonal_maxima(valid_rain(spark, data_dir, start_year, end_year))
 
 
 def rain_seasonal_maxima_shifted(
     spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
 ) -> DataFrame:
-    """Seasonal maxima with December counted in the next year's DJF."""
+    """Seasonal maxima with December counted in the next year's DJF.
+
+    Columns: station_id STRING, year INT, season STRING, seasonal_max DOUBLE.
+    """
     return seasonal_maxima(valid_rain(spark, data_dir, start_year, end_year), december_next_year=True)
 
 
@@ -171,7 +201,10 @@ def period_span(valid: DataFrame, start_year: int | None, end_year: int | None)
 def rain_period_span(
     spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
 ) -> DataFrame:
-    """The year span each station's rainfall analysis reports, with caption."""
+    """The year span each station's rainfall analysis reports, with caption.
+
+    Columns: station_id STRING, start_year INT, end_year INT, caption STRING.
+    """
     s = period_span(valid_rain(spark, data_dir, start_year, end_year), start_year, end_year)
     caption = F.concat(
         F.lit("Period: "), F.col("start_year").cast("string"), F.lit("–"), F.col("end_year").cast("string")
@@ -185,6 +218,9 @@ def rain_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
     Seasons are calendar months on the gap-keeping monthly series, so a gap
     in the record does not shift later seasons; months without valid days
     are ignored.
+
+    Columns: station_id STRING, trend STRING, p_value DOUBLE, test_statistic DOUBLE, z DOUBLE, var_s
+        DOUBLE, interpretation STRING.
     """
     from hydrolake.operators.trend import seasonal_mann_kendall
 

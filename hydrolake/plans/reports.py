@@ -24,6 +24,9 @@ def flow_forecast_report(
 
     Writes ``history``, ``forecast`` (with 95% bounds) and ``trend_test``
     (with its sentence) under ``out_dir``.
+
+    Columns: station_id STRING, n_months BIGINT, last_month DATE, history_rows BIGINT, forecast_rows
+        BIGINT, trend STRING, status STRING.
     """
     out = out_dir or run_dir(spark, "flow_forecast_report")
     monthly = flow_monthly_series(spark, data_dir).persist()
@@ -75,6 +78,9 @@ def rain_extremes_report(
     """Threshold, exceedances and seasonal maxima of every station, with a summary.
 
     Writes ``exceedances`` and ``seasonal_maxima`` under ``out_dir``.
+
+    Columns: station_id STRING, threshold DOUBLE, n_exceed BIGINT, n_season_max BIGINT, start_year INT,
+        end_year INT, title STRING.
     """
     series.check_quantile(q)
     series.check_year(start_year, "start_year")
@@ -112,6 +118,9 @@ def rain_timeseries_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """Ordered daily rain, gap-keeping monthly means and monthly boxes, with a summary.
 
     Writes ``daily``, ``monthly`` and ``month_box`` under ``out_dir``.
+
+    Columns: station_id STRING, first_date DATE, last_date DATE, n_days BIGINT, n_valid BIGINT, n_months
+        BIGINT, title STRING.
     """
     out = out_dir or run_dir(spark, "rain_timeseries_report")
     write_table(rain_jobs.rain_daily_series(spark, data_dir), f"{out}/daily")

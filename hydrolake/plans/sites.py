@@ -33,7 +33,13 @@ def site_dimension(sites: DataFrame) -> DataFrame:
 
 
 def ingest_site_attributes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the site table with typed columns, keep one row per site, write it."""
+    """Read the site table with typed columns, keep one row per site, write it.
+
+    Columns: station_id STRING, station_name STRING, state_outlet STRING, drainage_division STRING,
+        lat_outlet DOUBLE, long_outlet DOUBLE, catchment_area DOUBLE, elev_mean DOUBLE, slope_mean
+        DOUBLE, forest_fac DOUBLE, distupdamw DOUBLE, impound_fac DOUBLE, settlement_fac DOUBLE, p_mean
+        DOUBLE, pet_mean DOUBLE, runoff_ratio DOUBLE, sig_mag_Q_mean DOUBLE, sig_mag_BFI DOUBLE.
+    """
     dim = site_dimension(read_sites(spark, data_dir, SITE_REQUIRED))
     out = out_dir or run_dir(spark, "site_attributes")
     write_table(dim, out)
@@ -41,7 +47,10 @@ def ingest_site_attributes(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def station_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every site once with name and state, numbered by name; written as JSON."""
+    """Every site once with name and state, numbered by name; written as JSON.
+
+    Columns: seq INT, station_id STRING, station_name STRING, state_outlet STRING.
+    """
     s = sites_first(spark, data_dir).select("station_id", "station_name", "state_outlet")
     numbered = global_row_number(s, [F.col("station_name").asc_nulls_last(), F.col("station_id")])
     cat = numbered.select("seq", "station_id", "station_name", "state_outlet")
@@ -51,13 +60,20 @@ def station_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def state_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct non-null outlet states exactly as stored, in code-point order."""
+    """Distinct non-null outlet states exactly as stored, in code-point order.
+
+    Columns: state_outlet STRING.
+    """
     s = read_sites(spark, data_dir).select("state_outlet")
     return s.filter(F.col("state_outlet").isNotNull()).distinct().orderBy("state_outlet")
 
 
 def outlet_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map points of outlets, weighted by catchment area."""
+    """Map points of outlets, weighted by catchment area.
+
+    Columns: station_id STRING, station_name STRING, state_outlet STRING, lat_outlet DOUBLE, long_outlet
+        DOUBLE, weight DOUBLE.
+    """
     s = sites_first(
         spark, data_dir, ["station_id", "lat_outlet", "long_outlet", "state_outlet", "catchment_area"]
     )
@@ -72,13 +88,20 @@ def outlet_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stations_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of sites per outlet state (as stored); null states excluded."""
+    """Number of sites per outlet state (as stored); null states excluded.
+
+    Columns: state_outlet STRING, n_sites BIGINT.
+    """
     s = sites_first(spark, data_dir).filter(F.col("state_outlet").isNotNull())
     return s.groupBy("state_outlet").agg(F.count(F.lit(1)).alias("n_sites"))
 
 
 def area_by_division_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hazen box statistics of catchment area per drainage division."""
+    """Hazen box statistics of catchment area per drainage division.
+
+    Columns: drainage_division STRING, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE, max
+        DOUBLE, whisker_lo DOUBLE, whisker_hi DOUBLE.
+    """
     s = sites_first(spark, data_dir).filter(
         F.col("drainage_division").isNotNull() & F.col("catchment_area").isNotNull()
     )
@@ -86,19 +109,29 @@ def area_by_division_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_density_grid(spark: SparkSession, data_dir: str, cell_deg: float = 1.0) -> DataFrame:
-    """Sites and total catchment area per grid cell."""
+    """Sites and total catchment area per grid cell.
+
+    Columns: cell_lat INT, cell_lon INT, n BIGINT, area DOUBLE.
+    """
     return spatial.density_grid(sites_first(spark, data_dir), cell_deg=cell_deg, radius_cells=0)
 
 
 def station_density_smoothed(
     spark: SparkSession, data_dir: str, cell_deg: float = 1.0, radius_cells: int = 1
 ) -> DataFrame:
-    """Area-weighted density spread to neighbouring cells, falling linearly."""
+    """Area-weighted density spread to neighbouring cells, falling linearly.
+
+    Columns: cell_lat INT, cell_lon INT, n BIGINT, area DOUBLE.
+    """
     return spatial.density_grid(sites_first(spark, data_dir), cell_deg=cell_deg, radius_cells=radius_cells)
 
 
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures: catchments, area, states, mean flow, rain total, years."""
+    """Headline figures: catchments, area, states, mean flow, rain total, years.
+
+    Columns: n_catchments BIGINT, total_area DOUBLE, mean_area DOUBLE, n_states BIGINT, mean_flow
+        DOUBLE, total_precipitation DOUBLE, first_year INT, last_year INT.
+    """
     s = sites_first(spark, data_dir)
     site_part = s.agg(
         F.count(F.lit(1)).alias("n_catchments"),
@@ -128,13 +161,21 @@ def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attributes_median_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site attributes with missing numeric values replaced by column medians."""
+    """Site attributes with missing numeric values replaced by column medians.
+
+    Columns: station_id STRING, catchment_area DOUBLE, elev_mean DOUBLE, slope_mean DOUBLE, forest_fac
+        DOUBLE, distupdamw DOUBLE, impound_fac DOUBLE, settlement_fac DOUBLE, p_mean DOUBLE, pet_mean
+        DOUBLE, runoff_ratio DOUBLE, sig_mag_Q_mean DOUBLE, sig_mag_BFI DOUBLE.
+    """
     s = sites_first(spark, data_dir)
     cols = learn.ATTRIBUTE_COLUMNS
     return learn.impute_median(s.select("station_id", *cols), cols)
 
 
 def attribute_holdout_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Seeded split of sites: exactly ceil(test_size * n) test rows."""
+    """Seeded split of sites: exactly ceil(test_size * n) test rows.
+
+    Columns: station_id STRING, is_test BOOLEAN.
+    """
     ids = read_sites(spark, data_dir).select("station_id").distinct()
     return learn.holdout_split(ids, test_size=test_size, seed=seed)

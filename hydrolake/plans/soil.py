@@ -18,21 +18,33 @@ def read_soils(spark: SparkSession, data_dir: str, required: list[str] | None =
 
 
 def ksat_geology_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hazen box statistics of ksat per primary geology class."""
+    """Hazen box statistics of ksat per primary geology class.
+
+    Columns: geol_prim STRING, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE, max DOUBLE,
+        whisker_lo DOUBLE, whisker_hi DOUBLE.
+    """
     s = read_soils(spark, data_dir, ["station_id", "geol_prim", "ksat"])
     s = s.filter(F.col("geol_prim").isNotNull() & F.col("ksat").isNotNull())
     return stats.box_stats(s, ["geol_prim"], "ksat", method="hazen")
 
 
 def ksat_geology_box_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box statistics of ksat per class with linear quartiles and outlier counts."""
+    """Box statistics of ksat per class with linear quartiles and outlier counts.
+
+    Columns: geol_prim STRING, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE, max DOUBLE,
+        whisker_lo DOUBLE, whisker_hi DOUBLE, n_outliers BIGINT.
+    """
     s = read_soils(spark, data_dir, ["station_id", "geol_prim", "ksat"])
     s = s.filter(F.col("geol_prim").isNotNull() & F.col("ksat").isNotNull())
     return stats.box_stats(s, ["geol_prim"], "ksat", method="linear", with_outlier_count=True)
 
 
 def ksat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soil rows whose ksat lies beyond their class's Hazen whiskers."""
+    """Soil rows whose ksat lies beyond their class's Hazen whiskers.
+
+    Columns: station_id STRING, geol_prim STRING, ksat DOUBLE, whisker_lo DOUBLE, whisker_hi DOUBLE,
+        station_name STRING, state_outlet STRING.
+    """
     s = read_soils(spark, data_dir, ["station_id", "geol_prim", "ksat"])
     s = s.filter(F.col("geol_prim").isNotNull() & F.col("ksat").isNotNull())
     box = stats.box_stats(s, ["geol_prim"], "ksat", method="hazen").select("geol_prim", "whisker_lo", "whisker_hi")
@@ -49,14 +61,21 @@ def _texture_rows(spark, data_dir) -> DataFrame:
 
 
 def clay_sand_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clay and sand of each complete soil row with station details."""
+    """Clay and sand of each complete soil row with station details.
+
+    Columns: station_id STRING, claya DOUBLE, sanda DOUBLE, geol_prim STRING, station_name STRING,
+        state_outlet STRING.
+    """
     pts = _texture_rows(spark, data_dir).select("station_id", "claya", "sanda", "geol_prim")
     pts = label_stations(pts, sites_first(spark, data_dir), fallback=False)
     return pts.select("station_id", "claya", "sanda", "geol_prim", "station_name", "state_outlet")
 
 
 def clay_sand_extent(spark: SparkSession, data_dir: str, headroom: float = 1.05) -> DataFrame:
-    """Axis ranges of the texture scatter: 0 to headroom x the largest value."""
+    """Axis ranges of the texture scatter: 0 to headroom x the largest value.
+
+    Columns: clay_lo DOUBLE, clay_hi DOUBLE, sand_lo DOUBLE, sand_hi DOUBLE, n_points BIGINT.
+    """
     pts = _texture_rows(spark, data_dir)
     return pts.agg(
         F.lit(0.0).alias("clay_lo"),
@@ -68,14 +87,21 @@ def clay_sand_extent(spark: SparkSession, data_dir: str, headroom: float = 1.05)
 
 
 def lithology_by_geology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean share of each lithology class per geology class (not renormalised)."""
+    """Mean share of each lithology class per geology class (not renormalised).
+
+    Columns: geol_prim STRING, proportion STRING, mean_share DOUBLE.
+    """
     s = read_soils(spark, data_dir, ["station_id", "geol_prim", *LITHOLOGY]).filter(F.col("geol_prim").isNotNull())
     means = s.groupBy("geol_prim").agg(*[F.avg(c).alias(c) for c in LITHOLOGY])
     return means.unpivot(["geol_prim"], LITHOLOGY, "proportion", "mean_share")
 
 
 def aridity_state_box(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hazen box statistics of aridity across stations, per outlet state."""
+    """Hazen box statistics of aridity across stations, per outlet state.
+
+    Columns: state_outlet STRING, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE, max DOUBLE,
+        whisker_lo DOUBLE, whisker_hi DOUBLE.
+    """
     idx = read_table(spark, data_dir, "climate_indices", ["ID", "aridity"]).select(
         F.col("ID").alias("station_id"), "aridity"
     )
@@ -91,13 +117,22 @@ def soil_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soils_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled soil features as z-scores over all catchments."""
+    """Zero-filled soil features as z-scores over all catchments.
+
+    Columns: station_id STRING, unconsoldted DOUBLE, igneous DOUBLE, silicsed DOUBLE, carbnatesed
+        DOUBLE, othersed DOUBLE, metamorph DOUBLE, sedvolc DOUBLE, oldrock DOUBLE, claya DOUBLE, sanda
+        DOUBLE, ksat DOUBLE, solum_thickness DOUBLE.
+    """
     z = learn.standardize(soil_features(spark, data_dir), SOIL_FEATURES)
     return z.select("station_id", *SOIL_FEATURES)
 
 
 def lithology_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores on the two leading components of standardised lithology."""
+    """Scores on the two leading components of standardised lithology.
+
+    Columns: station_id STRING, pc1 DOUBLE, pc2 DOUBLE, geol_prim STRING, station_name STRING,
+        state_outlet STRING.
+    """
     s = read_soils(spark, data_dir, ["station_id", "geol_prim", *LITHOLOGY]).fillna(0.0, subset=LITHOLOGY)
     z = learn.standardize(s, LITHOLOGY)
     scored = cluster.pca_scores(z, LITHOLOGY, k=2)
@@ -116,7 +151,10 @@ def _kmeans(spark, data_dir, k, seed):
 
 
 def soil_kmeans_assignments(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
-    """Cluster of each catchment by soil features, its name, and its PCA scores."""
+    """Cluster of each catchment by soil features, its name, and its PCA scores.
+
+    Columns: station_id STRING, cluster INT, cluster_name STRING, pc1 DOUBLE, pc2 DOUBLE.
+    """
     z, assigned, profiles = _kmeans(spark, data_dir, k, seed)
     scores = cluster.pca_scores(z, SOIL_FEATURES, k=2).select("station_id", "pc1", "pc2")
     out = assigned.select("station_id", "cluster").join(profiles.select("cluster", "cluster_name"), "cluster")
@@ -124,7 +162,12 @@ def soil_kmeans_assignments(spark: SparkSession, data_dir: str, k: int = 10, see
 
 
 def soil_kmeans_profiles(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
-    """Centroid of each soil cluster in original units, its size and name."""
+    """Centroid of each soil cluster in original units, its size and name.
+
+    Columns: cluster INT, n_sites BIGINT, unconsoldted DOUBLE, igneous DOUBLE, silicsed DOUBLE,
+        carbnatesed DOUBLE, othersed DOUBLE, metamorph DOUBLE, sedvolc DOUBLE, oldrock DOUBLE, claya
+        DOUBLE, sanda DOUBLE, ksat DOUBLE, solum_thickness DOUBLE, cluster_name STRING.
+    """
     _, _, profiles = _kmeans(spark, data_dir, k, seed)
     return profiles.select("cluster", "n_sites", *SOIL_FEATURES, "cluster_name")
 
@@ -148,25 +191,40 @@ def _linkage(spark, data_dir, by_state=True):
 
 
 def soil_linkage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average-linkage merge table of each state's catchments."""
+    """Average-linkage merge table of each state's catchments.
+
+    Columns: grp STRING, step INT, left BIGINT, right BIGINT, distance DOUBLE, size BIGINT, exact
+        BOOLEAN.
+    """
     _, (merges, _) = _linkage(spark, data_dir, True)
     return merges
 
 
 def soil_linkage_leaf_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dendrogram leaf order of each state's catchments."""
+    """Dendrogram leaf order of each state's catchments.
+
+    Columns: grp STRING, station_id STRING, leaf BIGINT, leaf_pos BIGINT.
+    """
     _, (_, leaves) = _linkage(spark, data_dir, True)
     return leaves
 
 
 def soil_linkage_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average-linkage merge table of all catchments with a site, in one group."""
+    """Average-linkage merge table of all catchments with a site, in one group.
+
+    Columns: grp STRING, step INT, left BIGINT, right BIGINT, distance DOUBLE, size BIGINT, exact
+        BOOLEAN.
+    """
     _, (merges, _) = _linkage(spark, data_dir, False)
     return merges
 
 
 def soil_clustered_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within-state soil z-scores in dendrogram order, with row and column labels."""
+    """Within-state soil z-scores in dendrogram order, with row and column labels.
+
+    Columns: grp STRING, station_id STRING, leaf_pos BIGINT, row_label STRING, feature STRING,
+        feature_label STRING, z DOUBLE.
+    """
     z, (_, leaves) = _linkage(spark, data_dir, True)
     sites = sites_first(spark, data_dir).select("station_id", "station_name", "state_outlet")
     rows = z.join(leaves.select("grp", "station_id", "leaf_pos"), ["grp", "station_id"]).join(

@@ -21,7 +21,10 @@ def delivery_files(data_dir: str, name: str = "flow_daily") -> str:
 def stream_flow_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Current streamflow per station-day, kept up to date from a delivery stream."""
+    """Current streamflow per station-day, kept up to date from a delivery stream.
+
+    Columns: station_id STRING, date DATE, streamflow DOUBLE, loaded_at TIMESTAMP.
+    """
     out = out_dir or run_dir(spark, "stream_flow_upsert")
     src = source or delivery_files(data_dir)
     start_flow_upsert(spark, src, f"{out}/table", f"{out}/checkpoint")
@@ -31,7 +34,10 @@ def stream_flow_upsert(
 def stream_monthly_flow(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Monthly mean streamflow per station, maintained from a delivery stream."""
+    """Monthly mean streamflow per station, maintained from a delivery stream.
+
+    Columns: station_id STRING, month_end DATE, streamflow DOUBLE, n_values BIGINT.
+    """
     out = out_dir or run_dir(spark, "stream_monthly_flow")
     src = source or delivery_files(data_dir)
     start_monthly_flow(spark, src, f"{out}/table", f"{out}/checkpoint")
