@@ -328,3 +328,15 @@ def test_baseflow_filter_properties(spark):
     pdf = pd.DataFrame({"station_id": "S", "date": dates, "streamflow": [5.0] * 20})
     out = _bfi_group(pdf)
     assert out["n_segments"].iloc[0] == 2 and out["baseflow_index"].iloc[0] == pytest.approx(1.0)
+
+
+def test_all_catchment_linkage_is_one_complete_dendrogram(spark, small_dir):
+    from hydrolake.plans.soil import soil_linkage_all, state_soils
+
+    merges = soil_linkage_all(spark, small_dir).toPandas().sort_values("step")
+    n = state_soils(spark, small_dir, by_state=False).count()
+    assert len(merges) == n - 1
+    assert merges["size"].iloc[-1] == n
+    assert (merges["left"] < merges["right"]).all()
+    assert merges["distance"].is_monotonic_increasing
+    assert set(merges["grp"]) == {"all"} and merges["exact"].all()
