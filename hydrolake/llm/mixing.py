@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def find_exponent(totals: DataFrame, target_entropy: float | None, max_epochs: f
             return 1.0
         above = []
         for n, x in enumerate(tried):
-            entropy = _log(row[f"z{n}"]) - row[f"l{n}"] / row[f"z{n}"]
+            entropy = math.log(row[f"z{n}"]) - row[f"l{n}"] / row[f"z{n}"]
             repeated = (row["most"] / row["least"]) ** (1 - x)
             above.append(
                 (target_entropy is not None and entropy > target_entropy)
@@ -60,12 +62,6 @@ def find_exponent(totals: DataFrame, target_entropy: float | None, max_epochs: f
     return high
 
 
-def _log(x: float) -> float:
-    import math
-
-    return math.log(x)
-
-
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -75,7 +71,7 @@ def mix_sources(
     target_entropy: float | None = None,
     max_epochs: float | None = None,
     budget_tokens: int | None = None,
-    block_tokens: int = 10_000_000,
+    block_tokens: int = 2_000_000,
 ) -> DataFrame:
     """Repeat or cut sources so that their tokens follow tempered weights.
 

@@ -18,12 +18,12 @@ GEAR = np.random.default_rng(20_011).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
 def gear_hash(data: bytes) -> np.ndarray:
-    """Rolling hash after each byte: the sum of the last 32 bytes' gear numbers, each shifted by its age.
+    """Rolling hash after each byte: the sum of the last 16 bytes' gear numbers, each shifted by its age.
 
-    The window doubles in every step, from 1 to 32 bytes.
+    The window doubles in every step, from 1 to 16 bytes.
     """
     rolled = GEAR[np.frombuffer(data, dtype=np.uint8)]
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4, 8):
         older = rolled[:-width] << np.uint32(width)
         rolled = rolled.copy()
         rolled[width:] += older
@@ -53,12 +53,17 @@ def chunk_ends(data: bytes, least: int, mean: int, most: int) -> list[int]:
     return ends
 
 
-def chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 32, mean: int = 24, most: int = 512
+def chunk_pairs(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 8, mean: int = 20, most: int = 512
 ) -> DataFrame:
-    """``id``, ``start``, ``stop`` (UTF-8 bytes) and ``digest`` of every chunk of every whole text."""
+    """Every two neighbouring chunks of every whole text, with the digest of their bytes.
+
+    Columns: ``id``, ``start``, ``stop`` (UTF-8 bytes) and ``digest`` (64
+    bits).  Short chunks fall into step soon after a shared passage begins;
+    taken in pairs they are long enough not to repeat by chance.
+    """
     ship_package(docs.sparkSession)
-    slim = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    slim = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
@@ -66,50 +71,46 @@ def chunks(
             for row, text in enumerate(texts):
                 data = text.encode()
                 ends = chunk_ends(data, least, mean, most)
-                begins = [0, *ends][: len(ends)]
+                begins = [0, *ends[:-1]][: max(len(ends) - 1, 1)]
+                ends = ends[1:] or ends
                 rows += [row] * len(ends)
                 starts += begins
                 stops += ends
-                digests += [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begins, ends)]
+                digests += [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(begins, ends)]
             ids = part.column("id").take(pa.array(rows, pa.int64()))
-            columns = [ids, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(digests, pa.binary())]
+            marks = np.frombuffer(b"".join(digests), dtype="<i8")
+            columns = [ids, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(marks)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "start", "stop", "digest"])
 
     kind = slim.schema["id"].dataType.simpleString()
-    return slim.mapInArrow(run, f"id {kind}, start int, stop int, digest binary")
+    return slim.mapInArrow(run, f"id {kind}, start int, stop int, digest long")
 
 
 def repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 64
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 56
 ) -> DataFrame:
     """Passages that stand more than once in the corpus, within a text or across texts.
 
     Returns one row per passage of at least ``least_bytes`` bytes made of
-    neighbouring repeated chunks: ``id_col``, ``start`` and ``stop`` (UTF-8
-    byte offsets), ``first_id`` (the smallest id that holds one of its
-    chunks) and ``removable``: false where all of it stands for the first
-    time.  Null and empty texts have no passages.  Ids are unique.
+    overlapping repeated chunk pairs: ``id_col``, ``start`` and ``stop``
+    (UTF-8 byte offsets, up to a chunk inside the passage's true edges),
+    ``first_id`` (the smallest id that shares a part of it) and
+    ``removable``: another text before this one has part of it, so it can go.
+    Null and empty texts have no passages.  Ids are unique.
 
-    Chunks are merged by digest inside each task before the shuffle, and the
+    Pairs are merged by digest inside each task before the shuffle, and the
     repeated ones are found by a join, which adaptive execution splits where
-    one chunk stands in very many texts.
+    one passage stands in very many texts.
     """
-    table = store_table(chunks(docs, id_col, text_col), "chunks")
-    first = table.groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")
-    )
-    found = table.join(first.where("n > 1"), "digest").select(
-        "id", "start", "stop", "first_id", ((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start"))).alias("later")
-    )
+    table = store_table(chunk_pairs(docs, id_col, text_col), "chunks")
+    shared = table.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("times"))
+    found = table.join(shared.where("times > 1").drop("times"), "digest").drop("digest")
     in_text = Window.partitionBy("id").orderBy("start")
-    fresh = F.coalesce(F.col("start") != F.lag("stop").over(in_text), F.lit(True)).cast("int")
+    fresh = F.coalesce(F.col("start") > F.lag("stop").over(in_text), F.lit(True)).cast("int")
     runs = found.withColumn("_new", fresh).withColumn("_run", F.sum("_new").over(in_text))
     passages = runs.groupBy("id", "_run").agg(
-        F.min("start").alias("start"),
-        F.max("stop").alias("stop"),
-        F.min("first_id").alias("first_id"),
-        F.max("later").alias("removable"),
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_id").alias("first_id")
     )
     return passages.where(F.col("stop") - F.col("start") >= least_bytes).select(
-        F.col("id").alias(id_col), "start", "stop", "first_id", "removable"
+        F.col("id").alias(id_col), "start", "stop", "first_id", (F.col("first_id") != F.col("id")).alias("removable")
     )

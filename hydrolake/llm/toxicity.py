@@ -6,7 +6,7 @@ import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +18,23 @@ from hydrolake.llm.text import broadcast_value, text_slices
 from hydrolake.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
-STEMS = (4, 6)  # lengths of the word beginnings that are terms beside the words
+STEMS = range(3, 9)  # lengths of the word beginnings that serve as terms
+REPEATS = (2, 3, 5)
 BLOCK = 64
 
 
-def terms_of(words: set[str]) -> set[str]:
-    """The terms of a set of words: the words and the beginnings of longer ones."""
-    found = set(words)
-    for size in STEMS:
-        found.update([w[:size] + "*" for w in words if len(w) > size])
-    return found
+def terms_of(words: Iterable[str]) -> list[str]:
+    """The terms of a text's words: their beginnings, up to the whole word if it is short.
+
+    A beginning that returns is a further term at each count in ``REPEATS``:
+    one chance hit in a long text should not look like a text full of them.
+    """
+    times: Counter[str] = Counter()
+    for word, n in Counter(words).items():
+        for stem in {word[:size] for size in STEMS}:
+            times[stem] += n
+    again = [f"{stem} {n}" for stem, count in times.items() if count > 1 for n in REPEATS if count >= n]
+    return [*times, *again]
 
 
 class BlockMaxIndex:
@@ -84,18 +91,13 @@ class ToxicityModel:
     ids: list[int]
     toxic: np.ndarray
     rarity: dict[str, float]
+    starts: frozenset[str]  # how words begin that can hold a term
     base_rate: float
 
     def vector(self, text: str) -> dict[str, float]:
         """Normalised TF-IDF weights of a text's known terms."""
-        words = WORD.findall(text.lower())
-        if not terms_of(set(words)) & self.rarity.keys():
-            return {}
-        times: Counter[str] = Counter()
-        for word, n in Counter(words).items():
-            for term in terms_of({word}) & self.rarity.keys():
-                times[term] += n
-        raw = {term: (1 + math.log(n)) * self.rarity[term] for term, n in times.items()}
+        likely = [word for word in WORD.findall(text.lower()) if word[: STEMS[0]] in self.starts]
+        raw = {term: self.rarity[term] for term in terms_of(likely) if term in self.rarity}
         size = math.sqrt(sum(w * w for w in raw.values()))
         return {term: w / size for term, w in raw.items()}
 
@@ -135,15 +137,16 @@ def train(
     share = min(1.0, max_examples / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < share * 1_000_003)
     # The sample's size is bounded by max_examples, so its ids can go to every executor.
-    sample = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id")).select(
-        F.col("_id").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("toxic").cast("int")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(drawn), F.col("id") == F.col("_id")).select(
+        "id", "text", F.col("toxic").cast("int").alias("toxic")
     )
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
             seen: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
             for text, label in zip(texts, part.column("toxic").to_pylist()):
-                seen[label].update(terms_of(set(WORD.findall(text.lower()))))
+                seen[label].update(terms_of(WORD.findall(text.lower())))
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(terms, pa.string()), *(pa.array([seen[y][t] for t in terms], pa.int64()) for y in (0, 1))],
@@ -168,7 +171,8 @@ def train(
         .collect()
     )
     rarity = {r["term"]: 1 + math.log(total / r["held"]) for r in chosen}
-    blank = ToxicityModel(BlockMaxIndex([]), [], np.zeros(0), rarity, 0.0)
+    starts = frozenset(term[: STEMS[0]] for term in rarity)
+    blank = ToxicityModel(BlockMaxIndex([]), [], np.zeros(0), rarity, starts, 0.0)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
@@ -193,6 +197,7 @@ def train(
         [r["id"] for r in marked],
         np.array([r["toxic"] for r in marked], dtype=float),
         rarity,
+        starts,
         min(0.49, (sum(plain) + 0.1) / (len(plain) + 1)),
     )
 
