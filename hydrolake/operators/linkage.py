@@ -40,6 +40,7 @@ def upgma(x: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     np.fill_diagonal(d, np.inf)
     active = np.ones(n, dtype=bool)
     raw = []
+    height = np.zeros(n)
     chain: list[int] = []
     remaining = n
     while remaining > 1:
@@ -55,7 +56,8 @@ def upgma(x: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             chain.pop()
             chain.pop()
             lo, hi = (a, b) if a < b else (b, a)
-            h = d[lo, hi]
+            # Equal distances may round apart; a merge never lies below its parts.
+            h = height[hi] = max(d[lo, hi], height[lo], height[hi])
             new = (w[lo] * d[lo] + w[hi] * d[hi]) / (w[lo] + w[hi])
             raw.append((lo, hi, h, leaves[lo] + leaves[hi]))
             # The merged cluster lives on in slot ``hi``.

@@ -144,7 +144,7 @@ def flow_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = flow.groupBy("station_id", "date").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(is_valid(v).cast("long")).alias("_valid"),
-        F.sum((v == F.lit(-99.99)).cast("long")).alias("_sent"),
+        F.count_if(v == F.lit(-99.99)).alias("_sent"),
         F.sum((v.isNull() | F.isnan(v)).cast("long")).alias("_null"),
     )
     per_day = per_day.withColumn("_vm", F.when(F.col("_valid") > 0, F.trunc("date", "month")))

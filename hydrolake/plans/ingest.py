@@ -14,7 +14,7 @@ from hydrolake.functions.columns import SOIL_FEATURES, masked
 from hydrolake.operators.series import distinct_days
 from hydrolake.session import run_dir
 from hydrolake.sources.tables import read_table, write_table
-from hydrolake.streaming.merge import merge_deliveries, read_current
+from hydrolake.streaming.merge import content_name, merge_deliveries, read_current
 
 
 def ingest_flow_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def ingest_flow_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
         "station_id", "date", masked("streamflow").alias("streamflow"), "loaded_at", F.year("date").alias("year")
     )
     out = out_dir or run_dir(spark, "flow_deliveries")
-    write_table(clean, out, partition_by=["year"])
+    write_table(clean.repartitionByRange("year", "station_id", "date"), out, partition_by=["year"])
     back = spark.read.parquet(out)
     return back.select("station_id", "date", "streamflow", "loaded_at", F.col("year").cast("int"))
 
@@ -36,7 +36,7 @@ def _ingest_daily(spark, data_dir, name, value, out_dir) -> DataFrame:
     days = distinct_days(read_table(spark, data_dir, name), value)
     clean = days.select("station_id", "date", value, F.year("date").alias("year"))
     out = out_dir or run_dir(spark, name)
-    write_table(clean, out, partition_by=["year"])
+    write_table(clean.repartitionByRange("year", "station_id", "date"), out, partition_by=["year"])
     back = spark.read.parquet(out)
     return back.select("station_id", "date", value, F.col("year").cast("int"))
 
@@ -83,12 +83,16 @@ def ingest_soil_geology(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_flow_revisions(
-    spark: SparkSession, data_dir: str, table: str | None = None, batch_id: str = "flow_daily"
+    spark: SparkSession, data_dir: str, table: str | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Upsert all flow deliveries into the current table (latest delivery wins).
 
+    Without a ``batch_id`` the delivery is named by its content, so a repeat
+    is recognised and a different delivery is merged.
+
     Columns: station_id STRING, date DATE, streamflow DOUBLE, loaded_at TIMESTAMP, versions BIGINT.
     """
     table = table or run_dir(spark, "current_flow")
-    merge_deliveries(spark, read_table(spark, data_dir, "flow_daily"), table, batch_id)
+    deliveries = read_table(spark, data_dir, "flow_daily")
+    merge_deliveries(spark, deliveries, table, batch_id or content_name(deliveries))
     return read_current(spark, table)

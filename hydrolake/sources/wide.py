@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import is_valid
@@ -12,13 +12,20 @@ from hydrolake.functions.columns import is_valid
 DATE_PARTS = ("year", "month", "day")
 
 
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of its three parts; parts that are no day of the calendar are an error."""
+    date = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    possible = (day >= 1) & (F.month(date) == month)
+    text = F.concat_ws("-", year, month, day)
+    return F.when(possible, date).otherwise(F.raise_error(F.concat(F.lit("no such date: "), text)).cast("date"))
+
+
 def build_date(df: DataFrame, name: str = "date") -> DataFrame:
     """Replace ``year, month, day`` by a date; an impossible date is an error.
 
-    ``make_date`` raises under ANSI mode instead of returning null, so a
-    corrupt calendar row stops the job rather than silently losing a day.
+    A corrupt calendar row stops the job rather than silently losing a day.
     """
-    d = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+    d = calendar_date(*[F.col(p).cast("int") for p in DATE_PARTS])
     return df.withColumn(name, d).drop(*DATE_PARTS)
 
 
@@ -31,8 +38,8 @@ def wide_to_long(
     """Unpivot a wide daily file into ``station_id, date, <measure>``.
 
     Station columns are every column but the date parts, or ``stations``.
-    ``make_date`` runs under ANSI mode, so an impossible date (30 February)
-    fails the job rather than vanishing.  Invalid cells (null, NaN, the
+    An impossible date (30 February) fails the job, even when no cell of its
+    row is valid.  Invalid cells (null, NaN, the
     sentinel) are dropped unless ``keep_invalid``.  Selecting stations before
     the unpivot keeps the other columns out of the scan.
     """
@@ -46,9 +53,10 @@ def wide_to_long(
     long = picked.unpivot(list(DATE_PARTS), cols, "station_id", measure)
     long = long.select(
         "station_id",
-        F.make_date("year", "month", "day").alias("date"),
+        calendar_date(*map(F.col, DATE_PARTS)).alias("date"),
         F.col(measure),
     )
     if not keep_invalid:
-        long = long.filter(is_valid(measure))
+        # The date comes first, so it is checked before a row can be dropped.
+        long = long.filter(F.col("date").isNotNull() & is_valid(measure))
     return long

@@ -9,6 +9,8 @@ after their date and must still update old days and months.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int
     return r.parquet(source)
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity Spark gave the stream when its checkpoint was made.
+
+    It survives restarts, and a fresh checkpoint has another one, so its
+    batches are not taken for those of an earlier stream.
+    """
+    lines = [r.value for r in spark.read.text(f"{checkpoint}/metadata").collect()]
+    return next(json.loads(line)["id"] for line in lines if line.startswith("{"))
+
+
 def _run(writer, checkpoint: str, available_now: bool, name: str):
     w = writer.option("checkpointLocation", checkpoint).queryName(name)
     if available_now:
@@ -46,14 +58,14 @@ def start_flow_upsert(
 ):
     """Keep the current flow table at ``table`` up to date from ``source``.
 
-    Each micro-batch is merged as its own batch, named by the stream and the
-    batch number the checkpoint assigns, so a replayed batch is recognised.
+    Each micro-batch is merged as its own batch, named by the checkpoint's
+    identity and batch number, so a replayed batch is recognised.
     With ``available_now`` the call processes everything present and returns.
     """
     stream = read_deliveries(spark, source, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(batch.sparkSession, batch, table, f"{name}-{batch_id}")
+        merge_deliveries(batch.sparkSession, batch, table, f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}")
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint, available_now, name)
 
@@ -94,7 +106,7 @@ def start_monthly_flow(
             F.col("n_values").cast("long").alias("n_values"),
             F.year("month_end").cast("int").alias("year"),
         )
-        replace_rows(batch.sparkSession, rows, table, ["station_id", "month_end"], f"{name}-{batch_id}")
+        replace_rows(batch.sparkSession, rows, table, ["station_id", "month_end"], f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}")
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now, name)
 

@@ -44,7 +44,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _safe(batch_id: str) -> str:
-    return "".join(ch if ch.isalnum() or ch in "_." else "_" for ch in str(batch_id))
+    """A folder-name form of a batch name; different names stay different."""
+    return "".join(ch if ch.isascii() and ch.isalnum() else f"_{ord(ch):x}_" for ch in str(batch_id))
+
+
+def content_name(deliveries: DataFrame) -> str:
+    """A batch name made from the rows themselves, in any order.
+
+    Merging the same delivery again finds it done; any other delivery has
+    another name.
+    """
+    row = F.xxhash64(*sorted(deliveries.columns)).cast("decimal(38,0)")
+    other = F.xxhash64(F.lit(1), *sorted(deliveries.columns)).cast("decimal(38,0)")
+    n, a, b = deliveries.agg(F.count(F.lit(1)), F.sum(row), F.sum(other)).first()
+    return f"rows {n} {a or 0} {b or 0}"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str, str, list[int]]]:
