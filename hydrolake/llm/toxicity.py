@@ -6,8 +6,9 @@ import heapq
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,34 @@ from hydrolake.session import ship_package
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 9)  # lengths of the word beginnings that serve as terms
 REPEATS = (2, 3, 5)
-BLOCK = 64
+REMEMBERED_WORDS = 200_000
+BLOCK = 512
 
 
-def terms_of(words: Iterable[str]) -> list[str]:
-    """The terms of a text's words: their beginnings, up to the whole word if it is short.
+class Stems(dict[str, tuple[str, ...]]):
+    """The beginnings of words, up to the whole word if it is short, remembered per word.
+
+    With ``known``, only those beginnings count.
+    """
+
+    def __init__(self, known: frozenset[str] | None = None) -> None:
+        self.known = known
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        found = dict.fromkeys(word[:size] for size in STEMS)
+        self[word] = stems = tuple(found if self.known is None else filter(self.known.__contains__, found))
+        return stems
+
+
+def terms_of(text: str, stems: Stems) -> list[str]:
+    """The terms of a text: the beginnings of its words.
 
     A beginning that returns is a further term at each count in ``REPEATS``:
     one chance hit in a long text should not look like a text full of them.
     """
-    times: Counter[str] = Counter()
-    for word, n in Counter(words).items():
-        for stem in {word[:size] for size in STEMS}:
-            times[stem] += n
+    if len(stems) > REMEMBERED_WORDS:
+        stems.clear()
+    times = Counter(chain.from_iterable(map(stems.__getitem__, WORD.findall(text.lower()))))
     again = [f"{stem} {n}" for stem, count in times.items() if count > 1 for n in REPEATS if count >= n]
     return [*times, *again]
 
@@ -91,23 +107,25 @@ class ToxicityModel:
     ids: list[int]
     toxic: np.ndarray
     rarity: dict[str, float]
-    starts: frozenset[str]  # how words begin that can hold a term
     base_rate: float
 
-    def vector(self, text: str) -> dict[str, float]:
+    def stems(self) -> Stems:
+        """A memory of words for scoring texts in one task."""
+        return Stems(frozenset(term.split(" ")[0] for term in self.rarity))
+
+    def vector(self, text: str, stems: Stems) -> dict[str, float]:
         """Normalised TF-IDF weights of a text's known terms."""
-        likely = [word for word in WORD.findall(text.lower()) if word[: STEMS[0]] in self.starts]
-        raw = {term: self.rarity[term] for term in terms_of(likely) if term in self.rarity}
+        raw = {term: self.rarity[term] for term in terms_of(text, stems) if term in self.rarity}
         size = math.sqrt(sum(w * w for w in raw.values()))
         return {term: w / size for term, w in raw.items()}
 
-    def score(self, text: str, k: int) -> tuple[float, list[int]]:
+    def score(self, text: str, stems: Stems, k: int) -> tuple[float, list[int]]:
         """Toxicity from 0 to 1 and the ids of the examples that speak for it.
 
         Each of the ``k`` nearest examples votes with the inverse of its
         distance, and the base rate has one vote of distance 1.
         """
-        near = self.index.nearest(self.vector(text), k)
+        near = self.index.nearest(self.vector(text, stems), k)
         votes = np.array([1 / (1.05 - min(cosine, 1.0)) for cosine, _ in near])
         labels = np.array([self.toxic[n] for _, n in near])
         return float((votes @ labels + self.base_rate) / (votes.sum() + 1)) if near else self.base_rate, [
@@ -123,7 +141,7 @@ def train(
     label_col: str = "toxic",
     max_examples: int = 12_000,
     max_terms: int = 4_000,
-    least_association: float = 25.0,
+    least_association: float = 40.0,
 ) -> ToxicityModel:
     """Learn from about ``max_examples`` labelled texts, drawn by a hash of their ids.
 
@@ -143,10 +161,11 @@ def train(
     )
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stems = Stems()
         for part, texts in text_slices(batches, "text"):
             seen: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
             for text, label in zip(texts, part.column("toxic").to_pylist()):
-                seen[label].update(terms_of(WORD.findall(text.lower())))
+                seen[label].update(terms_of(text, stems))
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(terms, pa.string()), *(pa.array([seen[y][t] for t in terms], pa.int64()) for y in (0, 1))],
@@ -171,12 +190,12 @@ def train(
         .collect()
     )
     rarity = {r["term"]: 1 + math.log(total / r["held"]) for r in chosen}
-    starts = frozenset(term[: STEMS[0]] for term in rarity)
-    blank = ToxicityModel(BlockMaxIndex([]), [], np.zeros(0), rarity, starts, 0.0)
+    blank = ToxicityModel(BlockMaxIndex([]), [], np.zeros(0), rarity, 0.0)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stems = blank.stems()
         for part, texts in text_slices(batches, "text"):
-            found = [blank.vector(t) for t in texts]
+            found = [blank.vector(t, stems) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"),
@@ -197,7 +216,6 @@ def train(
         [r["id"] for r in marked],
         np.array([r["toxic"] for r in marked], dtype=float),
         rarity,
-        starts,
         min(0.49, (sum(plain) + 0.1) / (len(plain) + 1)),
     )
 
@@ -215,8 +233,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted: ToxicityModel = shared.value
+        stems = fitted.stems()
         for part, texts in text_slices(batches, text_col):
-            scored = [fitted.score(t or "", neighbours) for t in texts]
+            scored = [fitted.score(t or "", stems, neighbours) for t in texts]
             scores = np.array([s for s, _ in scored])
             yield pa.RecordBatch.from_arrays(
                 [
