@@ -1,21 +1,20 @@
 """Seasonal ARIMA fitting and forecasting per station.
 
 Models are ``(1 - phi B)(1 - Phi B^s)(1 - B)^d (1 - B^s)^D y = (1 + theta B)(1 + Theta B^s) e``
-without a constant.  Coefficients are estimated by Gaussian maximum
-likelihood with stationarity and invertibility enforced by keeping every
-coefficient inside (-1, 1): a conditional-sum-of-squares search finds the
-starting point, and a Kalman filter of the differenced series gives the
-exact likelihood that the final refinement maximises.  A missing month is
-skipped: the recursion predicts it, carries the prediction forward in its
-place and contributes no residual, and the filter skips its update.
-
-The search is vectorised over candidate coefficient vectors: one pass of the
-recursion evaluates a whole grid at once with NumPy, and the grid is then
-refined around the best point.  A station's series is at most 1,320 months,
-so each fit is a bounded amount of work inside one grouped pandas call.
-
-Forecast standard errors come from the psi-weights of the full
-(non-stationary) model, so interval widths never shrink with the horizon.
+without a constant, estimated by exact Gaussian maximum likelihood.
+
+The likelihood is that of the observed levels, with nothing assumed about the
+months that start the differences.  It treats three things as unknowns of one
+linear regression: what happened before the series began (known covariance),
+the missing months and the months to forecast (nothing known).  Filtering a
+series with trial coefficients gives its innovations; the regression on the
+innovations then gives the likelihood, the missing months, and the forecasts
+with their variances.  So a missing month costs one observation only, and
+there is no approximation that a long gap or a root near one could spoil.
+
+Filters run as a few whole-array steps for all trial coefficients at once.  A
+station's series is at most 1,320 months, so each fit is a bounded amount of
+work inside one grouped pandas call.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ from dataclasses import dataclass
 import numpy as np
 
 Z95 = 1.959964
+# Coefficients are searched as tanh(x) with |x| up to this, that is up to 0.999998.
+SEARCH_EDGE = 7.0
+# The search ends when no trial step improves the log-likelihood by this much.
+LEAST_GAIN = 1e-7
 
 
 @dataclass
@@ -50,329 +53,274 @@ class Order:
         return self.d + self.s * self.D
 
 
-def _polymul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Multiply polynomials given as coefficient arrays over candidates (K, deg+1)."""
-    k = a.shape[0]
-    out = np.zeros((k, a.shape[1] + b.shape[1] - 1))
-    for i in range(a.shape[1]):
-        out[:, i : i + b.shape[1]] += a[:, i : i + 1] * b
+def coefficients(params: np.ndarray, order: Order) -> list[np.ndarray]:
+    """``phi, theta, Phi, Theta`` per candidate row of ``params``, 0 where the model has none."""
+    columns = iter(params.T)
+    present = (order.p, order.q, order.P, order.Q)
+    return [next(columns) if used else np.zeros(len(params)) for used in present]
+
+
+def lag_polynomials(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """AR and MA polynomials of the differenced series, per candidate, by rising lag."""
+    phi, theta, sphi, stheta = coefficients(params, order)
+    s = order.s
+    ar = np.zeros((len(params), s + 2))
+    ma = np.zeros((len(params), s + 2))
+    ar[:, 0] = ma[:, 0] = 1.0
+    ar[:, 1], ar[:, s], ar[:, s + 1] = -phi, -sphi, phi * sphi
+    ma[:, 1], ma[:, s], ma[:, s + 1] = theta, stheta, theta * stheta
+    return ar[:, : 1 + order.p + s * order.P], ma[:, : 1 + order.q + s * order.Q]
+
+
+def difference(x: np.ndarray, order: Order) -> np.ndarray:
+    """``(1 - B)^d (1 - B^s)^D x`` along the last axis."""
+    for _ in range(order.d):
+        x = x[..., 1:] - x[..., :-1]
+    for _ in range(order.D):
+        x = x[..., order.s :] - x[..., : -order.s]
+    return x
+
+
+def _times(x: np.ndarray, c: np.ndarray, lag: int) -> np.ndarray:
+    """``(1 + c B^lag) x`` along the last axis, for one ``c`` per candidate."""
+    out = x.copy()
+    out[..., lag:] += c[:, None, None] * x[..., :-lag]
     return out
 
 
-def expand(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
-    """AR and MA lag polynomials in levels for each candidate row of ``params``.
+def _over(x: np.ndarray, c: np.ndarray, lag: int) -> np.ndarray:
+    """``x / (1 + c B^lag)``, as the product of ``1 + (-c B^lag)^(2^k)`` over k."""
+    power = -c
+    while lag < x.shape[-1]:
+        x = _times(x, power, lag)
+        power, lag = power * power, 2 * lag
+    return x
 
-    Returns ``ar`` (K, L+1) with ``ar[:, 0] = 1`` for ``ar(B) y`` and ``ma``
-    (K, M+1) with ``ma[:, 0] = 1`` for ``ma(B) e``.
-    """
-    k = params.shape[0]
-    cols = iter(range(params.shape[1]))
-    one = np.ones((k, 1))
-    ar = one.copy()
-    ma = one.copy()
+
+def innovations(w: np.ndarray, params: np.ndarray, order: Order) -> np.ndarray:
+    """Innovations (K, rows, n) of the rows of ``w`` when all before them was 0."""
+    phi, theta, sphi, stheta = coefficients(params, order)
+    x = np.broadcast_to(w, (len(params), *w.shape))
     if order.p:
-        ar = _polymul(ar, np.hstack([one, -params[:, [next(cols)]]]))
+        x = _times(x, -phi, 1)
+    if order.P and w.shape[-1] > order.s:
+        x = _times(x, -sphi, order.s)
     if order.q:
-        ma = _polymul(ma, np.hstack([one, params[:, [next(cols)]]]))
-    if order.P:
-        poly = np.zeros((k, order.s + 1))
-        poly[:, 0] = 1
-        poly[:, order.s] = -params[:, next(cols)]
-        ar = _polymul(ar, poly)
+        x = _over(x, theta, 1)
     if order.Q:
-        poly = np.zeros((k, order.s + 1))
-        poly[:, 0] = 1
-        poly[:, order.s] = params[:, next(cols)]
-        ma = _polymul(ma, poly)
-    for _ in range(order.d):
-        ar = _polymul(ar, np.hstack([one, -one]))
-    for _ in range(order.D):
-        poly = np.zeros((k, order.s + 1))
-        poly[:, 0] = 1
-        poly[:, order.s] = -1
-        ar = _polymul(ar, poly)
-    return ar, ma
+        x = _over(x, stheta, order.s)
+    return x
+
+
+def stationary_state(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Transition, innovation loading and stationary covariance of the differenced series' state."""
+    ar, ma = lag_polynomials(params, order)
+    k, r = len(params), max(ar.shape[1] - 1, ma.shape[1])
+    move = np.zeros((k, r, r))
+    move[:, : ar.shape[1] - 1, 0] = -ar[:, 1:]
+    move[:, np.arange(r - 1), np.arange(1, r)] = 1.0
+    load = np.zeros((k, r))
+    load[:, : ma.shape[1]] = ma
+    cov = load[:, :, None] * load[:, None, :]
+    # Sum of move^j cov move'^j over all j; each pass doubles the terms summed.
+    power = move
+    while True:
+        more = power @ cov @ power.transpose(0, 2, 1)
+        cov = cov + more
+        if np.abs(more).max() <= 1e-13 * np.abs(cov).max():
+            return move, load, cov
+        power = power @ power
+
+
+def _regression(w: np.ndarray, params: np.ndarray, order: Order):
+    """Products of the rows of ``w`` weighted by their inverse covariance, and its log-determinant."""
+    e = innovations(w, params, order)
+    _, load, cov = stationary_state(params, order)
+    # What earlier months add to the first months, beyond their own innovations.
+    before = (cov - load[:, :, None] * load[:, None, :])[:, :-1, :-1]
+    m, n = min(before.shape[-1], w.shape[-1]), w.shape[-1]
+    if m == 0:
+        return e @ e.transpose(0, 2, 1), np.zeros(len(params))
+    before = before[:, :m, :m]
+    _, theta, _, stheta = coefficients(params, order)
+    pulse = np.zeros((len(params), 1, n))
+    pulse[..., 0] = 1.0
+    pulse = _over(_over(pulse, theta, 1), stheta, order.s)[:, 0]
+    effect = np.zeros((len(params), m, n))
+    for j in range(m):
+        effect[:, j, j:] = pulse[:, : n - j]
+    inner = np.eye(m) + before @ (effect @ effect.transpose(0, 2, 1))
+    seen = effect @ e.transpose(0, 2, 1)
+    products = e @ e.transpose(0, 2, 1) - seen.transpose(0, 2, 1) @ np.linalg.solve(inner, before @ seen)
+    return products, np.linalg.slogdet(inner)[1]
+
+
+def _with_unknowns(y: np.ndarray, observed: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+    """The levels with gaps bridged, and the differences of (each missing month's pulse..., levels)."""
+    months = np.arange(len(y))
+    filled = np.interp(months, months[observed], y[observed])
+    pulses = np.eye(len(y))[~observed]
+    return filled, difference(np.vstack([pulses, filled]), order)
+
+
+def neg_loglik(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Order):
+    """Exact negative log-likelihood of the observed levels and its error variance, per candidate.
+
+    The error variance is the one that maximises the likelihood; constants
+    that do not depend on the coefficients are left out.
+    """
+    _, w = _with_unknowns(y, observed, order)
+    return _neg_loglik(w, int(observed.sum()) - order.burn, params, order)
 
 
-def recursion(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Order):
-    """One-step predictions and residuals for every candidate at once.
+def _neg_loglik(w: np.ndarray, terms: int, params: np.ndarray, order: Order):
+    products, logdet = _regression(w, params, order)
+    rss = products[:, -1, -1]
+    if len(w) > 1:
+        gaps, cross = products[:, :-1, :-1], products[:, :-1, -1:]
+        rss = rss - (cross * np.linalg.solve(gaps, cross)).sum(axis=(1, 2))
+        logdet = logdet + np.linalg.slogdet(gaps)[1]
+    sigma2 = np.maximum(rss, 1e-300) / terms
+    return 0.5 * (terms * np.log(sigma2) + logdet), sigma2
 
-    ``y`` (n,) with missing entries arbitrary, ``observed`` (n,) bool.
-    Returns ``pred`` (K, n), ``resid`` (K, n) (0 where not used) and the
-    per-candidate sum of squares and count of residuals.  The first
-    ``order.burn`` observations initialise the differences; a missing value
-    there is carried forward from the previous one.
-    """
-    k = params.shape[0]
-    n = len(y)
-    ar, ma = expand(params, order)
-    ar_lags = [i for i in range(1, ar.shape[1]) if np.any(ar[:, i] != 0)]
-    ma_lags = [j for j in range(1, ma.shape[1]) if np.any(ma[:, j] != 0)]
-    yy = np.zeros((k, n))
-    e = np.zeros((k, n))
-    pred = np.zeros((k, n))
-    burn = order.burn
-    last = 0.0
-    for t in range(min(burn, n)):
-        if observed[t]:
-            last = y[t]
-        yy[:, t] = last
-        pred[:, t] = yy[:, t - 1] if t > 0 else 0.0
-    # Residuals count once every AR lag lies inside the series; before that
-    # the series is extended backwards by its first value (a flat start).
-    sse_from = max(burn, ar.shape[1] - 1)
-    sse = np.zeros(k)
-    used = 0
-    for t in range(burn, n):
-        acc = np.zeros(k)
-        for i in ar_lags:
-            acc -= ar[:, i] * yy[:, max(t - i, 0)]
-        for j in ma_lags:
-            if t - j >= sse_from:
-                acc += ma[:, j] * e[:, t - j]
-        pred[:, t] = acc
-        if observed[t]:
-            yy[:, t] = y[t]
-            if t >= sse_from:
-                r = y[t] - acc
-                e[:, t] = r
-                sse += r * r
-                used += 1
-        else:
-            yy[:, t] = acc
-    return pred, e, yy, sse, used
-
-
-def differenced(y: np.ndarray, observed: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
-    """The stationary series ``(1 - B)^d (1 - B^s)^D y`` and where it is observed."""
-    w = y.astype(float).copy()
-    ok = observed.copy()
-    for _ in range(order.d):
-        w = w[1:] - w[:-1]
-        ok = ok[1:] & ok[:-1]
-    for _ in range(order.D):
-        w = w[order.s :] - w[: -order.s]
-        ok = ok[order.s :] & ok[: -order.s]
-    return w, ok
-
-
-def _stationary_arma(params: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
-    """AR coefficients ``phi`` (K, p) and MA coefficients ``theta`` (K, q) of the differenced model."""
-    no_diff = Order(order.p, 0, order.q, order.P, 0, order.Q, order.s)
-    ar, ma = expand(params, no_diff)
-    return -ar[:, 1:], ma[:, 1:]
-
-
-def exact_neg_loglik(
-    w: np.ndarray,
-    ok: np.ndarray,
-    params: np.ndarray,
-    order: Order,
-    max_full_steps: int = 240,
-    return_sigma2: bool = False,
-):
-    """Exact Gaussian negative log-likelihood (sigma^2 concentrated out) per candidate.
-
-    Kalman filter of the ARMA model of the differenced series in Harvey's
-    state-space form, started from the stationary covariance, vectorised over
-    the candidate rows of ``params``.  Unobserved differences skip the update.
-    Once every candidate's covariance has converged, or after
-    ``max_full_steps`` updates (twenty years of months; near the invertibility
-    boundary convergence is slow and the remaining change is negligible), the
-    filter continues with its steady-state gain.
-    """
-    phi, theta = _stationary_arma(params, order)
-    k = params.shape[0]
-    r = max(phi.shape[1], theta.shape[1] + 1, 1)
-    tt = np.zeros((k, r, r))
-    tt[:, : phi.shape[1], 0] = phi
-    tt[:, np.arange(r - 1), np.arange(1, r)] = 1.0
-    rr = np.zeros((k, r))
-    rr[:, 0] = 1.0
-    rr[:, 1 : theta.shape[1] + 1] = theta
-    q = rr[:, :, None] * rr[:, None, :]
-    # Stationary covariance by doubling: P = sum_j T^j Q T'^j.
-    p = q.copy()
-    a_pow = tt.copy()
-    for _ in range(40):
-        inc = a_pow @ p @ np.transpose(a_pow, (0, 2, 1))
-        p = p + inc
-        a_pow = a_pow @ a_pow
-        if np.max(np.abs(inc)) < 1e-12 * max(1.0, float(np.max(np.abs(p)))):
-            break
-    a = np.zeros((k, r))
-    sum_logf = np.zeros(k)
-    sum_v2f = np.zeros(k)
-    n_obs = 0
-    gain = None
-    full_steps = 0
-    ttt = np.transpose(tt, (0, 2, 1))
-    for t in range(len(w)):
-        if gain is None:
-            f = p[:, 0, 0]
-            if ok[t]:
-                v = w[t] - a[:, 0]
-                tp0 = np.einsum("kij,kj->ki", tt, p[:, :, 0])
-                kg = tp0 / f[:, None]
-                a = np.einsum("kij,kj->ki", tt, a) + kg * v[:, None]
-                p_new = tt @ p @ ttt + q - kg[:, :, None] * kg[:, None, :] * f[:, None, None]
-                sum_logf += np.log(f)
-                sum_v2f += v * v / f
-                n_obs += 1
-                full_steps += 1
-                settled = np.max(np.abs(p_new - p)) < 1e-8 * max(1.0, float(np.max(np.abs(p))))
-                if settled or full_steps >= max_full_steps:
-                    gain, f_ss = kg, p_new[:, 0, 0]
-                p = p_new
-            else:
-                a = np.einsum("kij,kj->ki", tt, a)
-                p = tt @ p @ ttt + q
-        else:
-            if ok[t]:
-                v = w[t] - a[:, 0]
-                a = np.einsum("kij,kj->ki", tt, a) + gain * v[:, None]
-                sum_logf += np.log(f_ss)
-                sum_v2f += v * v / f_ss
-                n_obs += 1
-            else:
-                # A skipped update leaves the steady state; resume the full filter.
-                a = np.einsum("kij,kj->ki", tt, a)
-                p = tt @ p @ ttt + q
-                gain = None
-    if n_obs == 0:
-        return (np.full(k, np.inf), np.full(k, np.nan)) if return_sigma2 else np.full(k, np.inf)
-    sigma2 = sum_v2f / n_obs
-    nll = 0.5 * (n_obs * np.log(sigma2) + sum_logf)
-    return (nll, sigma2) if return_sigma2 else nll
-
-
-def fit(y: np.ndarray, observed: np.ndarray, order: Order, rounds: int = 4, bound: float = 0.98):
-    """Coefficients minimising the conditional sum of squares, and sigma^2.
-
-    A coarse grid over (-0.8, 0.8) in every coefficient is evaluated at once
-    on the conditional sum of squares, then a 3-point grid around the best
-    point is refined ``rounds`` times, halving its step each time; the exact
-    likelihood refinement then takes the estimate to a resolution of 0.0025.
+
+def fit(y: np.ndarray, observed: np.ndarray, order: Order):
+    """Maximum-likelihood coefficients, error variance and number of likelihood terms.
+
+    The best points of a coarse grid start a Newton search on ``arctanh`` of
+    the coefficients, which keeps them stationary and invertible.  It goes on
+    until neither a Newton step nor a small step along any coefficient
+    improves the likelihood.
     """
+    terms = int(observed.sum()) - order.burn
+    filled, w = _with_unknowns(y, observed, order)
+    scale = np.abs(w[-1]).max()
     m = order.n_params
-    if m == 0:
-        params = np.zeros((1, 0))
-        _, _, _, sse, used = recursion(y, observed, params, order)
-        return params[0], float(sse[0] / max(used, 1)), used
-    points = 5 if m >= 3 else 17
-    axis = np.linspace(-0.8, 0.8, points)
-    grid = np.array(list(itertools.product(axis, repeat=m)))
-    _, _, _, sse, _ = recursion(y, observed, grid, order)
-    best = grid[int(np.argmin(sse))]
-    best_sse = float(np.min(sse))
-    step = axis[1] - axis[0]
-    offsets = np.array(list(itertools.product([-1.0, 0.0, 1.0], repeat=m)))
-    for _ in range(rounds):
-        step /= 2.0
-        cand = np.clip(best[None, :] + step * offsets, -bound, bound)
-        _, _, _, sse, _ = recursion(y, observed, cand, order)
-        i = int(np.argmin(sse))
-        if sse[i] <= best_sse:
-            best, best_sse = cand[i], float(sse[i])
-    best = refine_exact(y, observed, order, best, bound=bound)
-    _, _, _, sse, used = recursion(y, observed, best[None, :], order)
-    sigma2 = float(sse[0] / max(used, 1))
-    w, ok = differenced(y, observed, order)
-    if ok.sum() >= 3:
-        # The innovation variance of the exact likelihood: residuals after a
-        # missing month carry more than one innovation, which it accounts for.
-        _, s2 = exact_neg_loglik(w, ok, best[None, :], order, return_sigma2=True)
-        if np.isfinite(s2[0]):
-            sigma2 = float(s2[0])
-    return best, sigma2, used
-
-
-def refine_exact(
-    y: np.ndarray,
-    observed: np.ndarray,
-    order: Order,
-    start: np.ndarray,
-    rounds: int = 5,
-    step: float = 0.04,
-    bound: float = 0.98,
-) -> np.ndarray:
-    """Move the conditional estimate to the exact maximum-likelihood point.
-
-    A compass search on the exact Gaussian likelihood of the differenced
-    series, started at the conditional-sum-of-squares estimate, halving its
-    step each round.
+    if scale <= 1e-12 * np.abs(filled).max():
+        return np.zeros(m), 0.0, terms
+    w[-1] /= scale
+
+    def cost(x: np.ndarray) -> np.ndarray:
+        return _neg_loglik(w, terms, np.tanh(x), order)[0]
+
+    x = np.zeros(m)
+    if m:
+        grid = np.array(list(itertools.product(np.linspace(-0.8, 0.8, 5), repeat=m)))
+        rough = (innovations(w[-1:], grid, order) ** 2).sum(axis=(1, 2))
+        starts = np.arctanh(grid[np.argsort(rough, kind="stable")[:16]])
+        costs = cost(starts)
+        x, best = starts[np.argmin(costs)], costs.min()
+        h = 1e-3
+        pairs = list(itertools.combinations(range(m), 2))
+        unit = np.eye(m)
+        around = h * np.vstack([unit, -unit, *[[unit[i] + unit[j], -unit[i] - unit[j]] for i, j in pairs]])
+        small = np.vstack([size * sign * unit for size in (0.3, 0.03, 0.003) for sign in (1, -1)])
+        while True:
+            near = cost(x + around)
+            up, down = near[:m], near[m : 2 * m]
+            slope = (up - down) / (2 * h)
+            curve = np.diag((up + down - 2 * best) / h**2)
+            for n, (i, j) in enumerate(pairs):
+                both = near[2 * m + 2 * n : 2 * m + 2 * n + 2].sum()
+                curve[i, j] = curve[j, i] = (both + 2 * best - up[i] - down[i] - up[j] - down[j]) / (2 * h**2)
+            values, axes = np.linalg.eigh(curve)
+            newton = -axes @ ((axes.T @ slope) / np.maximum(np.abs(values), 1e-3))
+            newton *= min(1.0, 2.0 / max(np.linalg.norm(newton), 1e-300))
+            steps = np.vstack([newton * 0.5 ** np.arange(8)[:, None], small])
+            trials = np.clip(x + steps, -SEARCH_EDGE, SEARCH_EDGE)
+            costs = cost(trials)
+            i = int(np.nanargmin(costs))
+            if not costs[i] < best - LEAST_GAIN:
+                break
+            x, best = trials[i], costs[i]
+    params = np.tanh(x)
+    sigma2 = _neg_loglik(w, terms, params[None, :], order)[1][0]
+    return params, float(sigma2 * scale**2), terms
+
+
+def _too_short(observed: np.ndarray, order: Order) -> str | None:
+    """Why the series cannot be fitted: its likelihood needs more terms than coefficients."""
+    need = order.burn + order.n_params + 1
+    n = int(observed.sum())
+    return f"too short: {n} months, {need} needed" if n < need else None
+
+
+def predict(y: np.ndarray, observed: np.ndarray, params: np.ndarray, sigma2: float, order: Order, steps: int):
+    """Mean and standard error of the next ``steps`` months, given the observed ones."""
+    y = np.concatenate([y, np.zeros(steps)])
+    observed = np.concatenate([observed, np.zeros(steps, bool)])
+    filled, w = _with_unknowns(y, observed, order)
+    products = _regression(w, params[None, :], order)[0][0]
+    spread = np.linalg.inv(products[:-1, :-1])
+    mean = filled[~observed] - spread @ products[:-1, -1]
+    return mean[-steps:], np.sqrt(sigma2 * np.diag(spread)[-steps:])
+
+
+def forecast(y: np.ndarray, observed: np.ndarray, order: Order, steps: int = 12):
+    """Fit and forecast ``steps`` ahead: ``(mean, se, status)``.
+
+    After a recent gap a later month can be better known than an earlier one;
+    its standard error is then raised to the earlier one's, so that intervals
+    never narrow with the horizon.
     """
-    w, ok = differenced(y, observed, order)
-    m = len(start)
-    if m == 0 or ok.sum() < 3:
-        return start
-    offsets = np.array(list(itertools.product([-1.0, 0.0, 1.0], repeat=m)))
-    best = np.asarray(start, dtype=float)
-    best_nll = float(exact_neg_loglik(w, ok, best[None, :], order)[0])
-    for _ in range(rounds):
-        cand = np.clip(best[None, :] + step * offsets, -bound, bound)
-        nll = exact_neg_loglik(w, ok, cand, order)
-        i = int(np.argmin(nll))
-        if np.isfinite(nll[i]) and nll[i] < best_nll:
-            best, best_nll = cand[i], float(nll[i])
-        step /= 2.0
-    return best
-
-
-def psi_weights(params: np.ndarray, order: Order, steps: int) -> np.ndarray:
-    """MA(infinity) weights of the full model: psi_0 = 1, ..., psi_{steps-1}."""
-    ar, ma = expand(params[None, :], order)
-    ar, ma = ar[0], ma[0]
-    psi = np.zeros(steps)
-    psi[0] = 1.0
-    for j in range(1, steps):
-        v = ma[j] if j < len(ma) else 0.0
-        for i in range(1, min(j, len(ar) - 1) + 1):
-            v -= ar[i] * psi[j - i]
-        psi[j] = v
-    return psi
-
-
-def forecast(y: np.ndarray, observed: np.ndarray, order: Order, steps: int = 12, min_obs: int | None = None):
-    """Fit and forecast ``steps`` ahead: ``(mean, se, status)``."""
-    n_obs = int(observed.sum())
-    need = min_obs if min_obs is not None else order.burn + 2 * order.s + 2
-    if n_obs < need or len(y) < need:
-        return None, None, f"too short: {n_obs} months, {need} needed"
-    params, sigma2, used = fit(y, observed, order)
-    if not np.isfinite(sigma2):
+    problem = _too_short(observed, order)
+    if problem:
+        return None, None, problem
+    params, sigma2, _ = fit(y, observed, order)
+    mean, se = predict(y, observed, params, sigma2, order, steps)
+    if not np.all(np.isfinite(mean) & np.isfinite(se)):
         return None, None, "fit failed"
-    ar, ma = expand(params[None, :], order)
-    ar, ma = ar[0], ma[0]
-    _, e, yy, _, _ = recursion(y, observed, params[None, :], order)
-    hist = list(yy[0])
-    res = list(e[0])
-    n = len(hist)
-    means = []
-    for h in range(steps):
-        t = n + h
-        acc = 0.0
-        for i in range(1, len(ar)):
-            if ar[i] != 0 and t - i >= 0:
-                acc -= ar[i] * hist[t - i]
-        for j in range(1, len(ma)):
-            if ma[j] != 0 and t - j < n and t - j >= 0:
-                acc += ma[j] * res[t - j]
-        hist.append(acc)
-        res.append(0.0)
-        means.append(acc)
-    psi = psi_weights(params, order, steps)
-    se = np.sqrt(sigma2 * np.cumsum(psi * psi))
-    return np.array(means), se, "ok"
-
-
-def fitted_values(y: np.ndarray, observed: np.ndarray, order: Order, min_obs: int = 6):
+    return mean, np.maximum.accumulate(se), "ok"
+
+
+def one_step(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Order) -> np.ndarray:
+    """Each month's expected value given the observed months before it.
+
+    A Kalman filter whose state holds the differenced series' state and the
+    last ``burn`` levels.  It starts behind the first ``burn`` observed months
+    in a row; up to there predictions are 0.
+    """
+    burn, n = order.burn, len(y)
+    out = np.zeros(n)
+    runs = np.convolve(observed, np.ones(max(burn, 1)), "valid") >= burn
+    if not runs.any():
+        return out
+    start = int(np.argmax(runs)) + burn if burn else 0
+    move, load, cov = (a[0] for a in stationary_state(params[None, :], order))
+    r = len(load)
+    # A level is the differenced value plus this combination of earlier levels.
+    pulse = np.zeros(2 * burn + 1)
+    pulse[burn] = 1.0
+    carry = -difference(pulse, order)[1:]
+    look = np.concatenate([np.zeros(r), carry])
+    look[0] = 1.0
+    trans = np.zeros((r + burn, r + burn))
+    trans[:r, :r] = move
+    if burn:
+        trans[r] = look
+        trans[np.arange(r + 1, r + burn), np.arange(r, r + burn - 1)] = 1.0
+    noise = np.zeros_like(trans)
+    noise[:r, :r] = np.outer(load, load)
+    mean = np.concatenate([np.zeros(r), y[start - burn : start][::-1]])
+    p = np.zeros_like(trans)
+    p[:r, :r] = cov
+    for t in range(start, n):
+        out[t] = look @ mean
+        if observed[t]:
+            gain = p @ look
+            gain = gain / (look @ gain)
+            mean = mean + gain * (y[t] - out[t])
+            p = p - np.outer(gain, look @ p)
+        mean = trans @ mean
+        p = trans @ p @ trans.T + noise
+    return out
+
+
+def fitted_values(y: np.ndarray, observed: np.ndarray, order: Order):
     """In-sample one-step predictions (the first is 0): ``(pred, status)``."""
-    n_obs = int(observed.sum())
-    if n_obs < min_obs:
-        return None, f"too short: {n_obs} months, {min_obs} needed"
-    params, sigma2, _ = fit(y, observed, order)
-    if not np.isfinite(sigma2):
-        return None, "fit failed"
-    pred, _, _, _, _ = recursion(y, observed, params[None, :], order)
-    return pred[0], "ok"
+    problem = _too_short(observed, order)
+    if problem:
+        return None, problem
+    params, _, _ = fit(y, observed, order)
+    pred = one_step(y, observed, params, order)
+    return (pred, "ok") if np.all(np.isfinite(pred)) else (None, "fit failed")
