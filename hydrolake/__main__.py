@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("out_dir")
+    run.add_argument("--stations", nargs="+", help="only these station IDs, for jobs on daily series")
     run.add_argument("--master", default=None, help="Spark master; default: the environment's")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -64,6 +65,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    job, options = registry[args.job], {}
+    if args.stations:
+        if "stations" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not select stations")
+        options["stations"] = args.stations
     from pyspark.sql import SparkSession
 
     from hydrolake.session import RECOMMENDED_CONF
@@ -74,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    registry[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_dir)
+    job(spark, args.data_dir, **options).write.mode("errorifexists").parquet(args.out_dir)
     return 0
 
 

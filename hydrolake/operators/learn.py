@@ -8,7 +8,6 @@ statistics and fitted parameters to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.operators.ordering import global_row_number
-from hydrolake.operators.partitioning import right_size
 from hydrolake.operators.stats import exact_quantiles
 
 # Numeric site attributes (every double of the site table but the coordinates).
@@ -73,11 +71,6 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.drop(*[f"_med_{c}" for c in cols])
 
 
-def split_order(seed: int, key: str = "station_id"):
-    """The order that decides the holdout: MD5 of ``"<seed>:<key>"``, then the key."""
-    return [F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col(key))), F.col(key)]
-
-
 def holdout_split(ids: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "station_id") -> DataFrame:
     """Flag exactly ``ceil(test_size * n)`` of the distinct keys as test rows.
 
@@ -94,10 +87,6 @@ def holdout_split(ids: DataFrame, test_size: float = 0.2, seed: int = 42, key: s
     return out.select(key, (F.col("_rank") <= k).alias("is_test"))
 
 
-def n_test_rows(n: int, test_size: float = 0.2) -> int:
-    return int(math.ceil(test_size * n - 1e-9))
-
-
 def standardize_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row: mean and population deviation of each column."""
     aggs = []
@@ -159,6 +148,7 @@ def fit_trees(
     seed: int = 42,
     max_depth: int | None = None,
     learning_rate: float | None = None,
+    partitions: int = 8,
 ):
     """Fit a random forest or gradient-boosted trees with MLlib.
 
@@ -167,9 +157,13 @@ def fit_trees(
     ``kind="gbt"``: ``trees`` boosting rounds at ``learning_rate``.  MLlib's
     squared loss has gradient 2 x residual, so passing half the rate gives
     the usual "rate x residual" update of other boosting libraries.
+
+    The training rows lie in ``partitions`` parts, sorted, whatever their
+    number, so that the seed alone decides the bootstrap samples.
     """
     va = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    data = right_size(va.transform(train).select("_features", F.col(target).alias("_label"))).persist()
+    rows = train.repartition(partitions, target).sortWithinPartitions(target, *features)
+    data = va.transform(rows).select("_features", F.col(target).alias("_label")).persist()
     if kind == "rf":
         model = RandomForestRegressor(
             featuresCol="_features",

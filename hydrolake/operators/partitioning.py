@@ -10,8 +10,6 @@ the same key reuses that partitioning without another shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from hydrolake.session import ship_package
@@ -30,16 +28,3 @@ def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
     slots = spark.sparkContext.defaultParallelism
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(2 * max(slots, shuffle), *keys)
-
-
-def right_size(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Fewer partitions for small inputs of iterative jobs (one per ~200k rows).
-
-    Iterative MLlib fits run many small jobs; on a site table of a few hundred
-    rows, eight near-empty tasks per job only add scheduling overhead.
-    """
-    n = df.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    if parts < df.rdd.getNumPartitions():
-        return df.coalesce(parts)
-    return df

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import is_valid, masked
@@ -91,14 +91,6 @@ def monthly_mean(
     )
 
 
-def month_calendar(
-    spans: DataFrame, first: str = "first_month", last: str = "last_month", keys: Sequence[str] = KEYS
-) -> DataFrame:
-    """Every month end from ``first`` to ``last`` (month ends or any dates) per key."""
-    months = F.sequence(F.trunc(F.col(first), "month"), F.trunc(F.col(last), "month"), F.expr("INTERVAL 1 MONTH"))
-    return spans.select(*keys, F.explode(months).alias("m")).select(*keys, F.last_day("m").alias("month_end"))
-
-
 def monthly_dense(
     daily: DataFrame,
     value: str,
@@ -113,16 +105,22 @@ def monthly_dense(
     when ``count_name`` is given).  With ``span_from_valid`` the record spans
     the months holding valid values, otherwise all rows.
     """
-    monthly = monthly_mean(daily, value, count_name or "_n", keys)
-    src = monthly.withColumnRenamed("month_end", "d") if span_from_valid else daily.withColumnRenamed("date", "d")
-    spans = src.groupBy(*keys).agg(F.min("d").alias("first_month"), F.max("d").alias("last_month"))
-    cal = month_calendar(spans, keys=keys)
-    out = cal.join(monthly, [*keys, "month_end"], "left")
+    count = count_name or "_n"
+    valid = F.when(is_valid(value), F.col(value))
+    monthly = daily.groupBy(*keys, F.trunc("date", "month").alias("_month")).agg(
+        F.avg(valid).alias(value), F.count(valid).alias(count)
+    )
+    if span_from_valid:
+        monthly = monthly.filter(F.col(count) > 0)
+    # Each month also stands for the empty ones up to the next, so one pass over the days is enough.
+    following = F.lead("_month").over(Window.partitionBy(*keys).orderBy("_month"))
+    spans = monthly.withColumn("_until", F.coalesce(F.add_months(following, -1), F.col("_month")))
+    out = spans.withColumn("_each", F.explode(F.sequence("_month", "_until", F.expr("INTERVAL 1 MONTH"))))
+    own = F.col("_each") == F.col("_month")
+    columns = [*keys, F.last_day("_each").alias("month_end"), F.when(own, F.col(value)).alias(value)]
     if count_name:
-        out = out.withColumn(count_name, F.coalesce(F.col(count_name), F.lit(0).cast("bigint")))
-    else:
-        out = out.drop("_n")
-    return out
+        columns.append(F.when(own, F.col(count)).otherwise(0).alias(count))
+    return out.select(*columns)
 
 
 def aligned_days(flow: DataFrame, rain: DataFrame, tmax: DataFrame) -> DataFrame:
@@ -160,16 +158,20 @@ def year_range_filter(
 ) -> DataFrame:
     """Keep days whose calendar year lies in an inclusive, optionally open range.
 
-    Bounds are written as date literals so the filter reaches the Parquet scan.
+    Bounds are written as date literals so the filter reaches the Parquet scan;
+    a table partitioned by ``year`` is pruned to the years in range as well.
     """
     check_year(start_year, "start_year")
     check_year(end_year, "end_year")
     if start_year is not None and end_year is not None and start_year > end_year:
         raise ValueError(f"start_year {start_year} is after end_year {end_year}")
+    by_year = "year" in df.columns
     if start_year is not None:
         df = df.filter(F.col(date) >= F.lit(f"{start_year:04d}-01-01").cast("date"))
+        df = df.filter(F.col("year") >= start_year) if by_year else df
     if end_year is not None:
         df = df.filter(F.col(date) <= F.lit(f"{end_year:04d}-12-31").cast("date"))
+        df = df.filter(F.col("year") <= end_year) if by_year else df
     return df
 
 

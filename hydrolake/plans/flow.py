@@ -1,6 +1,7 @@
 """Streamflow jobs: monthly means, trends, decomposition, trend tests, coverage.
 
-Every job reads ``flow_daily`` from ``data_dir`` and covers all stations.
+Every job reads ``flow_daily`` from ``data_dir`` and covers all stations, or
+only the IDs in ``stations``; the others' rows are then skipped by the scan.
 The monthly series they share averages every delivered row of a month, as
 delivered (repeats and revisions each count); invalid values are dropped.
 """
@@ -15,78 +16,81 @@ from hydrolake.operators import series, trend
 from hydrolake.sources.tables import read_table
 
 
-def read_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flow_daily")
+def read_flow(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "flow_daily", stations=stations)
 
 
-def flow_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_monthly_series(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """``station_id, month_end, streamflow, n_days`` with empty months absent."""
-    return series.monthly_mean(read_flow(spark, data_dir).select("station_id", "date", "streamflow"), "streamflow")
+    days = read_flow(spark, data_dir, stations=stations).select("station_id", "date", "streamflow")
+    return series.monthly_mean(days, "streamflow")
 
 
-def monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_flow(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Mean daily streamflow per station and calendar month, with its day count.
 
     Columns: station_id STRING, month_end DATE, streamflow DOUBLE, n_days BIGINT.
     """
-    return flow_monthly_series(spark, data_dir)
+    return flow_monthly_series(spark, data_dir, stations=stations)
 
 
-def monthly_flow_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_flow_dense(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Monthly flow on the gap-keeping calendar, empty months as nulls.
 
     Columns: station_id STRING, month_end DATE, streamflow DOUBLE, missing BOOLEAN.
     """
-    flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
+    flow = read_flow(spark, data_dir, stations=stations).select("station_id", "date", "streamflow")
     dense = series.monthly_dense(flow, "streamflow", span_from_valid=True)
     return dense.select("station_id", "month_end", "streamflow", F.col("streamflow").isNull().alias("missing"))
 
 
-def flow_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_trend_line(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Least-squares trend of each station's monthly flow, per month.
 
     Columns: station_id STRING, month_end DATE, streamflow DOUBLE, trend DOUBLE, slope DOUBLE, intercept
         DOUBLE.
     """
-    return trend.linear_trend(flow_monthly_series(spark, data_dir).drop("n_days"))
+    return trend.linear_trend(flow_monthly_series(spark, data_dir, stations=stations).drop("n_days"))
 
 
-def flow_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_decomposition(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Additive period-12 decomposition on the positional month series.
 
     Columns: station_id STRING, month_end DATE, observed DOUBLE, trend DOUBLE, seasonal DOUBLE, resid
         DOUBLE.
     """
-    return trend.decompose(flow_monthly_series(spark, data_dir))
+    return trend.decompose(flow_monthly_series(spark, data_dir, stations=stations))
 
 
-def flow_decomposition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_decomposition_calendar(
+    spark: SparkSession, data_dir: str, stations: list[str] | None = None
+) -> DataFrame:
     """Additive period-12 decomposition on the gap-keeping calendar.
 
     Columns: station_id STRING, month_end DATE, observed DOUBLE, trend DOUBLE, seasonal DOUBLE, resid
         DOUBLE.
     """
-    flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
+    flow = read_flow(spark, data_dir, stations=stations).select("station_id", "date", "streamflow")
     dense = series.monthly_dense(flow, "streamflow", span_from_valid=True)
     return trend.decompose(dense, calendar=True)
 
 
-def flow_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_trend_test(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Seasonal Mann-Kendall test (positional slots) with its sentence.
 
     Columns: station_id STRING, trend STRING, p_value DOUBLE, test_statistic DOUBLE, z DOUBLE, var_s
         DOUBLE, interpretation STRING.
     """
-    return trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir))
+    return trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir, stations=stations))
 
 
-def flow_trend_test_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_trend_test_calendar(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Seasonal Mann-Kendall test with calendar-month slots.
 
     Columns: station_id STRING, trend STRING, p_value DOUBLE, test_statistic DOUBLE, z DOUBLE, var_s
         DOUBLE.
     """
-    mk = trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir), calendar=True)
+    mk = trend.seasonal_mann_kendall(flow_monthly_series(spark, data_dir, stations=stations), calendar=True)
     return mk.drop("interpretation")
 
 
@@ -97,12 +101,12 @@ def history_window(monthly: DataFrame, years: int = 10) -> DataFrame:
     return monthly.withColumn("_cut", cutoff).filter(F.col("month_end") >= F.col("_cut")).drop("_cut")
 
 
-def flow_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_history_window(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """The last ten years of each station's monthly flow.
 
     Columns: station_id STRING, month_end DATE, streamflow DOUBLE.
     """
-    m = flow_monthly_series(spark, data_dir)
+    m = flow_monthly_series(spark, data_dir, stations=stations)
     return history_window(m).select("station_id", "month_end", "streamflow")
 
 
@@ -122,15 +126,15 @@ def forecast_calendar(monthly: DataFrame, steps: int = 12) -> DataFrame:
     )
 
 
-def flow_forecast_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_forecast_calendar(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """The twelve forecast month ends after each station's last month.
 
     Columns: station_id STRING, step INT, month_end DATE.
     """
-    return forecast_calendar(flow_monthly_series(spark, data_dir))
+    return forecast_calendar(flow_monthly_series(spark, data_dir, stations=stations))
 
 
-def flow_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_coverage_report(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Completeness of each station's streamflow record.
 
     One pass of partial aggregation over the deliveries for the row counts,
@@ -139,7 +143,7 @@ def flow_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: station_id STRING, first_date DATE, last_date DATE, n_rows BIGINT, n_days BIGINT, n_valid
         BIGINT, n_sentinel BIGINT, n_null BIGINT, n_months BIGINT, gap_months BIGINT.
     """
-    flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
+    flow = read_flow(spark, data_dir, stations=stations).select("station_id", "date", "streamflow")
     v = F.col("streamflow")
     per_day = flow.groupBy("station_id", "date").agg(
         F.count(F.lit(1)).alias("_rows"),

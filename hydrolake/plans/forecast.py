@@ -76,22 +76,26 @@ def sarima_forecast(monthly: DataFrame, value: str = "streamflow", steps: int =
     return out.select("station_id", "step", "month_end", "forecast", "lower", "upper", "status")
 
 
-def flow_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
+def flow_forecast(
+    spark: SparkSession, data_dir: str, steps: int = 12, stations: list[str] | None = None
+) -> DataFrame:
     """Twelve-month SARIMA forecast of each station's monthly flow, 95% bounds.
 
     Columns: station_id STRING, step INT, month_end DATE, forecast DOUBLE, lower DOUBLE, upper DOUBLE,
         status STRING.
     """
-    return sarima_forecast(flow_monthly_series(spark, data_dir), steps=steps)
+    return sarima_forecast(flow_monthly_series(spark, data_dir, stations=stations), steps=steps)
 
 
-def flow_forecast_gap_aware(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
+def flow_forecast_gap_aware(
+    spark: SparkSession, data_dir: str, steps: int = 12, stations: list[str] | None = None
+) -> DataFrame:
     """SARIMA forecast on the gap-keeping calendar (missing months skipped).
 
     Columns: station_id STRING, step INT, month_end DATE, forecast DOUBLE, lower DOUBLE, upper DOUBLE,
         status STRING.
     """
-    flow = read_flow(spark, data_dir).select("station_id", "date", "streamflow")
+    flow = read_flow(spark, data_dir, stations=stations).select("station_id", "date", "streamflow")
     dense = series.monthly_dense(flow, "streamflow", span_from_valid=True)
     return sarima_forecast(dense, steps=steps)
 
@@ -138,12 +142,16 @@ def arima_fitted(monthly: DataFrame, value: str, from_year: int = 1950) -> DataF
 
 
 def rain_arima_fitted(
-    spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """One-step ARIMA(1,1,1) predictions of monthly mean rain, from 1950.
 
     Columns: station_id STRING, month_end DATE, observed DOUBLE, fitted DOUBLE, status STRING.
     """
-    days = rain_days(spark, data_dir, start_year, end_year)
+    days = rain_days(spark, data_dir, start_year, end_year, stations)
     monthly = series.monthly_dense(days, "precipitation", span_from_valid=False)
     return arima_fitted(monthly, "precipitation")

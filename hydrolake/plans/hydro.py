@@ -11,29 +11,25 @@ from hydrolake.operators import anomalies, series
 from hydrolake.sources.tables import read_table
 
 
-def _series(spark, data_dir):
-    return (
-        read_table(spark, data_dir, "flow_daily"),
-        read_table(spark, data_dir, "rain_daily"),
-        read_table(spark, data_dir, "tmax_daily"),
-    )
+def _series(spark, data_dir, stations=None):
+    return [read_table(spark, data_dir, name, stations=stations) for name in ("flow_daily", "rain_daily", "tmax_daily")]
 
 
-def aligned_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_daily_series(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Station-days with valid flow, rain and tmax all present.
 
     Columns: station_id STRING, date DATE, streamflow DOUBLE, precipitation DOUBLE, tmax DOUBLE.
     """
-    return series.aligned_days(*_series(spark, data_dir))
+    return series.aligned_days(*_series(spark, data_dir, stations))
 
 
-def monthly_hydroclimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_hydroclimate(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Monthly mean flow, total rain and mean tmax over aligned days.
 
     Columns: station_id STRING, month_end DATE, streamflow DOUBLE, precipitation DOUBLE, tmax DOUBLE,
         n_days BIGINT.
     """
-    return series.monthly_hydroclimate(series.aligned_days(*_series(spark, data_dir)))
+    return series.monthly_hydroclimate(series.aligned_days(*_series(spark, data_dir, stations)))
 
 
 def stations_missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +80,15 @@ def series_without_site(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flow_climate_anomalies(spark: SparkSession, data_dir: str, contamination: float = 0.05) -> DataFrame:
+def flow_climate_anomalies(
+    spark: SparkSession, data_dir: str, contamination: float = 0.05, stations: list[str] | None = None
+) -> DataFrame:
     """Isolation-forest anomaly flags of each station's monthly climate.
 
     Columns: station_id STRING, month_end DATE, streamflow DOUBLE, precipitation DOUBLE, tmax DOUBLE,
         score DOUBLE, anomaly INT.
     """
-    monthly = series.monthly_hydroclimate(series.aligned_days(*_series(spark, data_dir)))
+    monthly = series.monthly_hydroclimate(series.aligned_days(*_series(spark, data_dir, stations)))
     return anomalies.isolation_anomalies(
         monthly.drop("n_days"), ["streamflow", "precipitation", "tmax"], contamination=contamination, seed=42
     )

@@ -2,7 +2,10 @@
 
 Daily series are written as long tables partitioned by ``year`` so that
 year-bounded analyses prune partitions.  Each job returns the table read back
-from where it was written.
+from where it was written.  Running a job again with the same ``out_dir`` adds
+a snapshot, and readers take the newest.  Written to
+``<folder>/<table name>.parquet``, a table serves the analysis jobs of that
+folder in place of the raw one.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 from hydrolake.functions.columns import SOIL_FEATURES, masked
 from hydrolake.operators.series import distinct_days
 from hydrolake.session import run_dir
-from hydrolake.sources.tables import read_table, write_table
+from hydrolake.sources.snapshots import newest_snapshot, write_snapshot
+from hydrolake.sources.tables import read_table
 from hydrolake.streaming.merge import content_name, merge_deliveries, read_current
 
 
@@ -27,8 +31,8 @@ def ingest_flow_deliveries(spark: SparkSession, data_dir: str, out_dir: str | No
         "station_id", "date", masked("streamflow").alias("streamflow"), "loaded_at", F.year("date").alias("year")
     )
     out = out_dir or run_dir(spark, "flow_deliveries")
-    write_table(clean.repartitionByRange("year", "station_id", "date"), out, partition_by=["year"])
-    back = spark.read.parquet(out)
+    write_snapshot(clean.repartitionByRange("year", "station_id", "date"), out, ["year"])
+    back = spark.read.parquet(newest_snapshot(spark, out))
     return back.select("station_id", "date", "streamflow", "loaded_at", F.col("year").cast("int"))
 
 
@@ -36,8 +40,8 @@ def _ingest_daily(spark, data_dir, name, value, out_dir) -> DataFrame:
     days = distinct_days(read_table(spark, data_dir, name), value)
     clean = days.select("station_id", "date", value, F.year("date").alias("year"))
     out = out_dir or run_dir(spark, name)
-    write_table(clean.repartitionByRange("year", "station_id", "date"), out, partition_by=["year"])
-    back = spark.read.parquet(out)
+    write_snapshot(clean.repartitionByRange("year", "station_id", "date"), out, ["year"])
+    back = spark.read.parquet(newest_snapshot(spark, out))
     return back.select("station_id", "date", value, F.col("year").cast("int"))
 
 
@@ -65,8 +69,8 @@ def ingest_climate_indices(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     idx = read_table(spark, data_dir, "climate_indices", ["ID", "aridity"]).withColumnRenamed("ID", "station_id")
     out = out_dir or run_dir(spark, "climate_indices")
-    write_table(idx, out)
-    return spark.read.parquet(out)
+    write_snapshot(idx, out)
+    return spark.read.parquet(newest_snapshot(spark, out))
 
 
 def ingest_soil_geology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,8 +82,8 @@ def ingest_soil_geology(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     soils = read_table(spark, data_dir, "soil_geology", ["station_id", "geol_prim", *SOIL_FEATURES])
     out = out_dir or run_dir(spark, "soil_geology")
-    write_table(soils, out)
-    return spark.read.parquet(out)
+    write_snapshot(soils, out)
+    return spark.read.parquet(newest_snapshot(spark, out))
 
 
 def merge_flow_revisions(

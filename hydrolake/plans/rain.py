@@ -18,60 +18,70 @@ from hydrolake.sources.tables import read_table
 
 
 def rain_days(
-    spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """``station_id, date, precipitation``: one row per station-day, masked."""
-    raw = read_table(spark, data_dir, "rain_daily")
+    raw = read_table(spark, data_dir, "rain_daily", stations=stations)
     raw = series.year_range_filter(raw, start_year, end_year)
     return series.distinct_days(raw, "precipitation")
 
 
 def valid_rain(
-    spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
-    return rain_days(spark, data_dir, start_year, end_year).filter(F.col("precipitation").isNotNull())
+    return rain_days(spark, data_dir, start_year, end_year, stations).filter(F.col("precipitation").isNotNull())
 
 
-def rain_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_daily_series(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Each station's daily rain in date order (``seq``), with name and state.
 
     Columns: station_id STRING, date DATE, precipitation DOUBLE, seq INT, station_name STRING,
         state_outlet STRING.
     """
-    days = rain_days(spark, data_dir)
+    days = rain_days(spark, data_dir, stations=stations)
     w = Window.partitionBy("station_id").orderBy("date")
     numbered = days.withColumn("seq", F.row_number().over(w).cast("int"))
     labelled = label_stations(numbered, sites_first(spark, data_dir), fallback=True)
     return labelled.select("station_id", "date", "precipitation", "seq", "station_name", "state_outlet")
 
 
-def rain_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_monthly_dense(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Monthly mean rain per station over its whole record, empty months null.
 
     Columns: station_id STRING, month_end DATE, precipitation DOUBLE, n_days BIGINT.
     """
-    days = rain_days(spark, data_dir)
+    days = rain_days(spark, data_dir, stations=stations)
     out = series.monthly_dense(days, "precipitation", span_from_valid=False, count_name="n_days")
     return out.select("station_id", "month_end", "precipitation", "n_days")
 
 
-def rain_month_box(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_month_box(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Hazen box statistics of daily rain per station and calendar month.
 
     Columns: station_id STRING, month INT, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE,
         max DOUBLE, whisker_lo DOUBLE, whisker_hi DOUBLE.
     """
-    v = valid_rain(spark, data_dir).withColumn("month", F.month("date"))
+    v = valid_rain(spark, data_dir, stations=stations).withColumn("month", F.month("date"))
     return stats.box_stats(v, ["station_id", "month"], "precipitation", method="hazen")
 
 
-def rain_month_box_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def rain_month_box_approx(
+    spark: SparkSession, data_dir: str, accuracy: int = 10000, stations: list[str] | None = None
+) -> DataFrame:
     """Approximate quartiles of daily rain per station and month (rank error n/accuracy).
 
     Columns: station_id STRING, month INT, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE,
         max DOUBLE.
     """
-    v = valid_rain(spark, data_dir).withColumn("month", F.month("date"))
+    v = valid_rain(spark, data_dir, stations=stations).withColumn("month", F.month("date"))
     q = stats.approx_quantiles(
         v,
         ["station_id", "month"],
@@ -89,10 +99,11 @@ def rain_threshold_table(
     q: float = 0.95,
     start_year: int | None = None,
     end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """``station_id, q, threshold, n_days``: exact linear q-quantile of valid rain."""
     series.check_quantile(q)
-    v = valid_rain(spark, data_dir, start_year, end_year)
+    v = valid_rain(spark, data_dir, start_year, end_year, stations)
     t = stats.exact_quantiles(v, ["station_id"], "precipitation", {"threshold": q}, method="linear")
     return t.select("station_id", F.lit(float(q)).alias("q"), "threshold", F.col("n").cast("long").alias("n_days"))
 
@@ -112,12 +123,13 @@ def rain_threshold(
     q: float = 0.95,
     start_year: int | None = None,
     end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """Per-station peaks-over-threshold level with its caption.
 
     Columns: station_id STRING, q DOUBLE, threshold DOUBLE, n_days BIGINT, caption STRING.
     """
-    t = rain_threshold_table(spark, data_dir, q, start_year, end_year)
+    t = rain_threshold_table(spark, data_dir, q, start_year, end_year, stations)
     return t.select("station_id", "q", "threshold", "n_days", threshold_caption(q).alias("caption"))
 
 
@@ -128,13 +140,14 @@ def rain_threshold_approx(
     start_year: int | None = None,
     end_year: int | None = None,
     accuracy: int = 10000,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """Approximate per-station q-quantile of valid rain (rank error n/accuracy).
 
     Columns: station_id STRING, q DOUBLE, n_days BIGINT, threshold DOUBLE.
     """
     series.check_quantile(q)
-    v = valid_rain(spark, data_dir, start_year, end_year)
+    v = valid_rain(spark, data_dir, start_year, end_year, stations)
     t = stats.approx_quantiles(v, ["station_id"], "precipitation", {"threshold": q}, accuracy=accuracy)
     return t.select("station_id", F.lit(float(q)).alias("q"), F.col("n").cast("long").alias("n_days"), "threshold")
 
@@ -153,13 +166,14 @@ def rain_exceedances(
     q: float = 0.95,
     start_year: int | None = None,
     end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """Station-days whose rain is strictly above the station's q-quantile.
 
     Columns: station_id STRING, date DATE, precipitation DOUBLE, threshold DOUBLE.
     """
-    t = rain_threshold_table(spark, data_dir, q, start_year, end_year)
-    return exceedances(valid_rain(spark, data_dir, start_year, end_year), t)
+    t = rain_threshold_table(spark, data_dir, q, start_year, end_year, stations)
+    return exceedances(valid_rain(spark, data_dir, start_year, end_year, stations), t)
 
 
 def seasonal_maxima(valid: DataFrame, december_next_year: bool = False) -> DataFrame:
@@ -171,23 +185,31 @@ def seasonal_maxima(valid: DataFrame, december_next_year: bool = False) -> DataF
 
 
 def rain_seasonal_maxima(
-    spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """Seasonal maxima with December in its own calendar year's DJF.
 
     Columns: station_id STRING, year INT, season STRING, seasonal_max DOUBLE.
     """
-    return seasonal_maxima(valid_rain(spark, data_dir, start_year, end_year))
+    return seasonal_maxima(valid_rain(spark, data_dir, start_year, end_year, stations))
 
 
 def rain_seasonal_maxima_shifted(
-    spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """Seasonal maxima with December counted in the next year's DJF.
 
     Columns: station_id STRING, year INT, season STRING, seasonal_max DOUBLE.
     """
-    return seasonal_maxima(valid_rain(spark, data_dir, start_year, end_year), december_next_year=True)
+    return seasonal_maxima(valid_rain(spark, data_dir, start_year, end_year, stations), december_next_year=True)
 
 
 def period_span(valid: DataFrame, start_year: int | None, end_year: int | None) -> DataFrame:
@@ -199,20 +221,24 @@ def period_span(valid: DataFrame, start_year: int | None, end_year: int | None)
 
 
 def rain_period_span(
-    spark: SparkSession, data_dir: str, start_year: int | None = None, end_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """The year span each station's rainfall analysis reports, with caption.
 
     Columns: station_id STRING, start_year INT, end_year INT, caption STRING.
     """
-    s = period_span(valid_rain(spark, data_dir, start_year, end_year), start_year, end_year)
+    s = period_span(valid_rain(spark, data_dir, start_year, end_year, stations), start_year, end_year)
     caption = F.concat(
         F.lit("Period: "), F.col("start_year").cast("string"), F.lit("–"), F.col("end_year").cast("string")
     )
     return s.withColumn("caption", caption)
 
 
-def rain_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_trend_test(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Seasonal Mann-Kendall test of each station's monthly mean rainfall.
 
     Seasons are calendar months on the gap-keeping monthly series, so a gap
@@ -224,5 +250,5 @@ def rain_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from hydrolake.operators.trend import seasonal_mann_kendall
 
-    monthly = series.monthly_mean(rain_days(spark, data_dir), "precipitation")
+    monthly = series.monthly_mean(rain_days(spark, data_dir, stations=stations), "precipitation")
     return seasonal_mann_kendall(monthly, "precipitation", calendar=True)

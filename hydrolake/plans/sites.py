@@ -12,7 +12,8 @@ from hydrolake.operators.ordering import global_row_number
 from hydrolake.operators.series import distinct_days
 from hydrolake.operators.sites import first_site_rows
 from hydrolake.session import run_dir
-from hydrolake.sources.tables import read_table, write_records, write_table
+from hydrolake.sources.snapshots import newest_snapshot, write_snapshot
+from hydrolake.sources.tables import read_table, write_records
 
 SITE_REQUIRED = ["station_id", "station_name", "state_outlet", "lat_outlet", "long_outlet", "catchment_area"]
 
@@ -42,8 +43,8 @@ def ingest_site_attributes(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     dim = site_dimension(read_sites(spark, data_dir, SITE_REQUIRED))
     out = out_dir or run_dir(spark, "site_attributes")
-    write_table(dim, out)
-    return spark.read.parquet(out)
+    write_snapshot(dim, out)
+    return spark.read.parquet(newest_snapshot(spark, out))
 
 
 def station_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

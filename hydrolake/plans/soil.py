@@ -172,10 +172,14 @@ def soil_kmeans_profiles(spark: SparkSession, data_dir: str, k: int = 10, seed:
     return profiles.select("cluster", "n_sites", *SOIL_FEATURES, "cluster_name")
 
 
-def state_soils(spark: SparkSession, data_dir: str, by_state: bool = True) -> DataFrame:
-    """Soil rows grouped for linkage: by outlet state, or all in one group."""
+def state_soils(
+    spark: SparkSession, data_dir: str, by_state: bool = True, states: list[str] | None = None
+) -> DataFrame:
+    """Soil rows grouped for linkage: by outlet state (only ``states``, if given), or all in one group."""
     s = soil_features(spark, data_dir).select("station_id", *SOIL_FEATURES)
     sites = sites_first(spark, data_dir).select("station_id", "state_outlet")
+    if states is not None:
+        sites = sites.filter(F.col("state_outlet").isin(list(states)))
     j = s.join(sites, "station_id")
     if by_state:
         j = j.filter(F.col("state_outlet").isNotNull()).withColumn("grp", F.col("state_outlet"))
@@ -184,28 +188,28 @@ def state_soils(spark: SparkSession, data_dir: str, by_state: bool = True) -> Da
     return j.drop("state_outlet")
 
 
-def _linkage(spark, data_dir, by_state=True):
-    grouped = state_soils(spark, data_dir, by_state)
+def _linkage(spark, data_dir, by_state=True, states=None):
+    grouped = state_soils(spark, data_dir, by_state, states)
     z = cluster.standardize_within(grouped, "grp", SOIL_FEATURES)
     return z, cluster.average_linkage(z, "grp", SOIL_FEATURES)
 
 
-def soil_linkage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def soil_linkage_by_state(spark: SparkSession, data_dir: str, states: list[str] | None = None) -> DataFrame:
     """Average-linkage merge table of each state's catchments.
 
     Columns: grp STRING, step INT, left BIGINT, right BIGINT, distance DOUBLE, size BIGINT, exact
         BOOLEAN.
     """
-    _, (merges, _) = _linkage(spark, data_dir, True)
+    _, (merges, _) = _linkage(spark, data_dir, True, states)
     return merges
 
 
-def soil_linkage_leaf_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def soil_linkage_leaf_order(spark: SparkSession, data_dir: str, states: list[str] | None = None) -> DataFrame:
     """Dendrogram leaf order of each state's catchments.
 
     Columns: grp STRING, station_id STRING, leaf BIGINT, leaf_pos BIGINT.
     """
-    _, (_, leaves) = _linkage(spark, data_dir, True)
+    _, (_, leaves) = _linkage(spark, data_dir, True, states)
     return leaves
 
 
@@ -219,13 +223,13 @@ def soil_linkage_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges
 
 
-def soil_clustered_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def soil_clustered_heatmap(spark: SparkSession, data_dir: str, states: list[str] | None = None) -> DataFrame:
     """Within-state soil z-scores in dendrogram order, with row and column labels.
 
     Columns: grp STRING, station_id STRING, leaf_pos BIGINT, row_label STRING, feature STRING,
         feature_label STRING, z DOUBLE.
     """
-    z, (_, leaves) = _linkage(spark, data_dir, True)
+    z, (_, leaves) = _linkage(spark, data_dir, True, states)
     sites = sites_first(spark, data_dir).select("station_id", "station_name", "state_outlet")
     rows = z.join(leaves.select("grp", "station_id", "leaf_pos"), ["grp", "station_id"]).join(
         sites, "station_id", "left"

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hydrolake.sources.snapshots import newest_snapshot
+
 S, D, DT, TS = T.StringType(), T.DoubleType(), T.DateType(), T.TimestampType()
 
 
@@ -121,8 +123,10 @@ def read_typed(
 
     ``required`` defaults to every column of the schema.  The file footer is
     consulted for the check (no data is read); the scan then uses the declared
-    schema so types never depend on inference.
+    schema so types never depend on inference.  Of a table written as
+    snapshots the newest is read, with its partition columns.
     """
+    path = newest_snapshot(spark, path)
     required = [f.name for f in schema] if required is None else list(required)
     present = spark.read.parquet(path).columns
     require_columns(present, required, path)
@@ -131,10 +135,18 @@ def read_typed(
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    required: Iterable[str] | None = None,
+    stations: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Read one of the six catchment tables from ``data_dir`` with its schema."""
-    return read_typed(spark, table_path(data_dir, name), SCHEMAS[name], required)
+    """Read one of the six catchment tables from ``data_dir`` with its schema.
+
+    ``stations`` keeps those station IDs only, as a condition of the scan.
+    """
+    table = read_typed(spark, table_path(data_dir, name), SCHEMAS[name], required)
+    return table if stations is None else table.filter(F.col("station_id").isin(list(stations)))
 
 
 def scan_csv(

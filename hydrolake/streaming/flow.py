@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import is_valid
 from hydrolake.sources.tables import FLOW_SCHEMA
-from hydrolake.streaming.merge import merge_deliveries, read_current, read_versions, replace_rows
+from hydrolake.streaming.merge import merge_deliveries, read_current, read_values, replace_rows
 
 
 def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def start_monthly_flow(
     A streaming aggregation keeps each station-month's running sum and count
     in the state store (bounded by stations x months, not by deliveries).  In
     update mode each micro-batch emits the new totals of the months it
-    touched, which replace those rows in the written table.
+    touched, which are added to the written table and hold from then on.
     """
     stream = read_deliveries(spark, source, max_files_per_trigger)
     totals = (
@@ -104,16 +104,12 @@ def start_monthly_flow(
             "month_end",
             (F.col("_sum") / F.col("n_values")).alias("streamflow"),
             F.col("n_values").cast("long").alias("n_values"),
-            F.year("month_end").cast("int").alias("year"),
         )
-        replace_rows(batch.sparkSession, rows, table, ["station_id", "month_end"], f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}")
+        replace_rows(batch.sparkSession, rows, table, f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}")
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now, name)
 
 
 def monthly_flow_table(spark: SparkSession, table: str) -> DataFrame:
     """``station_id, month_end, streamflow, n_values`` of the monthly table."""
-    cur = read_versions(spark, table)
-    if cur is None:
-        raise ValueError(f"{table} holds no committed version")
-    return cur.select("station_id", "month_end", "streamflow", "n_values")
+    return read_values(spark, table, ["station_id", "month_end"])

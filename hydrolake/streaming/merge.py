@@ -1,22 +1,23 @@
 """Idempotent merges of delivery batches into an append-only current table.
 
-The current table is a folder of committed versions.  Each merge writes one
-new version folder, ``batch=<seq>-<batch id>-<attempt>``, holding the complete
-new content of every ``year`` partition the batch touches (the touched years
-of the previous current state, merged with the batch).  A reader takes, for
-each year, the newest committed version that holds it.  Nothing is ever
-deleted or overwritten:
+A table is a folder of committed versions.  Each merge writes one new version
+folder, ``batch=<seq>-<batch id>-<attempt>``, with nothing but the batch's own
+rows, one per key; so a merge costs what its batch holds, however large the
+table and however late the rows.  A reader resolves the versions: per key the
+winning row, and the sum of the row counts.  Nothing is ever deleted or
+overwritten:
 
 * A version counts only once Spark has committed it (its ``_SUCCESS``
   marker), so a job stopped mid-merge leaves an ignored partial folder and
   the restarted job simply merges again.
-* A batch whose committed version exists is skipped, and even a recomputed
-  merge is idempotent: the winner of a station-day is a maximum, and each
-  batch's row count is stored under the batch's name.
-* Only the touched years are rewritten, read with partition pruning.
+* A batch whose committed version exists is skipped.
 
-One writer per table at a time is assumed.  Superseded versions stay on disk
-until an operator removes them.
+``fold_current`` and ``fold_values`` write the resolved rows of all versions
+so far as one ``folded=<seq>-<attempt>`` folder, from which readers then
+start.  Run one of them now and then on a table that many batches go to.
+
+One writer per table at a time is assumed.  Keep the names of superseded
+batch folders: they tell which batches were merged.
 """
 
 from __future__ import annotations
@@ -24,23 +25,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import is_valid, masked
-
-CURRENT_COLUMNS = ["station_id", "date", "streamflow", "loaded_at", "ok", "batches", "year"]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+from hydrolake.sources.snapshots import committed_folders
 
 
 def _safe(batch_id: str) -> str:
@@ -60,151 +49,97 @@ def content_name(deliveries: DataFrame) -> str:
     return f"rows {n} {a or 0} {b or 0}"
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str, str, list[int]]]:
-    """Committed versions: ``(seq, batch id, folder, years)`` in commit order."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not st.isDirectory() or not name.startswith("batch="):
-            continue
-        if not fs.exists(st.getPath().suffix("/_SUCCESS")):
-            continue
-        seq, batch, _attempt = name[len("batch="):].split("-", 2)
-        years = [
-            int(y.getPath().getName()[len("year="):])
-            for y in fs.listStatus(st.getPath())
-            if y.isDirectory() and y.getPath().getName().startswith("year=")
-        ]
-        out.append((int(seq), batch, st.getPath().toString(), years))
-    return sorted(out)
-
-
-def current_paths(spark: SparkSession, table: str) -> list[str]:
-    """For every year, the folder of the newest committed version holding it."""
-    newest: dict[int, str] = {}
-    for _seq, _batch, folder, years in committed_versions(spark, table):
-        for y in years:
-            newest[y] = f"{folder}/year={y}"
-    return [newest[y] for y in sorted(newest)]
-
-
-def read_versions(spark: SparkSession, table: str, years: list[int] | None = None) -> DataFrame | None:
-    """The current rows of ``table`` (optionally only some years), or None if empty."""
-    paths = current_paths(spark, table)
-    if years is not None:
-        keep = {f"year={y}" for y in years}
-        paths = [p for p in paths if p.rsplit("/", 1)[-1] in keep]
-    if not paths:
-        return None
-    versions = spark.read.option("basePath", table).parquet(*paths)
-    # A version folder's name is a partition value on disk; it is not data.
-    return versions.drop("batch")
-
-
-def commit_version(
-    spark: SparkSession,
-    table: str,
-    batch_id: str,
-    years: list[int],
-    merged_for: Callable[[DataFrame | None], DataFrame],
-    partition_col: str = "year",
-) -> None:
-    """Write one batch's merged partitions as a new committed version.
-
-    ``merged_for(current)`` gets the current rows of the touched years (or
-    ``None``) and returns their complete new content.
-    """
+def committed_versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
+    """Committed batches: ``(seq, batch id, folder)`` in commit order."""
+    return [(seq, rest.split("-")[0], folder) for seq, rest, folder in committed_folders(spark, table, "batch")]
+
+
+def read_versions(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of the newest folded version and of every batch after it, not yet resolved."""
+    folded = committed_folders(spark, table, "folded")[-1:]
+    upto = folded[0][0] if folded else -1
+    folders = [folder for _, _, folder in folded]
+    folders += [folder for seq, _, folder in committed_versions(spark, table) if seq > upto]
+    if not folders:
+        raise ValueError(f"{table} holds no committed version")
+    return spark.read.parquet(*folders)
+
+
+def commit_version(spark: SparkSession, table: str, batch_id: str, rows: DataFrame) -> None:
+    """Add a batch's rows as a new version, unless the batch has one; column ``seq`` numbers the versions."""
     versions = committed_versions(spark, table)
-    if any(batch == _safe(batch_id) for _seq, batch, _folder, _years in versions):
+    if any(batch == _safe(batch_id) for _, batch, _ in versions):
         return
-    seq = (versions[-1][0] + 1) if versions else 0
-    current = read_versions(spark, table, years)
-    merged = merged_for(current)
+    seq = versions[-1][0] + 1 if versions else 0
     folder = f"{table.rstrip('/')}/batch={seq:09d}-{_safe(batch_id)}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
+    rows.withColumn("seq", F.lit(seq)).write.mode("errorifexists").parquet(folder)
+
+
+def _fold(spark: SparkSession, table: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    versions = committed_versions(spark, table)
+    if versions:
+        folder = f"{table.rstrip('/')}/folded={versions[-1][0]:09d}-{uuid.uuid4().hex[:12]}"
+        resolve(read_versions(spark, table)).write.mode("errorifexists").parquet(folder)
 
 
-def delivery_winners(deliveries: DataFrame, batch_id: str) -> DataFrame:
+def delivery_winners(deliveries: DataFrame) -> DataFrame:
     """Per station-day: the batch's current delivery and its row count."""
-    rank = F.struct(
-        F.col("loaded_at").alias("t"), is_valid("streamflow").alias("ok"), masked("streamflow").alias("v")
-    )
-    g = deliveries.groupBy("station_id", "date").agg(F.max(rank).alias("w"), F.count(F.lit(1)).alias("n"))
-    return g.select(
+    rows = deliveries.select(
         "station_id",
         "date",
-        F.col("w.v").alias("streamflow"),
-        F.col("w.t").alias("loaded_at"),
-        F.col("w.ok").alias("ok"),
-        F.create_map(F.lit(str(batch_id)), F.col("n")).alias("batches"),
-        F.year("date").cast("int").alias("year"),
+        masked("streamflow").alias("streamflow"),
+        "loaded_at",
+        is_valid("streamflow").alias("ok"),
     )
+    return _latest_deliveries(rows, F.count(F.lit(1)))
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    """Merge rows of the same station-day: max winner, union of batch counts."""
-    rank = F.struct(F.col("loaded_at").alias("t"), F.col("ok").alias("ok"), F.col("streamflow").alias("v"))
-    winners = rows.groupBy("station_id", "date", "year").agg(F.max(rank).alias("w"))
-    counts = (
-        rows.select("station_id", "date", F.explode("batches").alias("b", "n"))
-        .groupBy("station_id", "date", "b")
-        .agg(F.max("n").alias("n"))
-        .groupBy("station_id", "date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("batches"))
-    )
-    return winners.join(counts, ["station_id", "date"]).select(
-        "station_id",
-        "date",
-        F.col("w.v").alias("streamflow"),
-        F.col("w.t").alias("loaded_at"),
-        F.col("w.ok").alias("ok"),
-        "batches",
-        "year",
-    )
+def _resolve_current(rows: DataFrame) -> DataFrame:
+    return _latest_deliveries(rows, F.sum("versions"))
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str, batch_id: str) -> None:
-    """Upsert a batch of flow deliveries into the current table at ``table``."""
-    batch = delivery_winners(deliveries, batch_id).persist()
-    years = [r["year"] for r in batch.select("year").distinct().collect()]
-    if years:
+def _latest_deliveries(rows: DataFrame, versions: Column) -> DataFrame:
+    """Per station-day the latest delivery, a valid and larger value first, and how many there were."""
+    rank = F.max(F.struct("loaded_at", "ok", "streamflow")).alias("w")
+    best = rows.groupBy("station_id", "date").agg(rank, versions.alias("versions"))
+    return best.select("station_id", "date", "w.*", "versions")
 
-        def merged_for(current):
-            if current is None:
-                return batch
-            return _combine(current.select(*CURRENT_COLUMNS).unionByName(batch))
 
-        commit_version(spark, table, batch_id, years, merged_for)
-    batch.unpersist()
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str, batch_id: str) -> None:
+    """Upsert a batch of flow deliveries into the current table at ``table``."""
+    commit_version(spark, table, batch_id, delivery_winners(deliveries))
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The current table: one row per station-day with its version count."""
-    cur = read_versions(spark, table)
-    if cur is None:
-        raise ValueError(f"{table} holds no committed version")
-    versions = F.aggregate(F.map_values("batches"), F.lit(0).cast("long"), lambda a, b: a + b)
-    return cur.select("station_id", "date", "streamflow", "loaded_at", versions.alias("versions"))
+    current = _resolve_current(read_versions(spark, table))
+    return current.select("station_id", "date", "streamflow", "loaded_at", "versions")
 
 
-def replace_rows(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], batch_id: str) -> None:
-    """Upsert ``updates`` (with a ``year`` column) replacing rows by ``keys``.
+def fold_current(spark: SparkSession, table: str) -> None:
+    """Store the current table's resolved rows, so that reading it need not resolve every batch."""
+    _fold(spark, table, _resolve_current)
+
+
+def _latest_values(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "seq")]
+    return rows.groupBy(*keys).agg(F.max(F.struct("seq", *values)).alias("w")).select(*keys, "w.*")
+
+
+def replace_rows(spark: SparkSession, updates: DataFrame, table: str, batch_id: str) -> None:
+    """Add rows that replace all earlier ones with the same key.
 
     Used for results whose update rows carry complete new values (e.g. running
     totals from a streaming aggregation), so replaying a batch is harmless.
     """
-    upd = updates.persist()
-    years = [r["year"] for r in upd.select("year").distinct().collect()]
-    if years:
-
-        def merged_for(current):
-            if current is None:
-                return upd
-            keep = current.select(*upd.columns).join(upd.select(*keys), keys, "left_anti")
-            return keep.unionByName(upd)
-
-        commit_version(spark, table, batch_id, years, merged_for)
-    upd.unpersist()
+    commit_version(spark, table, batch_id, updates)
+
+
+def read_values(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table that ``replace_rows`` writes."""
+    return _latest_values(read_versions(spark, table), keys).drop("seq")
+
+
+def fold_values(spark: SparkSession, table: str, keys: list[str]) -> None:
+    """Store the newest row of each key, so that reading need not go through every batch."""
+    _fold(spark, table, lambda rows: _latest_values(rows, keys))

@@ -101,5 +101,5 @@ def test_merge_winners_aggregate_partially(spark, small_dir):
     from hydrolake.sources.tables import read_table
     from hydrolake.streaming.merge import delivery_winners
 
-    text = plan_text(delivery_winners(read_table(spark, small_dir, "flow_daily"), "b"))
+    text = plan_text(delivery_winners(read_table(spark, small_dir, "flow_daily")))
     assert "partial_max" in text and "partial_count" in text

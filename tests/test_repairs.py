@@ -11,7 +11,9 @@ from hydrolake.operators.linkage import upgma
 from hydrolake.plans import flow, ingest
 from hydrolake.sources.wide import wide_to_long
 from hydrolake.streaming.flow import start_flow_upsert
-from hydrolake.streaming.merge import merge_deliveries, read_current
+from hydrolake.streaming.merge import (
+    committed_versions, fold_current, fold_values, merge_deliveries, read_current, read_values, replace_rows,
+)
 
 SCHEMA = "station_id string, date date, streamflow double, loaded_at timestamp"
 
@@ -62,3 +64,27 @@ def test_equal_distances_keep_merges_in_order():
     for m, (a, b, _, leaves) in enumerate(merges):
         size[40 + m] = size[int(a)] + size[int(b)]
         assert leaves == size[40 + m]
+
+
+def test_a_late_row_adds_one_row_and_folding_keeps_the_table(spark, tmp_path):
+    table = str(tmp_path / "current")
+    history = delivery(spark, 1).unionByName(delivery(spark, 2)).unionByName(delivery(spark, 3))
+    merge_deliveries(spark, history, table, "history")
+    merge_deliveries(spark, delivery(spark, 2, 9.0), table, "late")
+    assert spark.read.parquet(committed_versions(spark, table)[-1][2]).count() == 1
+    before = sorted(read_current(spark, table).collect())
+    assert [(r.streamflow, r.versions) for r in before] == [(1.0, 1), (9.0, 2), (1.0, 1)]
+    fold_current(spark, table)
+    assert sorted(read_current(spark, table).collect()) == before
+    merge_deliveries(spark, delivery(spark, 2, 9.0), table, "late")
+    merge_deliveries(spark, delivery(spark, 4), table, "next")
+    assert read_current(spark, table).agg({"versions": "sum"}).first()[0] == 5
+
+
+def test_the_newest_value_of_a_key_holds(spark, tmp_path):
+    table = str(tmp_path / "values")
+    for batch, value in enumerate([5.0, 2.0, None, 3.0]):
+        replace_rows(spark, spark.createDataFrame([("a", value)], "k string, v double"), table, f"b{batch}")
+        assert read_values(spark, table, ["k"]).collect() == [("a", value)]
+        if batch == 1:
+            fold_values(spark, table, ["k"])
