@@ -148,7 +148,7 @@ def fit_trees(
     seed: int = 42,
     max_depth: int | None = None,
     learning_rate: float | None = None,
-    partitions: int = 8,
+    partitions: int = 2,
 ):
     """Fit a random forest or gradient-boosted trees with MLlib.
 
@@ -159,7 +159,8 @@ def fit_trees(
     the usual "rate x residual" update of other boosting libraries.
 
     The training rows lie in ``partitions`` parts, sorted, whatever their
-    number, so that the seed alone decides the bootstrap samples.
+    number, so that the seed alone decides the bootstrap samples.  Two suit up to
+    some million sites: the many small jobs of a fit cost more than their rows.
     """
     va = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     rows = train.repartition(partitions, target).sortWithinPartitions(target, *features)
