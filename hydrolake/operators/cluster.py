@@ -55,19 +55,22 @@ def pca_scores(z: DataFrame, cols: Sequence[str], k: int = 2) -> DataFrame:
     return out.drop("_vec", "_pcs")
 
 
-def kmeans_assign(z: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42, max_iter: int = 300) -> DataFrame:
+def kmeans_assign(z: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42, max_iter: int = 10_000) -> DataFrame:
     """K-means on the given (scaled) columns; adds ``cluster`` (0..k-1).
 
-    ``tol=0`` runs Lloyd iterations until no centre moves, i.e. to a fixed
-    point where each row is nearest its own cluster's mean.
+    Lloyd iterations run until no centre moves (beyond rounding), i.e. to a
+    fixed point where each row is nearest its own cluster's mean.  Centres
+    that still move after ``max_iter`` iterations are an error.
     """
     va = VectorAssembler(inputCols=list(cols), outputCol="_vec")
     vec = va.transform(z).persist()
-    km = KMeans(k=int(k), seed=int(seed), maxIter=max_iter, tol=0.0, featuresCol="_vec", predictionCol="cluster")
+    km = KMeans(k=int(k), seed=int(seed), maxIter=max_iter, tol=1e-12, featuresCol="_vec", predictionCol="cluster")
     model = km.fit(vec)
     # The fit's iterations read the cached vectors; the assignment below is
     # a map-only transform and recomputes them on demand.
     vec.unpersist()
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means centres still move after {max_iter} iterations")
     return model.transform(vec).withColumn("cluster", F.col("cluster").cast("int")).drop("_vec")
 
 

@@ -1,12 +1,13 @@
 """A small fully connected regression network trained data-parallel on Spark.
 
-Each epoch is one Spark job.  The current weights and Adam moments are
-broadcast; every partition runs one pass of shuffled mini-batch Adam over its
-own rows starting from them and returns its updated weights, moments, row
-count and summed loss as one row.  The driver averages the partitions' states
-weighted by their rows (parameter averaging, Zinkevich et al. 2010).  Only
-``partitions`` rows of parameters ever reach the driver; the training rows
-stay on the executors.  With one partition this is plain mini-batch Adam.
+Training alternates between executors and driver.  The current weights and
+Adam moments are broadcast; every partition runs some epochs of shuffled
+mini-batch Adam over its own rows starting from them and returns its updated
+weights, moments, row count and summed losses as one row.  The driver averages
+the partitions' states weighted by their rows (parameter averaging, Zinkevich
+et al. 2010).  Only one row of parameters per partition ever reaches the
+driver; the training rows stay on the executors.  The numbers of partitions
+and of epochs between averages are fixed, not derived from the data.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("v", T.ArrayType(T.DoubleType())),
         T.StructField("t", T.LongType()),
         T.StructField("n", T.LongType()),
-        T.StructField("loss_sum", T.DoubleType()),
+        T.StructField("loss_sums", T.ArrayType(T.DoubleType())),
     ]
 )
 
@@ -136,21 +137,22 @@ def train_network(
     batch: int = 32,
     lr: float = 0.001,
     seed: int = 42,
-    rows_per_partition: int = 50000,
+    shards: int = 4,
+    epochs_between_averages: int = 10,
     key: str = "station_id",
 ) -> tuple[Params, list[float]]:
-    """Train on ``train`` (features already scaled); returns weights and epoch losses."""
+    """Train on ``train`` (features already scaled); returns weights and epoch losses.
+
+    Rows are dealt to ``shards`` by a hash of ``key``, whatever their number,
+    so the method and its result do not depend on the size of the cluster.
+    """
     spark = train.sparkSession
     ship_package(spark)
     features = list(features)
     layers = [len(features), *hidden, 1]
-    n_rows = train.count()
-    if n_rows == 0:
-        raise ValueError("no training rows")
-    parts = max(1, math.ceil(n_rows / rows_per_partition))
     data = (
         train.select(key, *[F.col(c).cast("double") for c in features], F.col(target).cast("double").alias("_y"))
-        .repartition(parts, key)
+        .repartition(shards, key)
         .sortWithinPartitions(key)
         .persist()
     )
@@ -160,45 +162,44 @@ def train_network(
     t = 0
     losses: list[float] = []
     sc = spark.sparkContext
-    if parts == 1:
-        # One partition: averaging is the identity, so every epoch runs in a
-        # single task instead of one Spark job per epoch (same result).
-        params, losses = _train_single(data, features, params, epochs, batch, lr, seed)
-        data.unpersist()
-        return params, losses
-    for epoch in range(1, epochs + 1):
+    for first in range(1, epochs + 1, epochs_between_averages):
+        span = range(first, min(first + epochs_between_averages, epochs + 1))
         state = sc.broadcast((_pack(params), _pack(m), _pack(v), t))
         like = params
 
-        def run(batches, state=state, like=like, epoch=epoch):
+        def run(batches, state=state, like=like, span=span):
             frames = list(batches)
             if not frames:
                 return
             pdf = pd.concat(frames, ignore_index=True)
             if pdf.empty:
                 return
-            p0, m0, v0, t0 = state.value
+            *packed, t = state.value
+            p, m, v = (_unpack(a, like) for a in packed)
             pid = TaskContext.get().partitionId()
-            rng = np.random.default_rng([seed, epoch, pid])
             x = pdf[features].to_numpy(dtype=float)
             y = pdf["_y"].to_numpy(dtype=float)
-            p1, m1, v1, t1, ls = adam_epoch(
-                _unpack(p0, like), _unpack(m0, like), _unpack(v0, like), t0, x, y, rng, batch, lr
-            )
+            loss_sums = []
+            for epoch in span:
+                rng = np.random.default_rng([seed, epoch, pid])
+                p, m, v, t, loss_sum = adam_epoch(p, m, v, t, x, y, rng, batch, lr)
+                loss_sums.append(loss_sum)
             yield pd.DataFrame(
                 {
-                    "params": [_pack(p1)],
-                    "m": [_pack(m1)],
-                    "v": [_pack(v1)],
-                    "t": [t1],
+                    "params": [_pack(p)],
+                    "m": [_pack(m)],
+                    "v": [_pack(v)],
+                    "t": [t],
                     "n": [len(y)],
-                    "loss_sum": [ls],
+                    "loss_sums": [loss_sums],
                 }
             )
 
         rows = data.mapInPandas(run, STATE_SCHEMA).collect()
         state.unpersist()
         total = sum(r["n"] for r in rows)
+        if total == 0:
+            raise ValueError("no training rows")
 
         def wsum(name, rows=rows, total=total):
             return sum(np.asarray(r[name]) * r["n"] for r in rows) / total
@@ -207,43 +208,11 @@ def train_network(
         m = _unpack(wsum("m"), params)
         v = _unpack(wsum("v"), params)
         t = int(round(sum(r["t"] * r["n"] for r in rows) / total))
-        losses.append(sum(r["loss_sum"] for r in rows) / total)
+        losses += [sum(of_epoch) / total for of_epoch in zip(*(r["loss_sums"] for r in rows))]
     data.unpersist()
     return params, losses
 
 
-def _train_single(data, features, params, epochs, batch, lr, seed):
-    like = params
-    start = _pack(params)
-    schema = T.StructType(
-        [T.StructField("params", T.ArrayType(T.DoubleType())), T.StructField("losses", T.ArrayType(T.DoubleType()))]
-    )
-
-    def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        pid = TaskContext.get().partitionId()
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf["_y"].to_numpy(dtype=float)
-        p = _unpack(start, like)
-        m = [np.zeros_like(a) for a in p]
-        v = [np.zeros_like(a) for a in p]
-        t = 0
-        losses = []
-        for epoch in range(1, epochs + 1):
-            rng = np.random.default_rng([seed, epoch, pid])
-            p, m, v, t, ls = adam_epoch(p, m, v, t, x, y, rng, batch, lr)
-            losses.append(ls / len(y))
-        yield pd.DataFrame({"params": [_pack(p)], "losses": [losses]})
-
-    row = data.mapInPandas(run, schema).collect()[0]
-    return _unpack(row["params"], like), list(row["losses"])
-
-
 def predict_network(df: DataFrame, params: Params, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Predictions of a trained network, computed batch-wise on the executors."""
     spark = df.sparkSession

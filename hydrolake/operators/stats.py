@@ -1,14 +1,17 @@
 """Exact and approximate quantiles and box-plot statistics per group.
 
-Exact order statistics are found without collecting a group's values into an
-array.  Values are first reduced to ``(group, value, count)`` by a partial
-hash aggregate (a day series of rainfall is mostly zeros, so this shrinks it a
-lot), then the distinct values of each group are ordered and their counts
-accumulated, so every distinct value knows the range of ranks it occupies.
-Ordinary groups are ordered by a window per group; when some group holds more
-distinct values than one task should sort, the ranking switches to range
-partitioning, which splits that group across tasks.  ``approx_quantiles``
-uses Spark's mergeable quantile sketch where a bounded rank error is enough.
+The kind of group decides how its values are ordered:
+
+* A station's days, or its days of one month, are bounded by the calendar.
+  ``series_quantiles``, ``series_quantile_levels`` and ``series_box`` sort
+  them in one array per group, in a single pass over the days.
+* Any other group (a state, a geology class, a whole column) may hold any
+  share of the rows.  ``exact_quantiles`` and ``box_stats`` reduce it to
+  distinct values with counts and rank those by range partitioning, which
+  spreads a large group over many tasks.
+
+``approx_quantiles`` uses Spark's mergeable quantile sketch where a bounded
+rank error is enough.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from hydrolake.session import shared_dir
 BOX_COLUMNS = ["n", "min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi"]
 
 
-def _position(n: Column, p: float, method: str) -> Column:
+def _position(n: Column, p: float | Column, method: str) -> Column:
     """1-based fractional position of quantile ``p`` among ``n`` sorted values."""
     if method == "hazen":
         return F.least(F.greatest(n * F.lit(p) + F.lit(0.5), F.lit(1.0)), n.cast("double"))
@@ -33,17 +36,12 @@ def _position(n: Column, p: float, method: str) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-# Groups with at most this many distinct values are ranked by a window per
-# group; larger groups switch to range-partitioned ranking.
-WINDOW_GROUP_LIMIT = 2_000_000
-
-
 def count_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``keys, value, _c``: each group's distinct non-null values with their counts.
 
     Computed once by a partially aggregated group-by and checkpointed to the
-    shared folder, so the size check, the ranking and the whisker pass all
-    read this compact table instead of rescanning the source.
+    shared folder, so the ranking and the whisker pass both read this compact
+    table instead of rescanning the source.
     """
     keys = list(keys)
     shared_dir(df.sparkSession)
@@ -51,39 +49,14 @@ def count_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return counted.checkpoint(eager=True)
 
 
-def ranked_values(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    window_group_limit: int | None = None,
-    counted: DataFrame | None = None,
-) -> DataFrame:
+def ranked_values(df: DataFrame, keys: Sequence[str], value: str, counted: DataFrame | None = None) -> DataFrame:
     """Distinct values per group with the rank range they occupy and the group size.
 
     Returns ``keys, value, lo, hi, n``: the value sits at ranks ``lo..hi``
-    (1-based, ascending) among the group's ``n`` non-null values.  When every
-    group has at most ``window_group_limit`` distinct values, a window per
-    group does the ranking; otherwise the distinct values are ranked by range
-    partitioning (``ordering.cumulative_ranks``), which splits a hot group
-    across tasks.  Only the largest group's size reaches the driver.
-    ``counted`` may pass the output of ``count_values`` computed earlier.
+    (1-based, ascending) among the group's ``n`` non-null values.  ``counted``
+    may pass the output of ``count_values`` computed earlier.
     """
-    keys = list(keys)
-    limit = WINDOW_GROUP_LIMIT if window_group_limit is None else window_group_limit
-    if counted is None:
-        counted = count_values(df, keys, value)
-    sizes = counted.groupBy(*keys).count() if keys else counted.groupBy().count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest > limit:
-        return cumulative_ranks(counted, keys, value)
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    w = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        counted.withColumn("hi", F.sum("_c").over(w))
-        .withColumn("lo", F.col("hi") - F.col("_c") + 1)
-        .withColumn("n", F.sum("_c").over(part))
-        .drop("_c")
-    )
+    return cumulative_ranks(count_values(df, keys, value) if counted is None else counted, keys, value)
 
 
 def _value_at(rank: Column) -> Column:
@@ -98,7 +71,6 @@ def exact_quantiles(
     probs: dict[str, float],
     method: str = "linear",
     extra: dict[str, Column] | None = None,
-    window_group_limit: int | None = None,
     counted: DataFrame | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles per group.
@@ -109,7 +81,7 @@ def exact_quantiles(
     aggregates over the ranked distinct values (column ``_v`` is the value).
     """
     keys = list(keys)
-    r = ranked_values(df, keys, value, window_group_limit, counted).withColumnRenamed(value, "_v")
+    r = ranked_values(df, keys, value, counted).withColumnRenamed(value, "_v")
     n = F.col("n")
     cols = {}
     for name, p in probs.items():
@@ -143,7 +115,6 @@ def box_stats(
     value: str,
     method: str = "hazen",
     with_outlier_count: bool = False,
-    window_group_limit: int | None = None,
 ) -> DataFrame:
     """Box-plot statistics per group over the non-null values of ``value``.
 
@@ -163,7 +134,6 @@ def box_stats(
         {"q1": 0.25, "median": 0.5, "q3": 0.75},
         method=method,
         extra={"min": F.min("_v"), "max": F.max("_v")},
-        window_group_limit=window_group_limit,
         counted=counted,
     )
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
@@ -244,50 +214,56 @@ def axis_extent(df: DataFrame, cols: Sequence[str], headroom: float = 1.05) -> D
     return df.agg(*aggs)
 
 
-def exact_quantiles_long(
+def _sorted_series(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    # ``keys, n, _values``: the group's non-null values in ascending order.
+    values = df.filter(F.col(value).isNotNull()).groupBy(*keys)
+    return values.agg(F.count(value).alias("n"), F.sort_array(F.collect_list(value)).alias("_values"))
+
+
+def _quantile_in_values(p: float | Column, method: str) -> Column:
+    position = _position(F.col("n"), p, method)
+    below = F.element_at("_values", F.floor(position).cast("int"))
+    above = F.element_at("_values", F.least(F.ceil(position), F.col("n")).cast("int"))
+    return below + (position - F.floor(position)) * (above - below)
+
+
+def series_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], method: str = "linear"
 ) -> DataFrame:
-    """Exact quantiles for many levels at once, one row per group and level.
+    """``exact_quantiles`` for groups that the calendar bounds, one value a day at most."""
+    found = [_quantile_in_values(p, method).alias(name) for name, p in probs.items()]
+    return _sorted_series(df, keys, value).select(*keys, "n", *found)
 
-    Returns ``keys, level, quantile``.  Instead of one conditional aggregate
-    per level, the positions each level needs are merged into the group's
-    ranked distinct values and a running "last value" picks the value at each
-    position, so the plan stays small however many levels are asked for.
-    """
-    keys = list(keys)
-    spark = df.sparkSession
-    r = ranked_values(df, keys, value)
-    groups = r.groupBy(*keys).agg(F.max("n").alias("n"))
-    levels = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "level string, _p double")
-    # One row per group and requested level: the levels table is as small as the request.
-    pos = groups.crossJoin(F.broadcast(levels))
-    pos = pos.withColumn("_pos", _level_position(method))
-    pos = pos.withColumn("_f", F.floor("_pos")).withColumn("_c", F.least(F.ceil("_pos"), F.col("n")))
-    pos = pos.withColumn("_h", F.col("_pos") - F.col("_f"))
-    no_level = F.lit(None).cast("string").alias("level")
-    no_value = F.lit(None).cast("double").alias("_v")
-    vals = r.select(
-        *keys, F.col("lo").cast("double").alias("_r"), F.lit(0).alias("_kind"), no_level,
-        F.col(value).cast("double").alias("_v"),
-    )
-    floors = pos.select(*keys, F.col("_f").cast("double").alias("_r"), F.lit(1).alias("_kind"), "level", no_value)
-    ceils = pos.select(*keys, F.col("_c").cast("double").alias("_r"), F.lit(2).alias("_kind"), "level", no_value)
-    w = Window.partitionBy(*keys).orderBy("_r", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = vals.unionByName(floors).unionByName(ceils)
-    picked = merged.withColumn("_x", F.last("_v", ignorenulls=True).over(w)).filter(F.col("_kind") > 0)
-    ab = picked.groupBy(*keys, "level").agg(
-        F.max(F.when(F.col("_kind") == 1, F.col("_x"))).alias("_a"),
-        F.max(F.when(F.col("_kind") == 2, F.col("_x"))).alias("_b"),
+
+def series_quantile_levels(
+    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float], method: str = "linear"
+) -> DataFrame:
+    """``series_quantiles`` as one row per group and level: ``keys, level, quantile``."""
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.lit(float(p)).alias("p")) for k, p in probs.items()])
+    found = F.transform(
+        levels,
+        lambda asked: F.struct(
+            asked["level"].alias("level"), _quantile_in_values(asked["p"], method).alias("quantile")
+        ),
     )
-    out = ab.join(pos.select(*keys, "level", "_h"), [*keys, "level"])
-    return out.select(*keys, "level", (F.col("_a") + F.col("_h") * (F.col("_b") - F.col("_a"))).alias("quantile"))
+    return _sorted_series(df, keys, value).select(*keys, F.inline(found))
 
 
-def _level_position(method: str) -> Column:
-    # Position of the level in column ``_p`` among ``n`` sorted values.
-    n, p = F.col("n"), F.col("_p")
-    if method == "hazen":
-        return F.least(F.greatest(n * p + F.lit(0.5), F.lit(1.0)), n.cast("double"))
-    if method == "linear":
-        return (n - 1) * p + F.lit(1.0)
-    raise ValueError(f"unknown quantile method {method!r}")
+def series_box(df: DataFrame, keys: Sequence[str], value: str, method: str = "hazen") -> DataFrame:
+    """``box_stats`` for groups that the calendar bounds, one value a day at most."""
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    box = _sorted_series(df, keys, value).withColumns(
+        {name: _quantile_in_values(p, method) for name, p in quartiles.items()}
+    )
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    lowest = F.array_min(F.filter("_values", lambda x: x >= F.col("q1") - reach))
+    highest = F.array_max(F.filter("_values", lambda x: x <= F.col("q3") + reach))
+    return box.select(
+        *keys,
+        "n",
+        F.array_min("_values").alias("min"),
+        *quartiles,
+        F.array_max("_values").alias("max"),
+        F.least("q1", lowest).alias("whisker_lo"),
+        F.greatest("q3", highest).alias("whisker_hi"),
+    )

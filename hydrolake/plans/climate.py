@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,12 @@ from hydrolake.operators.partitioning import spread_by_key
 from hydrolake.sources.tables import read_table
 
 
-def tmax_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def _valid_flow(spark: SparkSession, data_dir: str, stations: list[str] | None) -> DataFrame:
+    flow = read_table(spark, data_dir, "flow_daily", stations=stations)
+    return series.current_flow(flow).filter(F.col("streamflow").isNotNull())
+
+
+def tmax_monthly_dense(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Monthly mean maximum temperature per station on the gap-keeping calendar.
 
     Every month from the first to the last row of the station's record
@@ -20,12 +27,12 @@ def tmax_monthly_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: station_id STRING, month_end DATE, tmax DOUBLE, n_days BIGINT.
     """
-    days = series.distinct_days(read_table(spark, data_dir, "tmax_daily"), "tmax")
+    days = series.distinct_days(read_table(spark, data_dir, "tmax_daily", stations=stations), "tmax")
     out = series.monthly_dense(days, "tmax", span_from_valid=False, count_name="n_days")
     return out.select("station_id", "month_end", "tmax", "n_days")
 
 
-def flow_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_signatures(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Flow signatures of each station computed from its current daily flow.
 
     Mean daily flow, the fraction of valid days with zero flow, and the flows
@@ -35,19 +42,19 @@ def flow_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: station_id STRING, n_days BIGINT, mean_flow DOUBLE, zero_flow_fraction DOUBLE, q95_flow
         DOUBLE, q5_flow DOUBLE.
     """
-    cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
+    cur = _valid_flow(spark, data_dir, stations)
     base = cur.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg("streamflow").alias("mean_flow"),
         F.avg((F.col("streamflow") == 0).cast("double")).alias("zero_flow_fraction"),
     )
-    q = stats.exact_quantiles(cur, ["station_id"], "streamflow", {"q95_flow": 0.05, "q5_flow": 0.95})
+    q = stats.series_quantiles(cur, ["station_id"], "streamflow", {"q95_flow": 0.05, "q5_flow": 0.95})
     return base.join(q.drop("n"), "station_id").select(
         "station_id", "n_days", "mean_flow", "zero_flow_fraction", "q95_flow", "q5_flow"
     )
 
 
-def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_duration_curve(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Flow exceeded at each percent of time, 1 to 99, per station.
 
     From the current valid daily flow: the flow exceeded ``pct`` percent of
@@ -56,15 +63,34 @@ def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: station_id STRING, exceedance_pct INT, flow DOUBLE.
     """
-    cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
+    cur = _valid_flow(spark, data_dir, stations)
     levels = {str(pct): round(1.0 - pct / 100.0, 2) for pct in range(1, 100)}
-    q = stats.exact_quantiles_long(cur, ["station_id"], "streamflow", levels)
+    q = stats.series_quantile_levels(cur, ["station_id"], "streamflow", levels)
     return q.select("station_id", F.col("level").cast("int").alias("exceedance_pct"), F.col("quantile").alias("flow"))
 
 
+FILTER_BLOCK = 256  # days of the recursive filter computed at once
 BFI_SCHEMA = "station_id string, n_days bigint, n_segments bigint, baseflow_index double"
 
 
+@lru_cache(maxsize=4)
+def _decay(alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    # What each day of a block adds to the days after it, and what the block before leaves to each day.
+    lag = np.subtract.outer(np.arange(FILTER_BLOCK), np.arange(FILTER_BLOCK))
+    return np.where(lag >= 0, alpha ** np.maximum(lag, 0), 0.0), alpha ** np.arange(1, FILTER_BLOCK + 1)
+
+
+def decaying_sum(x: np.ndarray, alpha: float) -> np.ndarray:
+    """``f[t] = alpha f[t-1] + x[t]`` from zero, a block of days at a time."""
+    within, carried = _decay(alpha)
+    blocks = np.zeros((-(-len(x) // FILTER_BLOCK), FILTER_BLOCK))
+    blocks.flat[: len(x)] = x
+    sums = blocks @ within.T
+    for n in range(1, len(sums)):
+        sums[n] += sums[n - 1, -1] * carried
+    return sums.ravel()[: len(x)]
+
+
 def lyne_hollick_baseflow(q: np.ndarray, alpha: float = 0.925, passes: int = 3) -> np.ndarray:
     """Baseflow of one contiguous daily series by the Lyne-Hollick digital filter.
 
@@ -75,13 +101,8 @@ def lyne_hollick_baseflow(q: np.ndarray, alpha: float = 0.925, passes: int = 3)
     x = np.asarray(q, dtype=float)
     for k in range(passes):
         src = x if k % 2 == 0 else x[::-1]
-        b = np.empty_like(src)
-        f = 0.0
-        b[0] = src[0]
-        for t in range(1, len(src)):
-            f = alpha * f + (1.0 + alpha) / 2.0 * (src[t] - src[t - 1])
-            v = src[t] - f if f > 0 else src[t]
-            b[t] = min(max(v, 0.0), src[t])
+        quick = decaying_sum((1.0 + alpha) / 2.0 * np.diff(src, prepend=src[:1]), alpha)
+        b = np.clip(src - np.maximum(quick, 0.0), 0.0, src)
         x = b if k % 2 == 0 else b[::-1]
     return x
 
@@ -109,7 +130,7 @@ def _bfi_group(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def baseflow_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseflow_index(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
     """Baseflow index of each station from its current daily flow.
 
     The Lyne-Hollick filter (alpha 0.925, three passes) separates baseflow
@@ -119,6 +140,6 @@ def baseflow_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: station_id STRING, n_days BIGINT, n_segments BIGINT, baseflow_index DOUBLE.
     """
-    cur = series.current_flow(read_table(spark, data_dir, "flow_daily")).filter(F.col("streamflow").isNotNull())
+    cur = _valid_flow(spark, data_dir, stations)
     cur = cur.select("station_id", "date", F.greatest(F.col("streamflow"), F.lit(0.0)).alias("streamflow"))
     return spread_by_key(cur, "station_id").groupBy("station_id").applyInPandas(_bfi_group, BFI_SCHEMA)

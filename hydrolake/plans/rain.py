@@ -58,7 +58,11 @@ def rain_monthly_dense(spark: SparkSession, data_dir: str, stations: list[str] |
 
     Columns: station_id STRING, month_end DATE, precipitation DOUBLE, n_days BIGINT.
     """
-    days = rain_days(spark, data_dir, stations=stations)
+    return monthly_means(rain_days(spark, data_dir, stations=stations))
+
+
+def monthly_means(days: DataFrame) -> DataFrame:
+    """``station_id, month_end, precipitation, n_days`` over each station's whole record."""
     out = series.monthly_dense(days, "precipitation", span_from_valid=False, count_name="n_days")
     return out.select("station_id", "month_end", "precipitation", "n_days")
 
@@ -69,8 +73,12 @@ def rain_month_box(spark: SparkSession, data_dir: str, stations: list[str] | Non
     Columns: station_id STRING, month INT, n BIGINT, min DOUBLE, q1 DOUBLE, median DOUBLE, q3 DOUBLE,
         max DOUBLE, whisker_lo DOUBLE, whisker_hi DOUBLE.
     """
-    v = valid_rain(spark, data_dir, stations=stations).withColumn("month", F.month("date"))
-    return stats.box_stats(v, ["station_id", "month"], "precipitation", method="hazen")
+    return month_box(rain_days(spark, data_dir, stations=stations))
+
+
+def month_box(days: DataFrame) -> DataFrame:
+    """Box statistics of valid daily rain per station and calendar month."""
+    return stats.series_box(days.withColumn("month", F.month("date")), ["station_id", "month"], "precipitation")
 
 
 def rain_month_box_approx(
@@ -104,7 +112,7 @@ def rain_threshold_table(
     """``station_id, q, threshold, n_days``: exact linear q-quantile of valid rain."""
     series.check_quantile(q)
     v = valid_rain(spark, data_dir, start_year, end_year, stations)
-    t = stats.exact_quantiles(v, ["station_id"], "precipitation", {"threshold": q}, method="linear")
+    t = stats.series_quantiles(v, ["station_id"], "precipitation", {"threshold": q})
     return t.select("station_id", F.lit(float(q)).alias("q"), "threshold", F.col("n").cast("long").alias("n_days"))
 
 

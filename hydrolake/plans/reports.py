@@ -18,7 +18,11 @@ from hydrolake.sources.tables import write_table
 
 
 def flow_forecast_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    steps: int = 12,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """History window, forecast and trend test of every station, plus a summary.
 
@@ -29,7 +33,7 @@ def flow_forecast_report(
         BIGINT, trend STRING, status STRING.
     """
     out = out_dir or run_dir(spark, "flow_forecast_report")
-    monthly = flow_monthly_series(spark, data_dir).persist()
+    monthly = flow_monthly_series(spark, data_dir, stations).persist()
     write_table(history_window(monthly).select("station_id", "month_end", "streamflow"), f"{out}/history")
     write_table(sarima_forecast(monthly, steps=steps), f"{out}/forecast")
     write_table(trend.seasonal_mann_kendall(monthly), f"{out}/trend_test")
@@ -74,6 +78,7 @@ def rain_extremes_report(
     q: float = 0.95,
     start_year: int | None = None,
     end_year: int | None = None,
+    stations: list[str] | None = None,
 ) -> DataFrame:
     """Threshold, exceedances and seasonal maxima of every station, with a summary.
 
@@ -86,9 +91,9 @@ def rain_extremes_report(
     series.check_year(start_year, "start_year")
     series.check_year(end_year, "end_year")
     out = out_dir or run_dir(spark, "rain_extremes_report")
-    valid = rain_jobs.valid_rain(spark, data_dir, start_year, end_year).persist()
+    valid = rain_jobs.valid_rain(spark, data_dir, start_year, end_year, stations).persist()
     v = valid.select("station_id", "date", "precipitation")
-    thr = stats.exact_quantiles(v, ["station_id"], "precipitation", {"threshold": q}, method="linear")
+    thr = stats.series_quantiles(v, ["station_id"], "precipitation", {"threshold": q})
     thr = thr.select("station_id", "threshold").persist()
     write_table(rain_jobs.exceedances(v, thr), f"{out}/exceedances")
     write_table(rain_jobs.seasonal_maxima(v), f"{out}/seasonal_maxima")
@@ -114,19 +119,22 @@ def rain_extremes_report(
     return spark.read.parquet(f"{out}/summary")
 
 
-def rain_timeseries_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rain_timeseries_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stations: list[str] | None = None
+) -> DataFrame:
     """Ordered daily rain, gap-keeping monthly means and monthly boxes, with a summary.
 
-    Writes ``daily``, ``monthly`` and ``month_box`` under ``out_dir``.
+    Writes ``daily``, ``monthly`` and ``month_box`` under ``out_dir``; the
+    monthly tables are computed from the written days.
 
     Columns: station_id STRING, first_date DATE, last_date DATE, n_days BIGINT, n_valid BIGINT, n_months
         BIGINT, title STRING.
     """
     out = out_dir or run_dir(spark, "rain_timeseries_report")
-    write_table(rain_jobs.rain_daily_series(spark, data_dir), f"{out}/daily")
-    write_table(rain_jobs.rain_monthly_dense(spark, data_dir), f"{out}/monthly")
-    write_table(rain_jobs.rain_month_box(spark, data_dir), f"{out}/month_box")
+    write_table(rain_jobs.rain_daily_series(spark, data_dir, stations), f"{out}/daily")
     daily = spark.read.parquet(f"{out}/daily")
+    write_table(rain_jobs.monthly_means(daily), f"{out}/monthly")
+    write_table(rain_jobs.month_box(daily), f"{out}/month_box")
     d = daily.groupBy("station_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

@@ -121,8 +121,8 @@ def test_network_gradient_matches_finite_differences():
         assert grads[k][idx] == pytest.approx(num, rel=1e-4, abs=1e-7)
 
 
-@pytest.mark.parametrize("rows_per_partition", [1000, 60])
-def test_network_loss_falls_on_one_and_many_partitions(spark, rows_per_partition):
+@pytest.mark.parametrize("shards", [1, 4])
+def test_network_loss_falls_on_one_and_many_partitions(spark, shards):
     rng = np.random.default_rng(9)
     x = rng.normal(size=(200, 3))
     y = 0.5 + 0.2 * x[:, 0] - 0.1 * x[:, 1]
@@ -130,7 +130,7 @@ def test_network_loss_falls_on_one_and_many_partitions(spark, rows_per_partition
         [(f"{i:05d}", *map(float, x[i]), float(y[i])) for i in range(200)],
         "station_id string, a double, b double, c double, y double",
     )
-    params, losses = network.train_network(df, ["a", "b", "c"], "y", epochs=15, rows_per_partition=rows_per_partition)
+    params, losses = network.train_network(df, ["a", "b", "c"], "y", epochs=15, shards=shards)
     assert len(losses) == 15
     assert losses[-1] < losses[0]
 
@@ -311,6 +311,21 @@ def test_arima_111_recovers_error_variance_with_missing_months():
     assert status == "ok" and np.all(np.isfinite(pred[~obs]))
 
 
+def test_baseflow_filter_follows_its_recursion():
+    from hydrolake.plans.climate import lyne_hollick_baseflow
+
+    rng = np.random.default_rng(5)
+    for days in (1, 2, 256, 257, 900):
+        x = q = rng.gamma(0.5, 20.0, days)
+        for order in (1, -1, 1):
+            x, quick, base = x[::order], 0.0, [x[::order][0]]
+            for before, now in zip(x[:-1], x[1:]):
+                quick = 0.925 * quick + 1.925 / 2 * (now - before)
+                base.append(min(max(now - max(quick, 0.0), 0.0), now))
+            x = np.array(base)[::order]
+        assert np.allclose(lyne_hollick_baseflow(q), x)
+
+
 def test_baseflow_filter_properties(spark):
     from hydrolake.plans.climate import _bfi_group, lyne_hollick_baseflow
 

@@ -298,13 +298,13 @@ def test_labels_and_seasons(spark):
     assert [(r["l"], r["s"]) for r in got] == [("Sand‑Rich", "DJF"), ("Mean Slope", "MAM")]
 
 
-def test_range_partitioned_ranking_matches_window_ranking(spark):
+def test_range_partitioned_boxes_match_sorted_arrays(spark):
     rng = np.random.default_rng(21)
     rows = [("hot", float(v)) for v in rng.integers(0, 300, size=3000)]
     rows += [(f"g{i}", float(v)) for i in range(20) for v in rng.normal(size=15).round(2)]
     df = spark.createDataFrame(rows, "k string, v double")
     a = stats.box_stats(df, ["k"], "v", method="hazen").toPandas().sort_values("k").reset_index(drop=True)
-    b = stats.box_stats(df, ["k"], "v", method="hazen", window_group_limit=0).toPandas()
+    b = stats.series_box(df, ["k"], "v", method="hazen").toPandas()
     b = b.sort_values("k").reset_index(drop=True)
     assert a.equals(b)
     hot = np.sort([v for k, v in rows if k == "hot"])
@@ -323,7 +323,7 @@ def test_many_level_quantiles_match_numpy(spark):
     rows = [(g, float(v)) for g in ("a", "b") for v in rng.integers(0, 40, size=57 if g == "a" else 8)]
     df = spark.createDataFrame(rows, "k string, v double")
     levels = {str(i): i / 20 for i in range(21)}
-    got = stats.exact_quantiles_long(df, ["k"], "v", levels).toPandas()
+    got = stats.series_quantile_levels(df, ["k"], "v", levels).toPandas()
     for g in ("a", "b"):
         x = np.array([v for k, v in rows if k == g])
         for name, p in levels.items():
