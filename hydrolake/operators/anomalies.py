@@ -3,8 +3,8 @@
 A station's monthly series holds at most 1,320 months, so each forest is
 fitted on executors in a grouped pandas function over one station's months:
 100 trees, each grown on ``min(256, n)`` months drawn without replacement, to
-depth ``ceil(log2 psi)``, splitting a random feature uniformly between its
-sample minimum and maximum.  The score is ``2^(-E[h] / c(psi))``; months
+depth ``ceil(log2 psi)``, splitting a random feature among those that vary
+uniformly between its sample minimum and maximum.  The score is ``2^(-E[h] / c(psi))``; months
 strictly above the station's 95th score percentile are flagged ``-1``.
 The random stream is seeded from the seed and the station ID, so results do
 not depend on partitioning or row order.
@@ -37,16 +37,14 @@ def c_factor(n: float) -> float:
 
 def _grow(x, sample, everyone, depth, limit, rng, path):
     """Grow one node on ``sample`` and route ``everyone`` (indices into x)."""
-    if depth >= limit or len(sample) <= 1:
+    # A dry river's flow is constant; only features that vary can isolate a month.
+    varying = np.flatnonzero(np.ptp(x[sample], axis=0)) if len(sample) > 1 else []
+    if depth >= limit or len(varying) == 0:
         path[everyone] += depth + c_factor(len(sample))
         return
-    f = rng.integers(x.shape[1])
+    f = rng.choice(varying)
     col = x[sample, f]
-    lo, hi = col.min(), col.max()
-    if lo == hi:
-        path[everyone] += depth + c_factor(len(sample))
-        return
-    split = rng.uniform(lo, hi)
+    split = rng.uniform(col.min(), col.max())
     left_s = sample[col < split]
     right_s = sample[col >= split]
     all_col = x[everyone, f]

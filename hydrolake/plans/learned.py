@@ -20,20 +20,21 @@ from pyspark.sql import functions as F
 
 from hydrolake.operators import learn, network
 from hydrolake.plans.sites import sites_first
+from hydrolake.session import shared_dir
 
 SIGNATURE = "sig_mag_Q_mean"
 BFI = "sig_mag_BFI"
 
 
 def signature_data(spark: SparkSession, data_dir: str, target: str = SIGNATURE, seed: int = 42):
-    """Sites with a target, medians filled, and the holdout flag."""
+    """Sites with a target, medians filled, and the holdout flag, stored for fit, test and count."""
     s = sites_first(spark, data_dir)
     predictors = learn.numeric_columns(s, exclude=[target])
     s = s.filter(F.col(target).isNotNull()).select("station_id", *predictors, target)
     s = learn.impute_median(s, predictors)
     split = learn.holdout_split(s.select("station_id"), seed=seed)
-    data = s.join(split, "station_id")
-    return data, predictors
+    shared_dir(spark)
+    return s.join(split, "station_id").checkpoint(), predictors
 
 
 def _signature_model(spark, data_dir, kind):
@@ -98,11 +99,12 @@ def gbt_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bfi_data(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Sites with dam features and BFI, all median-filled, with the holdout flag."""
+    """Sites with dam features and BFI, all median-filled, with the holdout flag, stored likewise."""
     s = sites_first(spark, data_dir).select("station_id", *learn.DAM_FEATURES, BFI)
     s = learn.impute_median(s, [*learn.DAM_FEATURES, BFI])
     split = learn.holdout_split(s.select("station_id"), seed=seed)
-    return s.join(split, "station_id")
+    shared_dir(spark)
+    return s.join(split, "station_id").checkpoint()
 
 
 def _bfi_gbt(spark, data_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from hydrolake.plans import learned, soil
@@ -13,6 +15,14 @@ def test_boosted_flow_scores(spark, medium_dir):
     assert sum(r.importance for r in score) == pytest.approx(1.0)
 
 
+def test_network_scores_describe_its_predictions(spark, medium_dir):
+    rows = learned.bfi_network_predictions(spark, medium_dir).toPandas()
+    score = learned.bfi_network_scores(spark, medium_dir).first()
+    error = rows["actual"] - rows["predicted"]
+    assert len(rows) == score.n_test and rows["station_id"].is_unique
+    assert score.rmse == pytest.approx(math.sqrt((error**2).mean()))
+
+
 def test_network_loss_falls_over_all_epochs(spark, medium_dir):
     losses = learned.bfi_network_loss(spark, medium_dir).orderBy("epoch").collect()
     assert [r.epoch for r in losses] == list(range(1, 101))

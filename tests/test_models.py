@@ -86,6 +86,14 @@ def test_arima_fitted_first_prediction_and_null_months(spark):
     assert min(r["month_end"] for r in later) >= dt.date(1950, 1, 1)
 
 
+def test_isolation_forest_ignores_constant_features():
+    rng = np.random.default_rng(6)
+    months = np.column_stack([np.zeros(200), np.zeros(200), rng.normal(size=200)])
+    months[17, 2] = 12.0
+    scores = anomalies.isolation_scores(months, seed=3)
+    assert scores.argmax() == 17 and scores[17] > 0.7
+
+
 def test_isolation_forest_flags_planted_extremes(spark):
     rng = np.random.default_rng(4)
     rows = []
