@@ -58,8 +58,8 @@ def chunk_pairs(
 ) -> DataFrame:
     """Every two neighbouring chunks of every whole text, with the digest of their bytes.
 
-    Columns: ``id``, ``start``, ``stop`` (UTF-8 bytes) and ``digest`` (64
-    bits).  Short chunks fall into step soon after a shared passage begins;
+    Columns: ``id``, ``start``, ``stop`` (UTF-8 bytes), ``digest`` (64 bits)
+    and ``again``: the same text has that digest before.  Short chunks fall into step soon after a shared passage begins;
     taken in pairs they are long enough not to repeat by chance.
     """
     ship_package(docs.sparkSession)
@@ -67,7 +67,7 @@ def chunk_pairs(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
-            rows, starts, stops, digests = [], [], [], []
+            rows, starts, stops, digests, again = [], [], [], [], []
             for row, text in enumerate(texts):
                 data = text.encode()
                 ends = chunk_ends(data, least, mean, most)
@@ -76,14 +76,17 @@ def chunk_pairs(
                 rows += [row] * len(ends)
                 starts += begins
                 stops += ends
-                digests += [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(begins, ends)]
+                marks = [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(begins, ends)]
+                digests += marks
+                first: dict[bytes, int] = {}
+                again += [first.setdefault(mark, n) != n for n, mark in enumerate(marks)]
             ids = part.column("id").take(pa.array(rows, pa.int64()))
-            marks = np.frombuffer(b"".join(digests), dtype="<i8")
-            columns = [ids, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(marks)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "stop", "digest"])
+            numbers = pa.array(np.frombuffer(b"".join(digests), dtype="<i8"))
+            columns = [ids, pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), numbers, pa.array(again, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "stop", "digest", "again"])
 
     kind = slim.schema["id"].dataType.simpleString()
-    return slim.mapInArrow(run, f"id {kind}, start int, stop int, digest long")
+    return slim.mapInArrow(run, f"id {kind}, start int, stop int, digest long, again boolean")
 
 
 def repeated_passages(
@@ -91,12 +94,17 @@ def repeated_passages(
 ) -> DataFrame:
     """Passages that stand more than once in the corpus, within a text or across texts.
 
-    Returns one row per passage of at least ``least_bytes`` bytes made of
-    overlapping repeated chunk pairs: ``id_col``, ``start`` and ``stop``
-    (UTF-8 byte offsets, up to a chunk inside the passage's true edges),
-    ``first_id`` (the smallest id that shares a part of it) and
-    ``removable``: another text before this one has part of it, so it can go.
-    Null and empty texts have no passages.  Ids are unique.
+    Overlapping repeated chunk pairs make a stretch; those of at least
+    ``least_bytes`` bytes are returned.  A stretch is cut where text that
+    stood before, in a text with a smaller id or further up in the same one,
+    meets text that stands here first, so one row is one or the other:
+    ``id_col``, ``start`` and ``stop`` (UTF-8 byte offsets, up to a chunk
+    inside the passage's true edges), ``first_id`` (the smallest id that has
+    part of it) and ``removable``: all of it stood before, so it can go.  What
+    stood before must itself have ``least_bytes`` bytes to be removable;
+    shorter matches stay with the text around them.  When all removable
+    passages go, every chunk still stands where it came first.  Null and empty
+    texts have no passages.  Ids are unique.
 
     Pairs are merged by digest inside each task before the shuffle, and the
     repeated ones are found by a join, which adaptive execution splits where
@@ -104,13 +112,25 @@ def repeated_passages(
     """
     table = store_table(chunk_pairs(docs, id_col, text_col), "chunks")
     shared = table.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("times"))
-    found = table.join(shared.where("times > 1").drop("times"), "digest").drop("digest")
-    in_text = Window.partitionBy("id").orderBy("start")
-    fresh = F.coalesce(F.col("start") > F.lag("stop").over(in_text), F.lit(True)).cast("int")
-    runs = found.withColumn("_new", fresh).withColumn("_run", F.sum("_new").over(in_text))
-    passages = runs.groupBy("id", "_run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_id").alias("first_id")
+    found = table.join(shared.where("times > 1").drop("times"), "digest").select(
+        "id", "start", "stop", "first_id", (F.col("again") | (F.col("first_id") != F.col("id"))).alias("removable")
     )
-    return passages.where(F.col("stop") - F.col("start") >= least_bytes).select(
-        F.col("id").alias(id_col), "start", "stop", "first_id", (F.col("first_id") != F.col("id")).alias("removable")
+    in_text = Window.partitionBy("id").orderBy("start")
+    turns = F.col("removable") != F.lag("removable").over(in_text)
+
+    apart = F.coalesce(F.col("start") > F.lag("stop").over(in_text), F.lit(True))
+    pairs = found.withColumns({"_apart": apart.cast("int"), "_new": (apart | turns).cast("int")})
+    pairs = pairs.withColumns({"_stretch": F.sum("_apart").over(in_text), "_part": F.sum("_new").over(in_text)})
+    span = [F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first_id").alias("first_id")]
+    parts = pairs.groupBy("id", "_stretch", "_part", "removable").agg(*span)
+
+    # Short matches join the text around them, which may join the parts on both sides.
+    enough = F.col("removable") & (F.col("stop") - F.col("start") >= least_bytes)
+    parts = parts.withColumn("removable", enough).withColumn(
+        "first_id", F.when(F.col("removable"), F.col("first_id")).otherwise(F.col("id"))
     )
+    stretch = Window.partitionBy("id", "_stretch")
+    parts = parts.withColumn("_bytes", F.max("stop").over(stretch) - F.min("start").over(stretch))
+    parts = parts.where(F.col("_bytes") >= least_bytes).withColumn("_new", F.coalesce(turns, F.lit(True)).cast("int"))
+    passages = parts.withColumn("_part", F.sum("_new").over(in_text)).groupBy("id", "_stretch", "_part", "removable")
+    return passages.agg(*span).select(F.col("id").alias(id_col), "start", "stop", "first_id", "removable")

@@ -169,6 +169,47 @@ def test_repeated_passages(spark):
         assert r.first_id == r.doc_id % 20 and r.removable == (r.doc_id >= 20)
 
 
+def without_removable(texts, passages):
+    """The ASCII texts after every removable passage is cut out."""
+    left = dict(texts)
+    for r in sorted(passages, key=lambda r: -r.start):
+        if r.removable:
+            left[r.doc_id] = left[r.doc_id][: r.start] + left[r.doc_id][r.stop :]
+    return left
+
+
+def test_copies_that_quote_an_earlier_text_keep_one_copy(spark):
+    """Only the quoted line may go from the first copy, and nearly all of the second."""
+    line, before, after = prose(1, 40), prose(2, 80), prose(3, 80)
+    copy = f"{before} {line} {after}"
+    texts = [(1, f"{prose(4, 60)} {line} {prose(5, 60)}"), (5, copy), (9, copy)]
+    got = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    left = without_removable(texts, got)
+    assert left[1] == texts[0][1]
+    assert left[5].startswith(before) and left[5].endswith(after) and len(left[5]) < len(copy) - len(line) / 2
+    assert left[9] == ""
+    assert {(r.doc_id, r.first_id) for r in got if r.removable} == {(5, 1), (9, 1)}
+
+
+def test_short_matches_do_not_cut_a_passage(spark):
+    """A match below the least length neither goes nor splits the passage around it."""
+    copy = prose(6, 120)
+    texts = [(1, f"{prose(7, 60)} {copy[300:345]} {prose(8, 60)}"), (5, copy), (9, copy)]
+    got = substring_dedup.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.start, r.stop, r.removable) for r in sorted(got)] == [
+        (5, 0, len(copy), False),
+        (9, 0, len(copy), True),
+    ]
+
+
+def test_repeats_inside_one_text_can_go(spark):
+    passage = prose(9, 60)
+    texts = [(3, f"{prose(10, 50)} {passage} {prose(11, 50)} {passage} {prose(12, 50)}")]
+    got = sorted(substring_dedup.repeated_passages(table(spark, texts)).collect(), key=lambda r: r.start)
+    assert [(r.first_id, r.removable) for r in got] == [(3, False), (3, True)]
+    assert without_removable(texts, got)[3].count(passage) == 1
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
