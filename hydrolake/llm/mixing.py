@@ -78,16 +78,19 @@ def mix_sources(
     A source's weight is its token share raised to an exponent and normalised.
     ``budget_tokens`` is shared out by weight; without it the budget is the
     smallest that still reads every source whole, so nothing is left out.
-    Returns the rows of ``docs`` as often as they are read, with ``epoch``
-    (from 0), ``block`` and ``rank``: reading by epoch, block and rank visits
-    each source in a new random order in every epoch.  ``tokens`` may give
-    real counts instead of the estimate.  Input columns of those names are
-    replaced.  A null source is a source; null and empty texts count one token.
-
-    An epoch deals a source's documents into blocks of about ``block_tokens``
-    by a hash.  Whole epochs need no shuffle.  In the last, partial one whole
-    blocks are read until the budget ends inside a block, and only that
-    block's documents are put in order, so no task holds a whole source.
+    Returns the rows of ``docs`` as often as they are read, with ``block`` and
+    ``rank``, the training order, and ``epoch``, how often the row was read
+    before.  ``tokens`` may give real counts instead of the estimate.  Input
+    columns of those names are replaced.  A null source is a source; null and
+    empty texts count one token.
+
+    The budget is cut into blocks of about ``block_tokens``, and every source
+    spreads its reads evenly over all of them, so the weights hold all along
+    the order.  A source is read in a new random order in every epoch, one
+    epoch after the other.  Whole epochs need no shuffle.  The last, partial
+    one is dealt into parts by a hash; whole parts are read until the budget
+    ends inside one, and only that part's documents are put in order, so no
+    task holds a whole source.
     """
     docs = docs.drop("epoch", "block", "rank")
     columns = docs.columns
@@ -103,9 +106,12 @@ def mix_sources(
     share = F.floor(weight * budget * (1 + 1e-9)).cast("long")
     plan = totals.crossJoin(F.broadcast(over_all)).select(
         "_source",
+        "_total",
+        F.greatest(share, F.lit(1)).alias("_reads"),
         F.floor(share / F.col("_total")).cast("int").alias("_whole"),
         (share % F.col("_total")).alias("_left"),
-        F.ceil(F.col("_total") / block_tokens).cast("long").alias("_blocks"),
+        F.ceil(F.col("_total") / block_tokens).cast("long").alias("_parts"),
+        F.greatest(F.ceil(budget / block_tokens), F.lit(1)).cast("long").alias("_blocks"),
     )
     plan = cut_lineage(plan)
     rows = plan.count()
@@ -114,22 +120,33 @@ def mix_sources(
     )
     planned = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_whole"))))
     planned = planned.withColumn("rank", F.xxhash64(id_col, "epoch"))
-    planned = planned.withColumn("block", F.pmod(F.xxhash64("rank"), F.col("_blocks")))
-    order = [*columns, "epoch", "block", "rank"]
-    whole = planned.where(F.col("epoch") < F.col("_whole")).select(order)
+    # Where in its epoch a row is read, from 0 to 1.
+    planned = planned.withColumn("_place", F.shiftrightunsigned(F.xxhash64("rank"), 11) / F.lit(float(1 << 53)))
 
-    # The partial epoch: running totals over blocks say where the budget ends.
+    def in_order(read: DataFrame, tokens_before: Column) -> DataFrame:
+        """The rows with their block, by the tokens their source gives before them in the same epoch."""
+        done = (F.col("epoch") * F.col("_total") + tokens_before) / F.col("_reads")
+        block = F.least(F.floor(done * F.col("_blocks")), F.col("_blocks") - 1)
+        return read.withColumn("block", block).select(*columns, "epoch", "block", "rank")
+
+    whole = in_order(planned.where(F.col("epoch") < F.col("_whole")), F.col("_place") * F.col("_total"))
+
+    # The partial epoch: running totals over parts say where the budget ends.
     partial = planned.where((F.col("epoch") == F.col("_whole")) & (F.col("_left") > 0))
-    blocks = partial.groupBy("_source", "block", "_left").agg(F.sum("_tokens").alias("_in_block"))
-    running = F.sum("_in_block").over(Window.partitionBy("_source").orderBy("block"))
-    ends = blocks.withColumn("_room", F.col("_left") - (running - F.col("_in_block"))).where("_room > 0")
-    ends = cut_lineage(
-        ends.select(F.col("_source").alias("_s"), F.col("block").alias("_b"), "_room", (F.col("_room") >= F.col("_in_block")).alias("_fits"))
-    )
+    partial = partial.withColumn("_part", F.floor(F.col("_place") * F.col("_parts")))
+    parts = partial.groupBy("_source", "_part", "_left").agg(F.sum("_tokens").alias("_in_part"))
+    running = F.sum("_in_part").over(Window.partitionBy("_source").orderBy("_part"))
+    ends = parts.withColumn("_before", running - F.col("_in_part")).where("_before < _left")
+    ends = cut_lineage(ends.select(F.col("_source").alias("_s"), F.col("_part").alias("_p"), "_before", "_in_part"))
     reached = partial.join(
         hint_if_small(ends, ends.count(), BROADCAST_ROWS),
-        F.col("_source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")),
+        F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")),
+    )
+    fits = F.col("_before") + F.col("_in_part") <= F.col("_left")
+    inside = Window.partitionBy("_source", "_part").orderBy("_place", id_col).rowsBetween(Window.unboundedPreceding, 0)
+    cut = reached.where(~fits).withColumn("_read", F.col("_before") + F.sum("_tokens").over(inside))
+    into_part = F.col("_place") * F.col("_parts") - F.col("_part")
+    return (
+        whole.unionByName(in_order(reached.where(fits), F.col("_before") + into_part * F.col("_in_part")))
+        .unionByName(in_order(cut.where("_read <= _left"), F.col("_read") - F.col("_tokens")))
     )
-    inside = Window.partitionBy("_source", "block").orderBy("rank", id_col).rowsBetween(Window.unboundedPreceding, 0)
-    cut = reached.where("not _fits").withColumn("_read", F.sum("_tokens").over(inside)).where("_read <= _room")
-    return whole.unionByName(reached.where("_fits").select(order)).unionByName(cut.select(order))
