@@ -55,12 +55,15 @@ def pca_scores(z: DataFrame, cols: Sequence[str], k: int = 2) -> DataFrame:
     return out.drop("_vec", "_pcs")
 
 
-def kmeans_assign(z: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42, max_iter: int = 10_000) -> DataFrame:
+def kmeans_assign(
+    z: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42, max_iter: int = 10_000, must_settle: bool = True
+) -> DataFrame:
     """K-means on the given (scaled) columns; adds ``cluster`` (0..k-1).
 
     Lloyd iterations run until no centre moves (beyond rounding), i.e. to a
     fixed point where each row is nearest its own cluster's mean.  Centres
-    that still move after ``max_iter`` iterations are an error.
+    that still move after ``max_iter`` iterations are an error, or with
+    ``must_settle`` off are taken as they are.
     """
     va = VectorAssembler(inputCols=list(cols), outputCol="_vec")
     vec = va.transform(z).persist()
@@ -69,7 +72,7 @@ def kmeans_assign(z: DataFrame, cols: Sequence[str], k: int = 10, seed: int = 42
     # The fit's iterations read the cached vectors; the assignment below is
     # a map-only transform and recomputes them on demand.
     vec.unpersist()
-    if model.summary.numIter >= max_iter:
+    if must_settle and model.summary.numIter >= max_iter:
         raise RuntimeError(f"k-means centres still move after {max_iter} iterations")
     return model.transform(vec).withColumn("cluster", F.col("cluster").cast("int")).drop("_vec")
 
@@ -199,9 +202,10 @@ def average_linkage(
     reduced_leaves = []
     for g in large:
         rows = data.filter(F.col("grp") == F.lit(g))
-        assigned = kmeans_assign(rows, cols, k=reduced_clusters, seed=seed, max_iter=50).withColumnRenamed(
-            "cluster", "centroid"
-        )
+        # Any compact groups will do here, so centres need not come to rest.
+        assigned = kmeans_assign(
+            rows, cols, k=reduced_clusters, seed=seed, max_iter=50, must_settle=False
+        ).withColumnRenamed("cluster", "centroid")
         cents = assigned.groupBy("grp", "centroid").agg(
             F.count(F.lit(1)).alias("weight"), *[F.avg(c).alias(c) for c in cols]
         )

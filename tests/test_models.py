@@ -205,6 +205,16 @@ def test_linkage_reduces_large_groups(spark):
     assert list(small["leaf"]) == list(range(12))
 
 
+def test_linkage_reduces_groups_whose_centres_still_move(spark):
+    """Evenly spaced rows settle slowly: the reduction takes the centres it has reached."""
+    z = spark.range(4000).selectExpr("'g' AS grp", "format_string('%04d', id) AS station_id", "id / 4000 AS a")
+    with pytest.raises(RuntimeError, match="still move"):
+        cluster.kmeans_assign(z, ["a"], k=40, max_iter=50)
+    merges, leaves = cluster.average_linkage(z, "grp", ["a"], exact_limit=100, reduced_clusters=40)
+    assert {r.exact for r in merges.collect()} == {False}
+    assert sorted(r.leaf_pos for r in leaves.collect()) == list(range(4000))
+
+
 def test_rain_trend_test_matches_brute_force(spark, small_dir):
     import duckdb
 
