@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.llm import decontamination, exact_dedup, mixing, simhash, toxicity
 from hydrolake.llm.jobs import MAX_EPOCHS, toxicity_training_labels
-from hydrolake.llm.text import rows_without, store_table
+from hydrolake.llm.text import cut_lineage, rows_without, store_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -17,22 +17,41 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return scored.where("predicted = 0").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a 64-bit hash of doc_id and text, since texts may share a doc_id."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of identical texts, that with the largest doc_id."""
-    groups = exact_dedup.exact_duplicates(docs, keep="largest")
-    return rows_without(docs, groups.where("not kept"), "doc_id")
+    """One row of each group of identical texts, with the largest doc_id.
+
+    A row delivered several times stays once; another text under the doc_id
+    of a copy stays.
+    """
+    key = ["doc_id", "text_sha256"]
+    groups = cut_lineage(exact_dedup.exact_duplicates(docs, keep="largest").where("group_size > 1"))
+    repeated = cut_lineage(groups.where("kept").groupBy(key).count().where("count > 1").select(key))
+    marked = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    left = rows_without(marked, groups.where("not kept").select(key).union(repeated), key)
+    once = marked.join(repeated, key, "left_semi").dropDuplicates(key)
+    return left.unionByName(once).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    return rows_without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "doc_id")
+    """One row of each group of near copies, that with the smallest doc_id."""
+    keyed = with_row_key(docs)
+    near = simhash.near_duplicates(keyed, id_col="_row").select("_row", "component_id")
+    members = cut_lineage(near.join(keyed.select("_row", "doc_id"), "_row"))
+    stay = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("_first")).select("_first._row")
+    return rows_without(keyed, members.join(stay, "_row", "left_anti"), "_row").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return rows_without(docs, decontamination.contamination(docs, items).where("n_hit > 0"), "doc_id")
+    keyed = with_row_key(docs)
+    found = decontamination.contamination(keyed, items, id_col="_row").where("n_hit > 0")
+    return rows_without(keyed, found, "_row").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,8 +54,8 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def rows_without(df: DataFrame, ids: DataFrame, key: str, limit: int = 500_000) -> DataFrame:
-    """``df`` without the rows whose ``key`` is in ``ids``, which is broadcast up to ``limit`` rows."""
+def rows_without(df: DataFrame, ids: DataFrame, key: str | list[str], limit: int = 500_000) -> DataFrame:
+    """``df`` without the rows whose ``key`` (one column or several) is in ``ids``, which is broadcast up to ``limit`` rows."""
     ids = cut_lineage(ids.select(key))
     return df.join(hint_if_small(ids, ids.count(), limit), key, "left_anti").select(df.columns)
 

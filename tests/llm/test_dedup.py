@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hydrolake.llm import components, decontamination, exact_dedup, simhash, substring_dedup
 
 # Columns that share names with the operators' own; they must not disturb them.
@@ -210,6 +211,22 @@ def test_repeats_inside_one_text_can_go(spark):
     assert without_removable(texts, got)[3].count(passage) == 1
 
 
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark, tmp_path):
+    """Rows delivered twice stay once, and an id's other text outlives a dropped one."""
+    a, b, c, d = (prose(n, 400) for n in range(20, 24))
+    leak = prose(24, 12)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, rows):
+        return sorted(tuple(r) for r in stage(spark, table(spark, rows, extra=False), str(tmp_path)).collect())
+
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (4, None), (4, "")]
+    assert [(n, t or "") for n, t in left(corpus_pipeline.drop_copies, [*rows, (3, b)])] == [(1, a), (2, c), (3, b), (4, "")]
+    kept = left(corpus_pipeline.drop_near_copies, [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (4, d)])
+    assert [n for n, _ in kept] == [1, 2, 3, 4] and (1, a) in kept and (2, b) in kept
+    assert left(corpus_pipeline.drop_contaminated, [(1, f"{a} {leak}"), (1, b), (2, c)]) == sorted([(1, b), (2, c)])
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
