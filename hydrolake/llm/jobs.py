@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hydrolake.llm import (
     decontamination,
     exact_dedup,
+    filter_audit,
     language_id,
     mixing,
     secrets,
@@ -136,3 +137,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
         F.size(F.filter("spans", lambda s: ~s["live"])).cast("long").alias("n_shared"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
