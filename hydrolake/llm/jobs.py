@@ -12,6 +12,7 @@ from hydrolake.llm import (
     exact_dedup,
     filter_audit,
     language_id,
+    main_text,
     mixing,
     secrets,
     simhash,
@@ -142,3 +143,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from the documents of each language, in every order."""
     return filter_audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without menus, notices, comments and the like: page_id, url, text, n_chars."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
