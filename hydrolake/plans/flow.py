@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import is_valid
 from hydrolake.operators import series, trend
+from hydrolake.plans.sites import sites_first
 from hydrolake.sources.tables import read_table
 
 
@@ -178,3 +179,51 @@ def flow_coverage_report(spark: SparkSession, data_dir: str, stations: list[str]
         F.col("n_months").cast("long").alias("n_months"),
         gap.alias("gap_months"),
     )
+
+
+def drought_events(monthly: DataFrame, value: str = "streamflow", low_quantile: float = 0.25) -> DataFrame:
+    """Unbroken runs of months below the station's usual low of that calendar month.
+
+    The low is the ``low_quantile`` (linearly interpolated) of the station's
+    values in the same month of all years.  An absent month ends a run.
+    """
+    # One shuffle by station serves both windows.
+    rows = monthly.select("station_id", "month_end", value).repartition("station_id")
+    low = F.percentile(value, F.lit(low_quantile)).over(Window.partitionBy("station_id", F.month("month_end")))
+    dry = rows.withColumn("_low", low).filter(F.col(value) < F.col("_low"))
+    in_order = Window.partitionBy("station_id").orderBy("month_end")
+    run = F.year("month_end") * 12 + F.month("month_end") - F.row_number().over(in_order)
+    missing = (F.col("_low") - F.col(value)) * F.day("month_end")
+    return (
+        dry.withColumn("_run", run)
+        .groupBy("station_id", "_run")
+        .agg(
+            F.min("month_end").alias("start_month"),
+            F.max("month_end").alias("end_month"),
+            F.count(F.lit(1)).alias("n_months"),
+            F.sum(missing).alias("deficit_ml"),
+        )
+        .drop("_run")
+    )
+
+
+def flow_drought_events(spark: SparkSession, data_dir: str, stations: list[str] | None = None) -> DataFrame:
+    """Droughts of every station: months of unusually low flow for the season, with the missing volume.
+
+    Columns: station_id STRING, start_month DATE, end_month DATE, n_months BIGINT, deficit_ml DOUBLE.
+    """
+    return drought_events(flow_monthly_series(spark, data_dir, stations=stations))
+
+
+def regional_flow_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal Mann-Kendall test of monthly flow over whole drainage divisions.
+
+    The stations' statistics and variances add up, so a division is tested as
+    one region.  Stations without a site row or a division are left out.
+
+    Columns: drainage_division STRING, n_stations BIGINT, n_increasing BIGINT, n_decreasing BIGINT, s
+        DOUBLE, var_s DOUBLE, z DOUBLE, trend STRING.
+    """
+    tests = flow_trend_test(spark, data_dir)
+    regions = sites_first(spark, data_dir).select("station_id", "drainage_division").dropna()
+    return trend.regional_trend(tests.join(regions, "station_id"), "drainage_division")

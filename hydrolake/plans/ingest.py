@@ -10,14 +10,14 @@ folder in place of the raw one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydrolake.functions.columns import SOIL_FEATURES, masked
 from hydrolake.operators.series import distinct_days
 from hydrolake.session import run_dir
 from hydrolake.sources.snapshots import newest_snapshot, write_snapshot
-from hydrolake.sources.tables import read_table
+from hydrolake.sources.tables import read_table, write_table
 from hydrolake.streaming.merge import content_name, merge_deliveries, read_current
 
 
@@ -100,3 +100,40 @@ def merge_flow_revisions(
     deliveries = read_table(spark, data_dir, "flow_daily")
     merge_deliveries(spark, deliveries, table, batch_id or content_name(deliveries))
     return read_current(spark, table)
+
+
+def delivery_ledger(deliveries: DataFrame) -> DataFrame:
+    """What each day's deliveries brought: station-days that are new, changed or the same as before.
+
+    A delivery is known by its load day and rows, not by a batch name, and
+    equal rows count once, so sending one again changes nothing.
+    """
+    # The UTC day, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    rows = deliveries.select("station_id", "date", "streamflow", "loaded_at").distinct()
+    # A null value ranks lowest.
+    latest = F.max(F.struct("loaded_at", masked("streamflow").alias("value")))
+    brought = rows.groupBy(day.alias("delivery"), "station_id", "date").agg(
+        F.count(F.lit(1)).alias("_rows"), latest.alias("_latest")
+    )
+    value = F.col("_latest.value")
+    earlier = F.lag(F.struct(value.alias("value"))).over(Window.partitionBy("station_id", "date").orderBy("delivery"))
+    known = brought.withColumn("_earlier", earlier)
+    is_new, same = F.col("_earlier").isNull(), F.col("_earlier.value").eqNullSafe(value)
+    return known.groupBy("delivery").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_if(is_new).alias("n_new"),
+        F.count_if(~is_new & ~same).alias("n_changed"),
+        F.count_if(~is_new & same).alias("n_same"),
+    )
+
+
+def flow_delivery_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for every streamflow delivery, written as a table.
+
+    Columns: delivery DATE, n_rows BIGINT, n_days BIGINT, n_new BIGINT, n_changed BIGINT, n_same BIGINT.
+    """
+    out = out_dir or run_dir(spark, "delivery_ledger")
+    write_table(delivery_ledger(read_table(spark, data_dir, "flow_daily")), out)
+    return spark.read.parquet(out)

@@ -7,6 +7,8 @@ copies and count once.  Year bounds are inclusive and optional, accepted from
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -260,3 +262,49 @@ def rain_trend_test(spark: SparkSession, data_dir: str, stations: list[str] | No
 
     monthly = series.monthly_mean(rain_days(spark, data_dir, stations=stations), "precipitation")
     return seasonal_mann_kendall(monthly, "precipitation", calendar=True)
+
+
+def duration_maxima(valid: DataFrame, durations: tuple[int, ...]) -> DataFrame:
+    """Each year's largest total over ``durations`` consecutive days: ``station_id, year, duration_days, most``.
+
+    A total needs every one of its days and belongs to the year of the last.
+    """
+    ordered = Window.partitionBy("station_id").orderBy(F.unix_date("date"))
+    totals = {}
+    for days in durations:
+        span = ordered.rangeBetween(1 - days, 0)
+        complete = F.count("precipitation").over(span) == days
+        totals[f"_{days}"] = F.when(complete, F.sum("precipitation").over(span))
+    yearly = valid.withColumns(totals).groupBy("station_id", F.year("date").alias("year"))
+    largest = yearly.agg(*[F.max(c).alias(c) for c in totals])
+    each = F.array(*[F.struct(F.lit(d).alias("duration_days"), F.col(f"_{d}").alias("most")) for d in durations])
+    return largest.select("station_id", "year", F.inline(each)).filter(F.col("most").isNotNull())
+
+
+def rain_design_storms(
+    spark: SparkSession,
+    data_dir: str,
+    durations: tuple[int, ...] = (1, 2, 3, 7),
+    return_years: tuple[int, ...] = (2, 5, 10, 20, 50, 100),
+    stations: list[str] | None = None,
+) -> DataFrame:
+    """How much rain falls within one to seven days once in 2 to 100 years, per station.
+
+    A Gumbel distribution is fitted to the yearly maxima by their mean and
+    standard deviation; a single year gives no level.
+
+    Columns: station_id STRING, duration_days INT, return_years INT, n_years BIGINT, rain_mm DOUBLE.
+    """
+    maxima = duration_maxima(valid_rain(spark, data_dir, stations=stations), durations)
+    fitted = maxima.groupBy("station_id", "duration_days").agg(
+        F.count(F.lit(1)).alias("n_years"), F.avg("most").alias("_mean"), F.stddev_samp("most").alias("_sd")
+    )
+    # Standard deviations above the mean for each return period; the constant is Euler's.
+    factors = [-(math.sqrt(6) / math.pi) * (0.5772156649 + math.log(-math.log(1 - 1 / t))) for t in return_years]
+    levels = F.array(
+        *[F.struct(F.lit(t).alias("return_years"), F.lit(f).alias("_f")) for t, f in zip(return_years, factors)]
+    )
+    level = F.when(F.col("n_years") > 1, F.col("_mean") + F.col("_sd") * F.col("_f"))
+    return fitted.select("*", F.inline(levels)).select(
+        "station_id", "duration_days", "return_years", "n_years", level.alias("rain_mm")
+    )

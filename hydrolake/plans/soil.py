@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrolake.functions.columns import LITHOLOGY, SOIL_FEATURES, feature_label
+from hydrolake.functions.columns import LITHOLOGY, SOIL_FEATURES, feature_label, is_valid
 from hydrolake.operators import cluster, learn, stats
+from hydrolake.operators.neighbours import nearest_rows
 from hydrolake.operators.sites import label_stations
 from hydrolake.plans.sites import sites_first
 from hydrolake.sources.tables import read_table
@@ -241,3 +242,25 @@ def soil_clustered_heatmap(spark: SparkSession, data_dir: str, states: list[str]
     return long.select(
         "grp", "station_id", "leaf_pos", "row_label", "feature", feature_label("feature").alias("feature_label"), "z"
     )
+
+
+def flow_donor_catchments(spark: SparkSession, data_dir: str, donors: int = 5) -> DataFrame:
+    """For every catchment without flow data, the gauged ones most alike in soils and geology.
+
+    A hydrological model of an ungauged catchment can borrow their parameters.
+    Likeness is the distance between z-scores of the twelve soil features over
+    all catchments.  A catchment is gauged if it has a valid day of flow.
+
+    Columns: station_id STRING, rank INT, donor_id STRING, distance DOUBLE.
+    """
+    z = soils_standardized(spark, data_dir)
+    flow = read_table(spark, data_dir, "flow_daily", ["station_id", "streamflow"])
+    gauged = flow.filter(is_valid("streamflow")).select("station_id").distinct()
+    found = nearest_rows(
+        z.join(gauged, "station_id", "left_anti"),
+        z.join(gauged, "station_id", "left_semi"),
+        "station_id",
+        SOIL_FEATURES,
+        donors,
+    )
+    return found.withColumnRenamed("donor", "donor_id")
