@@ -123,7 +123,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credential-like spans per document, with the number that look live.
 
-    Columns: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_shared.
+    Columns: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live,
+    n_shared, and in how many documents (``repositories``) and sources
+    (``owners``) the document's most copied value stands.
     """
     found = secrets.scan_secrets(_table(spark, data_dir, "documents"))
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
@@ -137,6 +139,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         written.alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
         F.size(F.filter("spans", lambda s: ~s["live"])).cast("long").alias("n_shared"),
+        *(F.coalesce(F.array_max(F.col(f"spans.{n}")), F.lit(0)).alias(n) for n in ("repositories", "owners")),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrolake.llm.text import cut_lineage
@@ -18,50 +18,47 @@ KINDS = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 
-_NO_SPANS = "array<struct<kind:string,start:int,stop:int,value:string>>"
 
+def _pieces(text: Column, kind: str) -> Column:
+    """A text cut at the matches of one kind: the length before each match, its own length and its value.
 
-def _spans(text: Column, kind: str) -> Column:
-    """Spans of one kind with code-point offsets, from the pieces between the matches."""
-    pattern, group, least = KINDS[kind]
-    none = F.array().cast(_NO_SPANS)
-    pieces = F.arrays_zip(
-        F.split(text, pattern).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
+    The last piece is the text behind the last match, without a length of its own.
+    """
+    pattern, group, _ = KINDS[kind]
+    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    cut = F.arrays_zip(
+        F.transform(F.split(text, pattern), F.length).alias("gap"),
+        F.transform(whole, F.length).alias("hit"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
+    return F.when(text.rlike(pattern), cut)
 
-    def step(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + F.length(piece["gap"])
-        stop = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), piece["value"].alias("value")
-        )
-        found = F.length(piece["value"]) >= least
-        return F.struct(
-            stop.alias("at"), F.when(found, F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans")
-        )
 
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+def text_pieces(text: Column) -> Column:
+    """One entry per kind of credential that a text holds, with the text cut at its matches; null has none."""
+    kinds = [
+        F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), F.lit(least).alias("least"), _pieces(text, kind).alias("pieces"))
+        for rank, (kind, (_, _, least)) in enumerate(KINDS.items())
+    ]
+    return F.filter(F.array(*kinds), lambda k: k["pieces"].isNotNull())
 
 
-def secret_spans(text: Column) -> Column:
-    """All credential-like spans of a text, by start and then kind; a null text has none.
+def placed_spans(rows: DataFrame, row_col: str, pieces_col: str) -> DataFrame:
+    """The credential-like spans that ``text_pieces`` cut out, one row each.
 
-    Matches are leftmost and non-overlapping per kind; ``start`` and ``stop``
-    (exclusive) count code points.
+    Columns: ``row_col``, ``kind``, ``rank`` (of the kind), ``start``,
+    ``stop`` (exclusive) and ``value``.  Matches are leftmost and
+    non-overlapping per kind.  Positions count code points and are running
+    sums over the pieces, so very many spans take no longer per span.
     """
-    text = F.coalesce(text, F.lit(""))
-    order = {kind: n for n, kind in enumerate(KINDS)}
-    ranked = [
-        F.transform(
-            _spans(text, kind),
-            lambda s, n=n: F.struct(s["start"].alias("start"), F.lit(n).alias("rank"), s["stop"], s["kind"], s["value"]),
-        )
-        for kind, n in order.items()
-    ]
-    return F.array_sort(F.concat(*ranked))
+    kinds = rows.select(row_col, F.inline(pieces_col))
+    pieces = kinds.select(row_col, "kind", "rank", "least", F.posexplode("pieces").alias("place", "piece"))
+    so_far = Window.partitionBy(row_col, "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    stop = F.sum(F.col("piece.gap") + F.coalesce("piece.hit", F.lit(0))).over(so_far)
+    placed = pieces.withColumn("stop", stop).where(F.length("piece.value") >= F.col("least"))
+    return placed.select(
+        row_col, "kind", "rank", (F.col("stop") - F.col("piece.hit")).alias("start"), "stop", F.col("piece.value").alias("value")
+    )
 
 
 def spans_text(spans: Column) -> Column:
@@ -85,62 +82,37 @@ def scan_secrets(
     distinct ones hold the same value anywhere in the corpus, and ``live``:
     fewer than ``shared_owners`` owners hold it and it has at least
     ``least_characters`` different characters.  Rows without spans get an
-    empty array.  A null owner counts as no owner.  Ids should be unique:
-    rows that repeat an id share the spans of all of them.
+    empty array, and an empty table an empty result.  A null owner counts as
+    no owner.  Rows that repeat an id keep their own spans.
 
-    The texts are scanned once; what is shuffled is a hash per candidate.
+    The texts are scanned once; what is shuffled are the candidates.
     Distinct owners are counted after merging equal (value, owner) pairs in
-    each task, so a value found in a third of all documents stays cheap.
+    each task, and the counts are stored before they are joined, so adaptive
+    execution can split the join where one value stands in a third of all
+    documents.
     """
-    found = cut_lineage(
+    rows = cut_lineage(
         docs.select(
+            F.monotonically_increasing_id().alias("_row"),
             F.col(id_col).alias("_id"),
             F.col(repository).alias("_repository"),
             F.col(owner).alias("_owner"),
-            F.transform(
-                secret_spans(F.col(text_col)),
-                lambda s: F.struct(
-                    s["start"].alias("start"),
-                    s["rank"].alias("rank"),
-                    s["stop"].alias("stop"),
-                    s["kind"].alias("kind"),
-                    F.unhex(F.md5(s["value"].cast("binary"))).alias("value_hash"),
-                    F.size(F.array_distinct(F.split(s["value"], ""))).alias("characters"),
-                ),
-            ).alias("_spans"),
-        )
-    )
-    each = found.where(F.size("_spans") > 0).select("_id", "_repository", "_owner", F.inline("_spans"))
-    by_owner = each.groupBy("value_hash", "_owner").agg(F.lit(1).alias("_one")).groupBy("value_hash").agg(
-        F.count("_owner").alias("owners")
-    )
-    by_repository = (
-        each.groupBy("value_hash", "_repository")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("value_hash")
-        .agg(F.count("_repository").alias("repositories"))
-    )
-    weighed = (
-        each.join(by_owner.join(by_repository, "value_hash"), "value_hash")
-        .groupBy("_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(
-                    F.struct(
-                        "start",
-                        "rank",
-                        "stop",
-                        "kind",
-                        F.lower(F.hex("value_hash")).alias("value_hash"),
-                        "repositories",
-                        "owners",
-                        ((F.col("owners") < shared_owners) & (F.col("characters") >= least_characters)).alias("live"),
-                    )
-                )
-            ).alias("spans")
+            text_pieces(F.col(text_col)).alias("_pieces"),
         )
     )
-    return found.select("_id").join(weighed, "_id", "left").select(
+    spans = placed_spans(rows, "_row", "_pieces").withColumn("value_hash", F.md5(F.col("value").cast("binary")))
+    spans = cut_lineage(spans.withColumn("characters", F.size(F.array_distinct(F.split("value", "")))).drop("value"))
+    held = spans.select("_row", "value_hash").join(rows.select("_row", "_repository", "_owner"), "_row")
+
+    def holders(of: str, name: str) -> DataFrame:
+        pairs = held.groupBy("value_hash", of).agg(F.lit(1).alias("_one"))
+        return pairs.groupBy("value_hash").agg(F.count(of).alias(name))
+
+    counts = cut_lineage(holders("_owner", "owners").join(holders("_repository", "repositories"), "value_hash"))
+    live = (F.col("owners") < shared_owners) & (F.col("characters") >= least_characters)
+    span = F.struct("start", "rank", "stop", "kind", "value_hash", "repositories", "owners", live.alias("live"))
+    weighed = spans.join(counts, "value_hash").groupBy("_row").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+    return rows.select("_row", "_id").join(weighed, "_row", "left").select(
         F.col("_id").alias(id_col),
         F.coalesce("spans", F.array().cast(weighed.schema["spans"].dataType)).alias("spans"),
     )
