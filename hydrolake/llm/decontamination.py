@@ -10,6 +10,7 @@ from hydrolake.llm.text import cut_lineage, hint_if_small, store_table, word_arr
 # Largest lookup table of benchmark terms or phrases that is broadcast; beyond
 # it the corpus tokens are shuffled to the terms instead.
 BROADCAST_ROWS = 500_000
+BROADCAST_WORDS = 5_000_000  # words and item ids of a table of phrases
 
 # Stands behind the last word of every document and is no word itself, so the
 # index also holds each document's length.
@@ -53,15 +54,19 @@ def build_index(
     whose position is its length.
     """
     wanted = terms.select("term").union(docs.sparkSession.createDataFrame([(END,)], "term string"))
-    wanted = hint_if_small(wanted, terms.count() + 1, BROADCAST_ROWS)
     first = F.greatest(F.col("_pos") - context, F.lit(0))
     around = F.when(
         F.col("_term") != END, F.slice("_words", first + 1, F.col("_pos") - first + context + 1)
     )
-    hits = _tokens(docs, id_col, text_col).join(wanted, F.col("_term") == F.col("term"))
-    postings = hits.select(
-        "term", F.col("_id").alias("id"), F.col("_pos").alias("pos"), around.alias("around"), first.alias("around_pos")
-    )
+    tokens = _tokens(docs, id_col, text_col)
+    posting = [F.col("_id").alias("id"), F.col("_pos").alias("pos"), around.alias("around"), first.alias("around_pos")]
+    if terms.count() < BROADCAST_ROWS:
+        # The few tokens that match get their surroundings after the join, which shuffles nothing.
+        postings = tokens.join(F.broadcast(wanted), F.col("_term") == F.col("term")).select("term", *posting)
+    else:
+        # Every token takes its surroundings along, so that no whole text is shuffled.
+        cut = tokens.select("_term", *posting)
+        postings = cut.join(wanted, F.col("_term") == F.col("term")).select("term", "id", "pos", "around", "around_pos")
     return store_table(postings, "postings")
 
 
@@ -75,7 +80,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int | None = None)
     stand within ``slack`` words of the rarest one, in any order, are
     returned as well (``exact`` false); the index needs that much context.
     """
-    joined = index.where(F.col("term") != END).join(hint_if_small(phrases, phrases.count(), BROADCAST_ROWS), "term")
+    held = phrases.agg(F.sum(F.size("phrase") + F.size("items"))).first()[0] or 0
+    joined = index.where(F.col("term") != END).join(hint_if_small(phrases, held, BROADCAST_WORDS), "term")
     start = F.col("pos") - F.col("offset")
     length = F.size("phrase")
     inside = start >= F.col("around_pos")
@@ -112,6 +118,7 @@ def contamination(
     item_id: str = "item_id",
     item_text: str = "text",
     width: int = 10,
+    slack: int | None = None,
 ) -> DataFrame:
     """Words of each document that lie inside passages of the benchmark items.
 
@@ -121,6 +128,10 @@ def contamination(
     either side.  Without items nothing is hit.  Rows that repeat an id are
     reported once, with the words of the longest.
 
+    With ``slack`` the column ``near_items`` lists the items of which all
+    words of a window stand within ``slack`` words of its rarest one, in
+    another order or with words between them.
+
     The corpus is scanned twice and its texts are never shuffled: once to
     count the benchmark's words, once to store the postings of the rarest
     word of every window.
@@ -129,24 +140,34 @@ def contamination(
     terms = phrases.select(F.explode("phrase").alias("term")).distinct()
     counts = cut_lineage(term_counts(docs, cut_lineage(terms), id_col, text_col))
     phrases = cut_lineage(with_rarest_term(phrases, counts))
-    index = build_index(docs, phrases.select("term").distinct(), width - 1, id_col, text_col)
+    index = build_index(docs, phrases.select("term").distinct(), max(width - 1, slack or 0), id_col, text_col)
 
-    found = find_phrases(index, phrases)
+    every = find_phrases(index, phrases, slack)
+    found = every.where("exact")
     covered = found.groupBy("id", "start").agg(F.max(F.col("start") + F.col("words")).alias("stop"))
     before = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.coalesce(F.max("stop").over(before), F.lit(0))
     hit = covered.select("id", F.greatest(F.col("stop") - F.greatest("start", seen), F.lit(0)).alias("_new"))
     hit = hit.groupBy("id").agg(F.sum("_new").alias("n_hit"))
-    held = found.select("id", F.explode("items").alias("item")).groupBy("id").agg(
-        F.array_sort(F.collect_set("item")).alias("items")
-    )
+
+    def items_of(places: DataFrame, name: str) -> DataFrame:
+        each = places.select("id", F.explode("items").alias("item"))
+        return each.groupBy("id").agg(F.array_sort(F.collect_set("item")).alias(name))
+
+    held = items_of(found, "items")
     lengths = index.where(F.col("term") == END).groupBy("id").agg(F.max("pos").cast("long").alias("n_words"))
     none = F.array().cast(held.schema["items"].dataType)
-    return lengths.join(hit.join(held, "id"), "id", "left").select(
+    result = lengths.join(hit.join(held, "id"), "id", "left")
+    near = []
+    if slack is not None:
+        result = result.join(items_of(every.where(~F.col("exact")), "near_items"), "id", "left")
+        near = [F.coalesce("near_items", none).alias("near_items")]
+    return result.select(
         F.col("id").alias(id_col),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"),
+        *near,
     )
 
 

@@ -28,6 +28,7 @@ LANGUAGE_FOLDS = 4
 LANGUAGE_HELD_OUT = 2
 TOKEN_LIMIT = 2048
 MAX_EPOCHS = 2.0
+NEAR_WORDS = 12
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,9 +78,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items.
 
-    Columns: doc_id, n_words, n_hit, n_items, items_sha256, contaminated, items.
+    Columns: doc_id, n_words, n_hit, n_items, items_sha256, contaminated,
+    items, and ``near_items``: items whose words stand close together but not
+    as they are written.
     """
-    found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    documents, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    found = decontamination.contamination(documents, items, slack=NEAR_WORDS)
     return found.select(
         "doc_id",
         "n_words",
@@ -88,6 +92,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         decontamination.items_digest(F.col("items")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "items",
+        "near_items",
     )
 
 

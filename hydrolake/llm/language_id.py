@@ -15,6 +15,7 @@ from hydrolake.session import ship_package
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
+GRAMS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,16 @@ def ngram_buckets(texts: list[str], buckets: int) -> Iterator[tuple[np.ndarray,
         yield (mixed % np.uint32(buckets))[inside[: len(mixed)]], sizes - (n - 1)
 
 
+def add_scores(total: np.ndarray, log_probability: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> None:
+    """Add to each text's row of ``total`` the log-probabilities of its n-grams, which lie end to end."""
+    ends = np.cumsum(sizes)
+    for start in range(0, len(grams), GRAMS_AT_ONCE):
+        part = log_probability[grams[start : start + GRAMS_AT_ONCE]]
+        first, last = np.searchsorted(ends, [start, start + len(part) - 1], side="right")
+        begins = np.concatenate(([0], ends[first:last] - start))
+        total[first : last + 1] += np.add.reduceat(part, begins, axis=0, dtype=np.float64)
+
+
 def train(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -59,14 +70,15 @@ def train(
     """Fit the model on about ``texts_per_language`` whole texts of each language.
 
     The sample is drawn by a hash of the id, so it is the same on every run.
-    Rows without text or language teach nothing.  The n-gram table has
-    ``buckets`` rows and a column per language, and is all the driver holds.
+    Rows without text or language teach nothing; without any other row the
+    model knows no language and calls every text ``und``.  The n-gram table
+    has ``buckets`` rows and a column per language, and is all the driver holds.
     """
     ship_package(docs.sparkSession)
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     if not sizes:
-        raise ValueError("no text has a language to learn from")
+        return LanguageModel([UNDETERMINED], np.zeros((buckets, 1), dtype=np.float32), np.zeros(1))
     languages = sorted(sizes)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / sizes[k]))])
     drawn = F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) < share[F.col(lang_col)] * 1_000_003
@@ -100,7 +112,8 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     """``id_col``, ``lang_pred`` and ``score``, the language's probability under the model.
 
     Null texts and texts without a letter are ``und`` with score 0.  Whole
-    texts are scored; a task holds a few megabytes of text at a time.
+    texts are scored, ``GRAMS_AT_ONCE`` n-grams at a time.  Repeated rows stay,
+    and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     shared = broadcast_value(docs.sparkSession, model)
@@ -112,7 +125,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         for part, texts in text_slices(batches, "text", 1_000_000):
             total = np.tile(fitted.log_prior, (len(texts), 1))
             for grams, sizes in ngram_buckets([t or "" for t in texts], fitted.log_probability.shape[0]):
-                total += np.add.reduceat(fitted.log_probability[grams], np.cumsum(sizes) - sizes, axis=0, dtype=np.float64)
+                add_scores(total, fitted.log_probability, grams, sizes)
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             known = part.column("known").to_numpy(zero_copy_only=False).astype(bool)

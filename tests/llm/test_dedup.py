@@ -140,6 +140,18 @@ def test_contamination(spark):
     assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got} == brute_contamination(texts, items, 10)
 
 
+@pytest.mark.parametrize("small", [0, 500_000])
+def test_contamination_by_reordered_passages(spark, monkeypatch, small):
+    """With and without a broadcast of the terms; one text holds the item's words in another order."""
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", small)
+    item = prose(30, 10)
+    turned = " ".join(item.split()[5:] + ["and"] + item.split()[:5])
+    docs = table(spark, [(1, f"{prose(31, 300)} {item} x"), (2, f"{prose(32, 300)} {turned} x"), (3, prose(33, 300))])
+    items = spark.createDataFrame([(8, item)], "item_id long, text string")
+    got = decontamination.contamination(docs, items, slack=12).collect()
+    assert {r.doc_id: (r.n_hit, r.items, r.near_items) for r in got} == {1: (10, [8], []), 2: (0, [], [8]), 3: (0, [], [])}
+
+
 def test_proximity_finds_reordered_words(spark):
     docs = table(spark, [(1, "one two rare four"), (2, "four x rare one y two"), (3, "rare one two")])
     phrases = spark.createDataFrame([(["one", "two", "rare", "four"], [5], "rare", 2)], "phrase array<string>, items array<long>, term string, offset int")
