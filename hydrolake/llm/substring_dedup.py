@@ -106,13 +106,15 @@ def repeated_passages(
     passages go, every chunk still stands where it came first.  Null and empty
     texts have no passages.  Ids are unique.
 
-    Pairs are merged by digest inside each task before the shuffle, and the
-    repeated ones are found by a join, which adaptive execution splits where
-    one passage stands in very many texts.
+    Pairs are merged by digest inside each task before the shuffle.  The
+    repeated digests are stored before they are joined to the pairs, so that
+    adaptive execution can split the join where one passage stands in very
+    many texts.
     """
     table = store_table(chunk_pairs(docs, id_col, text_col), "chunks")
     shared = table.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("times"))
-    found = table.join(shared.where("times > 1").drop("times"), "digest").select(
+    shared = store_table(shared.where("times > 1").drop("times"), "repeated_chunks")
+    found = table.join(shared, "digest").select(
         "id", "start", "stop", "first_id", (F.col("again") | (F.col("first_id") != F.col("id"))).alias("removable")
     )
     in_text = Window.partitionBy("id").orderBy("start")

@@ -7,7 +7,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -26,7 +26,7 @@ BLOCK = 512
 
 
 class Stems(dict[str, tuple[str, ...]]):
-    """The beginnings of words, up to the whole word if it is short, remembered per word.
+    """The beginnings of words and the whole words, remembered per word.
 
     With ``known``, only those beginnings count.
     """
@@ -35,7 +35,7 @@ class Stems(dict[str, tuple[str, ...]]):
         self.known = known
 
     def __missing__(self, word: str) -> tuple[str, ...]:
-        found = dict.fromkeys(word[:size] for size in STEMS)
+        found = dict.fromkeys([*(word[:size] for size in STEMS), word])
         self[word] = stems = tuple(found if self.known is None else filter(self.known.__contains__, found))
         return stems
 
@@ -99,15 +99,34 @@ class BlockMaxIndex:
         return [(cosine, self.order[-place]) for cosine, place in sorted(best, reverse=True)]
 
 
+def fit_logistic(x: np.ndarray, labels: np.ndarray) -> dict[str, float]:
+    """Slope and offset of the logistic curve through 0/1 labels, by Newton steps; a weak prior keeps them near 1 and 0."""
+    values = np.array([1.0, 0.0])
+    if len(np.unique(labels)) < 2:
+        return {"slope": 1.0, "offset": 0.0}
+    rows = np.column_stack([x, np.ones(len(x))])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(rows @ values, -30, 30)))
+        slope = rows.T @ (labels - p) - (values - [1.0, 0.0])
+        values = values + np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.eye(2), slope)
+    return {"slope": max(float(values[0]), 0.1), "offset": float(values[1])}
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples behind an index, the terms' rarity, and the rate among texts without any term."""
+    """Labelled examples behind an index, the terms' rarity, and the rate among texts without any term.
+
+    ``slope`` and ``offset`` turn the log-odds of the votes into calibrated ones.
+    """
 
     index: BlockMaxIndex
     ids: list[int]
     toxic: np.ndarray
     rarity: dict[str, float]
     base_rate: float
+    neighbours: int
+    slope: float = 1.0
+    offset: float = 0.0
 
     def stems(self) -> Stems:
         """A memory of words for scoring texts in one task."""
@@ -119,18 +138,36 @@ class ToxicityModel:
         size = math.sqrt(sum(w * w for w in raw.values()))
         return {term: w / size for term, w in raw.items()}
 
-    def score(self, text: str, stems: Stems, k: int) -> tuple[float, list[int]]:
-        """Toxicity from 0 to 1 and the ids of the examples that speak for it.
-
-        Each of the ``k`` nearest examples votes with the inverse of its
-        distance, and the base rate has one vote of distance 1.
-        """
-        near = self.index.nearest(self.vector(text, stems), k)
+    def log_odds(self, near: list[tuple[float, int]]) -> float:
+        """What examples vote, each with the inverse of its distance; the base rate has one vote of distance 1."""
         votes = np.array([1 / (1.05 - min(cosine, 1.0)) for cosine, _ in near])
         labels = np.array([self.toxic[n] for _, n in near])
-        return float((votes @ labels + self.base_rate) / (votes.sum() + 1)) if near else self.base_rate, [
-            self.ids[n] for _, n in near
-        ]
+        share = float((votes @ labels + self.base_rate) / (votes.sum() + 1))
+        share = min(max(share, 1e-6), 1 - 1e-6)
+        return math.log(share / (1 - share))
+
+    def score(self, text: str, stems: Stems) -> tuple[float, list[int]]:
+        """Toxicity from 0 to 1 and the ids of the examples that speak for it."""
+        near = self.index.nearest(self.vector(text, stems), self.neighbours)
+        if not near:
+            return self.base_rate, []
+        odds = self.slope * self.log_odds(near) + self.offset
+        return 1 / (1 + math.exp(-min(max(odds, -30.0), 30.0))), [self.ids[n] for _, n in near]
+
+    def calibrated(self, vectors: list[dict[str, float]], examples: int) -> ToxicityModel:
+        """The model with log-odds fitted to the labels of about ``examples`` of its own texts.
+
+        Each is scored by its neighbours without itself, and a logistic curve
+        is fitted to the outcome.  Labels of one kind alone leave the votes as they are.
+        """
+        step = max(1, len(vectors) // examples)
+        odds, labels = [], []
+        for n in range(0, len(vectors), step):
+            near = [(c, m) for c, m in self.index.nearest(vectors[n], self.neighbours + 1) if m != n]
+            if near:
+                odds.append(self.log_odds(near[: self.neighbours]))
+                labels.append(self.toxic[n])
+        return replace(self, **fit_logistic(np.array(odds), np.array(labels)))
 
 
 def train(
@@ -140,15 +177,18 @@ def train(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 12_000,
-    max_terms: int = 4_000,
     least_association: float = 40.0,
+    neighbours: int = 15,
+    calibration_examples: int = 1_500,
 ) -> ToxicityModel:
     """Learn from about ``max_examples`` labelled texts, drawn by a hash of their ids.
 
-    The terms are those whose presence goes with the label (chi-squared of at
-    least ``least_association``), ``max_terms`` at most: in long texts the
-    other words would drown the few that matter.  Labels other than 0 and 1
-    and labels without a text teach nothing.
+    The terms are all those whose presence goes with the label (chi-squared of
+    at least ``least_association``): in long texts the other words would drown
+    the few that matter.  The ``neighbours`` nearest examples vote on a text,
+    and ``calibration_examples`` of the examples turn the votes into
+    probabilities.  Labels other than 0 and 1 and labels without a text teach
+    nothing.
     """
     ship_package(docs.sparkSession)
     known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("toxic"))
@@ -185,12 +225,10 @@ def train(
         .where(held < total)
         .select("term", held.alias("held"), association.alias("association"))
         .where(F.col("association") >= least_association)
-        .orderBy(F.desc("association"), "term")
-        .limit(max_terms)
         .collect()
     )
     rarity = {r["term"]: 1 + math.log(total / r["held"]) for r in chosen}
-    blank = ToxicityModel(BlockMaxIndex([]), [], np.zeros(0), rarity, 0.0)
+    blank = ToxicityModel(BlockMaxIndex([]), [], np.zeros(0), rarity, 0.0, neighbours)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stems = blank.stems()
@@ -211,21 +249,25 @@ def train(
     rows.sort(key=lambda r: r["id"])
     marked = [r for r in rows if r["terms"]]
     plain = [r["toxic"] for r in rows if not r["terms"]]
+    held = [dict(zip(r["terms"], r["weights"])) for r in marked]
     return ToxicityModel(
-        BlockMaxIndex([dict(zip(r["terms"], r["weights"])) for r in marked]),
+        BlockMaxIndex(held),
         [r["id"] for r in marked],
         np.array([r["toxic"] for r in marked], dtype=float),
         rarity,
-        min(0.49, (sum(plain) + 0.1) / (len(plain) + 1)),
-    )
+        # One more text of the overall rate stands for what the examples do not show.
+        (sum(plain) + toxic / max(total, 1)) / (len(plain) + 1),
+        neighbours,
+    ).calibrated(held, calibration_examples)
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", neighbours: int = 15) -> DataFrame:
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``evidence``.
 
     ``evidence`` lists the ids of the nearest examples.  Whole texts are
     scored; null counts as empty and, like every text without a known term,
-    gets the base rate.  Input columns of those names are replaced.
+    gets the base rate.  Input columns of those names are replaced; repeated
+    rows stay, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("score", "predicted", "evidence")
@@ -235,7 +277,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
         fitted: ToxicityModel = shared.value
         stems = fitted.stems()
         for part, texts in text_slices(batches, text_col):
-            scored = [fitted.score(t or "", stems, neighbours) for t in texts]
+            scored = [fitted.score(t or "", stems) for t in texts]
             scores = np.array([s for s, _ in scored])
             yield pa.RecordBatch.from_arrays(
                 [

@@ -15,10 +15,11 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrolake.llm.text import cut_lineage
+from hydrolake.llm.text import cut_lineage, hint_if_small
 from hydrolake.session import run_dir, ship_package
 
 RECORD_URN = "urn:page:"
+BROADCAST_ROWS = 500_000
 END = b"\r\n\r\n"
 RECORD_FIELDS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -161,7 +162,11 @@ def write_archives(
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one
     with the smallest id is stored; the others become revisits of it.  A null
     payload is empty, a null address is left out.  Returns the finished files
-    (``file``, ``records``).  Ids are unique longs.
+    (``file``, ``records``); an empty table gives none.  Ids are unique longs:
+    a row delivered twice is written twice.
+
+    The payloads stay where they are read unless more than ``BROADCAST_ROWS``
+    different ones repeat.
 
     Each task attempt writes a file of its own name, and only the files of
     successful attempts are listed, so lost executors leave no double records.
@@ -172,8 +177,8 @@ def write_archives(
         F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload")
     ).withColumn("sha1", F.sha1("payload"))
     shared = rows.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("sha1")
-    originals = shared.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = rows.join(originals, "sha1", "left").select(
+    originals = cut_lineage(shared.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    placed = rows.join(hint_if_small(originals, originals.count(), BROADCAST_ROWS), "sha1", "left").select(
         "page_id",
         "url",
         "payload",

@@ -239,6 +239,20 @@ def test_rows_that_share_an_id_are_dropped_one_by_one(spark, tmp_path):
     assert left(corpus_pipeline.drop_contaminated, [(1, f"{a} {leak}"), (1, b), (2, c)]) == sorted([(1, b), (2, c)])
 
 
+def test_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
+    """Inputs named like the stages' own results come out unchanged, and empty tables pass."""
+    schema = "doc_id long, score string, predicted string, text string, text_sha256 string, fingerprint int, id int"
+    rows = [(n, f"s{n}", "p", prose(n, 300), "h", n, 7) for n in range(40, 46)]
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([(n, n % 2) for n in range(40, 46)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(1, 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns and set(map(tuple, left.collect())) <= set(rows), name
+        assert name == "toxicity" or left.count() == len(rows)
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
