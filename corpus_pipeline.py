@@ -13,8 +13,11 @@ from hydrolake.llm.text import cut_lineage, rows_without, store_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below one half."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = toxicity.with_toxicity(docs, toxicity.train(docs, toxicity_training_labels(labels)))
-    return scored.where("predicted = 0").select(docs.columns)
+    model = toxicity.train(docs, toxicity_training_labels(labels))
+    # Columns keep their place under other names, as the scores would replace some.
+    numbered = docs.toDF(*(f"_{n}" for n in range(len(docs.columns))))
+    scored = toxicity.with_toxicity(numbered, model, text_col=f"_{docs.columns.index('text')}")
+    return scored.where("predicted = 0").select(numbered.columns).toDF(*docs.columns)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -28,10 +31,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     A row delivered several times stays once; another text under the doc_id
     of a copy stays.
     """
-    key = ["doc_id", "text_sha256"]
-    groups = cut_lineage(exact_dedup.exact_duplicates(docs, keep="largest").where("group_size > 1"))
+    key = ["doc_id", "_digest"]
+    copies = exact_dedup.exact_duplicates(docs, keep="largest").withColumnRenamed("text_sha256", "_digest")
+    groups = cut_lineage(copies.where("group_size > 1"))
     repeated = cut_lineage(groups.where("kept").groupBy(key).count().where("count > 1").select(key))
-    marked = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     left = rows_without(marked, groups.where("not kept").select(key).union(repeated), key)
     once = marked.join(repeated, key, "left_semi").dropDuplicates(key)
     return left.unionByName(once).select(docs.columns)
