@@ -6,7 +6,6 @@ code generation wherever they are used.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,24 +111,30 @@ def feature_label(name: str | Column) -> Column:
 
 
 def fixed_decimals(c: str | Column, decimals: int) -> Column:
-    """A number as text with ``decimals`` places, rounded as Python does.
+    """A number as text with ``decimals`` places (0 to 2), rounded as Python does.
 
-    Python rounds the exact binary value half-to-even, while Java's
-    ``format_string`` rounds the shortest decimal form half-up, so the two
-    disagree on values such as 14.25.  Captions follow the Python rule; this
-    is a vectorised pandas function applied to small result tables only.
+    Python rounds the exact binary value half-to-even, while Spark's own
+    formatting rounds the shortest decimal form half-up, so the two disagree
+    on values such as 14.25 and 0.15.  Here the fraction is scaled by a power
+    of two, which is exact, and rounded in whole numbers.  NaN gives null;
+    values from 2^53 on are beyond the range.
     """
-    from pyspark.sql import SparkSession
-
-    from hydrolake.session import ship_package
-
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        ship_package(active)
-    spec = f"{{:.{int(decimals)}f}}"
-
-    @F.pandas_udf("string")
-    def fmt(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: None if pd.isna(v) else spec.format(v))
-
-    return fmt(_col(c))
+    x = _col(c)
+    one, places = 1 << 53, 10**decimals
+    size = F.abs(x)
+    whole = F.floor(size)
+    scaled = (size - whole) * float(one)
+    # Numbers below 1 can have finer bits, which are scaled apart.
+    finer = (scaled - F.floor(scaled)) * float(places)
+    bits = F.floor(scaled) * places + F.floor(finer)
+    digits = F.shiftright(bits, 53)
+    rest = bits.bitwiseAND(F.lit(one - 1))
+    odd = (digits if decimals else whole) % 2 == 1
+    up = (rest > one // 2) | ((rest == one // 2) & ((finer > F.floor(finer)) | odd))
+    digits = digits + up.cast("long")
+    carry = (digits >= places).cast("long")
+    text = (whole + carry).cast("string")
+    if decimals:
+        text = F.concat(text, F.lit("."), F.lpad((digits - carry * places).cast("string"), decimals, "0"))
+    negative = x.cast("string").startswith("-")
+    return F.when(~F.isnan(x), F.concat(F.when(negative, "-").otherwise(""), text))

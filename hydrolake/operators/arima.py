@@ -29,6 +29,8 @@ Z95 = 1.959964
 SEARCH_EDGE = 7.0
 # The search ends when no trial step improves the log-likelihood by this much.
 LEAST_GAIN = 1e-7
+# With more missing months than this a filter over the record is faster than solving for them.
+MOST_GAPS = 100
 
 
 @dataclass
@@ -163,6 +165,53 @@ def _with_unknowns(y: np.ndarray, observed: np.ndarray, order: Order) -> tuple[n
     return filled, difference(np.vstack([pulses, filled]), order)
 
 
+def _filtered_neg_loglik(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Order):
+    """The same likelihood from a Kalman filter that skips missing months.
+
+    Its time grows with the record and not with the gaps.  Missing months
+    among the first ``burn`` ones are unknowns of a regression on the innovations.
+    """
+    burn, k = order.burn, len(params)
+    start = int(np.argmax(observed))
+    y, observed = y[start:], observed[start:]
+    unknown = np.flatnonzero(~observed[:burn])
+    # The levels beside the effect of each unknown early month.
+    columns = np.zeros((len(y), len(unknown) + 1))
+    columns[:, -1] = np.where(observed, y, 0.0)
+    columns[unknown, np.arange(len(unknown))] = -1.0
+    move, load, cov = stationary_state(params, order)
+    r = load.shape[1]
+    pulse = np.zeros(2 * burn + 1)
+    pulse[burn] = 1.0
+    look = np.concatenate([np.zeros(r), -difference(pulse, order)[1:]])
+    look[0] = 1.0
+    trans = np.zeros((k, r + burn, r + burn))
+    trans[:, :r, :r] = move
+    if burn:
+        trans[:, r] = look
+        trans[:, np.arange(r + 1, r + burn), np.arange(r, r + burn - 1)] = 1.0
+    noise = np.zeros_like(trans)
+    noise[:, :r, :r] = load[:, :, None] * load[:, None, :]
+    mean = np.zeros((k, r + burn, columns.shape[1]))
+    mean[:, r:] = columns[:burn][::-1]
+    spread = np.zeros_like(trans)
+    spread[:, :r, :r] = cov
+    products, logdet = np.zeros((k, columns.shape[1], columns.shape[1])), np.zeros(k)
+    for t in range(burn, len(y)):
+        if observed[t]:
+            gain = spread @ look
+            size = gain @ look
+            miss = columns[t] - look @ mean
+            products += miss[:, :, None] * (miss / size[:, None])[:, None, :]
+            logdet += np.log(size)
+            gain /= size[:, None]
+            mean = mean + gain[:, :, None] * miss[:, None, :]
+            spread = spread - gain[:, :, None] * (look @ spread)[:, None, :]
+        mean = trans @ mean
+        spread = trans @ spread @ trans.transpose(0, 2, 1) + noise
+    return products, logdet
+
+
 def neg_loglik(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: Order):
     """Exact negative log-likelihood of the observed levels and its error variance, per candidate.
 
@@ -174,9 +223,13 @@ def neg_loglik(y: np.ndarray, observed: np.ndarray, params: np.ndarray, order: O
 
 
 def _neg_loglik(w: np.ndarray, terms: int, params: np.ndarray, order: Order):
-    products, logdet = _regression(w, params, order)
+    return _concentrated(*_regression(w, params, order), terms)
+
+
+def _concentrated(products: np.ndarray, logdet: np.ndarray, terms: int):
+    """Likelihood and error variance after solving for the unknowns, whose columns come before the levels."""
     rss = products[:, -1, -1]
-    if len(w) > 1:
+    if products.shape[-1] > 1:
         gaps, cross = products[:, :-1, :-1], products[:, :-1, -1:]
         rss = rss - (cross * np.linalg.solve(gaps, cross)).sum(axis=(1, 2))
         logdet = logdet + np.linalg.slogdet(gaps)[1]
@@ -200,7 +253,11 @@ def fit(y: np.ndarray, observed: np.ndarray, order: Order):
         return np.zeros(m), 0.0, terms
     w[-1] /= scale
 
+    many_gaps = len(w) - 1 > MOST_GAPS
+
     def cost(x: np.ndarray) -> np.ndarray:
+        if many_gaps:
+            return _concentrated(*_filtered_neg_loglik(y / scale, observed, np.tanh(x), order), terms)[0]
         return _neg_loglik(w, terms, np.tanh(x), order)[0]
 
     x = np.zeros(m)
@@ -209,7 +266,9 @@ def fit(y: np.ndarray, observed: np.ndarray, order: Order):
         rough = (innovations(w[-1:], grid, order) ** 2).sum(axis=(1, 2))
         starts = np.arctanh(grid[np.argsort(rough, kind="stable")[:16]])
         costs = cost(starts)
-        x, best = starts[np.argmin(costs)], costs.min()
+        # Starts whose AR and MA parts cancel tie; the first wins, whatever the rounding.
+        first = int(np.argmin(np.round(costs, 6)))
+        x, best = starts[first], costs[first]
         h = 1e-3
         pairs = list(itertools.combinations(range(m), 2))
         unit = np.eye(m)

@@ -148,7 +148,7 @@ def fit_trees(
     seed: int = 42,
     max_depth: int | None = None,
     learning_rate: float | None = None,
-    partitions: int = 2,
+    rows_per_partition: int = 50_000,
 ):
     """Fit a random forest or gradient-boosted trees with MLlib.
 
@@ -158,12 +158,13 @@ def fit_trees(
     squared loss has gradient 2 x residual, so passing half the rate gives
     the usual "rate x residual" update of other boosting libraries.
 
-    The training rows lie in ``partitions`` parts, sorted, whatever their
-    number, so that the seed alone decides the bootstrap samples.  Two suit up to
-    some million sites: the many small jobs of a fit cost more than their rows.
+    The rows are dealt by value into sorted parts of about
+    ``rows_per_partition``, so the fit uses more tasks as the table grows, and
+    the same rows always give the same bootstrap samples and model.
     """
     va = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-    rows = train.repartition(partitions, target).sortWithinPartitions(target, *features)
+    partitions = max(2, -(-train.count() // rows_per_partition))
+    rows = train.repartition(partitions, target, *features).sortWithinPartitions(target, *features)
     data = va.transform(rows).select("_features", F.col(target).alias("_label")).persist()
     if kind == "rf":
         model = RandomForestRegressor(

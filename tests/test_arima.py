@@ -106,6 +106,25 @@ def test_likelihood_equals_the_dense_one(order, params, gaps):
     assert np.allclose(sigma2, [t[1] for t in theirs])
 
 
+@pytest.mark.parametrize("order,params,gaps", [*CASES, (SEASONAL, CASES[0][1], range(3, 40, 2))])
+def test_the_filter_gives_the_same_likelihood(order, params, gaps):
+    y, observed = simulated(order, 80, 1, params), with_gaps(80, gaps)
+    trials = np.array([params, np.full(len(params), 0.7), np.full(len(params), -0.6)])
+    filtered = arima._filtered_neg_loglik(np.where(observed, y, 0.0), observed, trials, order)
+    ours = arima._concentrated(*filtered, int(observed.sum()) - order.burn)
+    assert np.allclose(ours, arima.neg_loglik(np.where(observed, y, 0.0), observed, trials, order))
+
+
+def test_a_record_with_mostly_missing_months_is_fitted(monkeypatch):
+    """The filter and the regression find the same forecast."""
+    y, observed = simulated(SEASONAL, 240, 4, CASES[0][1]), with_gaps(240, [n for n in range(5, 235) if n % 5 < 3])
+    found = []
+    for most in (10, 1000):
+        monkeypatch.setattr(arima, "MOST_GAPS", most)
+        found.append(arima.forecast(np.where(observed, y, 0.0), observed, SEASONAL))
+    assert found[0][2] == found[1][2] == "ok" and np.allclose(found[0][0], found[1][0], rtol=1e-3, atol=1e-2)
+
+
 @pytest.mark.parametrize("order,params,gaps", CASES)
 def test_forecasts_equal_the_dense_ones(order, params, gaps):
     y, observed = simulated(order, 60, 2, params), with_gaps(60, gaps)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hydrolake.functions.columns import feature_label, season_of
+from hydrolake.functions.columns import feature_label, fixed_decimals, season_of
 from hydrolake.operators import cluster, learn, series, stats, trend
 from hydrolake.operators.linkage import leaf_order, upgma
 from hydrolake.operators.ordering import global_row_number
@@ -24,6 +24,17 @@ def daily(spark, rows, value="streamflow"):
     return spark.createDataFrame(rows, f"station_id string, date date, {value} double")
 
 
+@pytest.mark.parametrize("decimals", [0, 1, 2])
+def test_numbers_are_written_as_python_writes_them(spark, decimals):
+    numbers = [0.15, 14.25, 0.25, 0.05, 0.165, 0.035, 9.95, 99.995, 2.5, 3.5, -2.5, -0.04, -0.0, 0.0, 1e-300, 123456789.125]
+    numbers += [n / 200 for n in range(0, 4000, 7)]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double")
+    got = rows.select("x", fixed_decimals("x", decimals).alias("text")).collect()
+    assert all(r.text == f"{r.x:.{decimals}f}" for r in got)
+    odd = spark.createDataFrame([(None,), (float("nan"),)], "x double").select(fixed_decimals("x", decimals))
+    assert [r[0] for r in odd.collect()] == [None, None]
+
+
 def test_monthly_mean_drops_invalid_and_empty_months(spark):
     rows = [
         ("004517A", D(2020, 1, 5), 1.0),
