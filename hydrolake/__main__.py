@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from hydrolake.plans import climate, flow, forecast, hydro, ingest, learned, rain, reports, sites, soil, streams
+from hydrolake.plans import catchments, climate, flow, forecast, hydro, ingest, learned, rain, reports, sites, soil, streams
 
-MODULES = [flow, forecast, hydro, ingest, learned, rain, reports, sites, soil, streams, climate]
+MODULES = [flow, forecast, hydro, ingest, learned, rain, reports, sites, soil, streams, climate, catchments]
 
 # Building blocks that share the job signature but are inputs of other jobs.
 HELPERS = {
@@ -23,6 +23,7 @@ HELPERS = {
     "read_sites",
     "sites_first",
     "rain_days",
+    "valid_flow",
     "valid_rain",
     "rain_threshold_table",
     "read_soils",

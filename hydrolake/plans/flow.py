@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydrolake.functions.columns import is_valid
+from hydrolake.functions.columns import is_valid, masked
 from hydrolake.operators import series, trend
 from hydrolake.plans.sites import sites_first
 from hydrolake.sources.tables import read_table
@@ -227,3 +227,44 @@ def regional_flow_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = flow_trend_test(spark, data_dir)
     regions = sites_first(spark, data_dir).select("station_id", "drainage_division").dropna()
     return trend.regional_trend(tests.join(regions, "station_id"), "drainage_division")
+
+
+def restatements(deliveries: DataFrame, known_at: str) -> DataFrame:
+    """Months whose mean flow, as known at ``known_at``, was changed by later deliveries.
+
+    Each station-day is resolved twice in one aggregate: from the deliveries
+    loaded before that time, and from all of them.
+    """
+    version = F.struct("loaded_at", is_valid("streamflow").alias("ok"), masked("streamflow").alias("value"))
+    known = F.col("loaded_at") < F.lit(known_at).cast("timestamp")
+    days = (
+        deliveries.groupBy("station_id", "date")
+        .agg(F.max(F.when(known, version)).alias("_then"), F.max(version).alias("_now"))
+        .select("station_id", "date", F.col("_then.value").alias("then"), F.col("_now.value").alias("now"))
+    )
+    then, now = F.col("then"), F.col("now")
+    monthly = days.groupBy("station_id", F.last_day("date").alias("month_end")).agg(
+        F.avg(then).alias("mean_then"),
+        F.avg(now).alias("mean_now"),
+        F.count_if(then != now).alias("n_revised"),
+        F.count_if(then.isNull() & now.isNotNull()).alias("n_late"),
+        F.count_if(then.isNotNull() & now.isNull()).alias("n_withdrawn"),
+    )
+    changed = F.col("n_revised") + F.col("n_late") + F.col("n_withdrawn") > 0
+    return monthly.filter(F.col("mean_then").isNotNull() & changed)
+
+
+def monthly_flow_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    known_at: str = "2020-07-01 00:00:00+00:00",
+    stations: list[str] | None = None,
+) -> DataFrame:
+    """Monthly flows that changed since they were published, through revised, late or withdrawn days.
+
+    ``known_at`` is a timestamp with its offset from UTC.
+
+    Columns: station_id STRING, month_end DATE, mean_then DOUBLE, mean_now DOUBLE, n_revised BIGINT,
+        n_late BIGINT, n_withdrawn BIGINT.
+    """
+    return restatements(read_flow(spark, data_dir, stations), known_at)

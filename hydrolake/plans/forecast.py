@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,8 @@ from hydrolake.operators import arima, series
 from hydrolake.operators.partitioning import spread_by_key
 from hydrolake.plans.flow import flow_monthly_series, read_flow
 from hydrolake.plans.rain import rain_days
+from hydrolake.session import run_dir
+from hydrolake.sources.tables import write_table
 
 FORECAST_SCHEMA = T.StructType(
     [
@@ -100,6 +102,53 @@ def flow_forecast_gap_aware(
     return sarima_forecast(dense, steps=steps)
 
 
+def backtest(monthly: DataFrame, value: str = "streamflow", steps: int = 12) -> DataFrame:
+    """Forecast each station's last ``steps`` months from the months before them.
+
+    ``naive`` is the value twelve positions earlier.  Stations without an
+    earlier month are left out.
+    """
+    record = Window.partitionBy("station_id")
+    by_date = record.orderBy("month_end")
+    months = monthly.select(
+        "station_id",
+        "month_end",
+        F.col(value).alias("observed"),
+        F.lag(value, 12).over(by_date).alias("naive"),
+        (F.row_number().over(by_date) - F.count(F.lit(1)).over(record) + steps).cast("int").alias("step"),
+        (F.count(F.lit(1)).over(record) > steps).alias("_long"),
+    ).filter("_long")
+    forecast = sarima_forecast(months.filter("step <= 0"), "observed", steps).drop("month_end")
+    return months.filter("step > 0").join(forecast, ["station_id", "step"], "left").select(
+        "station_id", "step", "month_end", "observed", "naive", "forecast", "lower", "upper", "status"
+    )
+
+
+def flow_forecast_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stations: list[str] | None = None
+) -> DataFrame:
+    """Test the twelve-month forecast on each station's last year, beside the values of the year before.
+
+    Writes ``backtest`` (these rows), ``station_errors`` (root mean square
+    error of forecast and naive values) and ``coverage`` (the share of months
+    inside the bounds) under ``out_dir``.
+
+    Columns: station_id STRING, step INT, month_end DATE, observed DOUBLE, naive DOUBLE, forecast DOUBLE,
+        lower DOUBLE, upper DOUBLE, status STRING.
+    """
+    out = out_dir or run_dir(spark, "flow_forecast_backtest")
+    write_table(backtest(flow_monthly_series(spark, data_dir, stations=stations)), f"{out}/backtest")
+    tested = spark.read.parquet(f"{out}/backtest")
+    errors = {
+        f"rmse_{c}": F.sqrt(F.avg(F.pow(F.col(c) - F.col("observed"), F.lit(2.0)))) for c in ("forecast", "naive")
+    }
+    write_table(tested.groupBy("station_id").agg(*[e.alias(n) for n, e in errors.items()]), f"{out}/station_errors")
+    inside = F.col("observed").between(F.col("lower"), F.col("upper"))
+    coverage = tested.agg(F.count(inside).alias("n_months"), F.avg(inside.cast("double")).alias("share_inside"))
+    write_table(coverage, f"{out}/coverage")
+    return tested
+
+
 FITTED_SCHEMA = T.StructType(
     [
         T.StructField("station_id", T.StringType()),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hydrolake.functions.columns import fixed_decimals, season_of, shifted_season_year
 from hydrolake.operators import series, stats
 from hydrolake.operators.sites import label_stations
+from hydrolake.plans.ingest import ingest_rain_series
 from hydrolake.plans.sites import sites_first
 from hydrolake.sources.tables import read_table
 
@@ -308,3 +309,52 @@ def rain_design_storms(
     return fitted.select("*", F.inline(levels)).select(
         "station_id", "duration_days", "return_years", "n_years", level.alias("rain_mm")
     )
+
+
+def check_ranges(*ranges: tuple[int, int]) -> None:
+    """Ranges of years lie in 1900 to 2100 and do not end before they start."""
+    for first, last in ranges:
+        series.check_year(first, "first year")
+        series.check_year(last, "last year")
+        if first > last:
+            raise ValueError(f"a range of years ends before it starts: {first}-{last}")
+
+
+def season_shift(days: DataFrame, early: tuple[int, int], late: tuple[int, int]) -> DataFrame:
+    """Mean daily rain per station and season in two inclusive ranges of years, and its change.
+
+    The ranges may overlap; a day in both counts in both.
+    """
+    in_early, in_late = F.col("year").between(*early), F.col("year").between(*late)
+    value = F.col("precipitation")
+    seasonal = (
+        days.filter(in_early | in_late)
+        .filter(value.isNotNull())
+        .groupBy("station_id", season_of(F.month("date")).alias("season"))
+        .agg(
+            F.count_if(in_early).alias("early_days"),
+            F.avg(F.when(in_early, value)).alias("early_mean"),
+            F.count_if(in_late).alias("late_days"),
+            F.avg(F.when(in_late, value)).alias("late_mean"),
+        )
+    )
+    return seasonal.withColumn("change", F.col("late_mean") - F.col("early_mean"))
+
+
+def rain_season_shift(
+    spark: SparkSession,
+    data_dir: str,
+    early: tuple[int, int] = (2001, 2010),
+    late: tuple[int, int] = (2011, 2020),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Compare each station's rain per season between two ranges of years.
+
+    Writes the clean daily table, partitioned by year, and reads only the
+    years in range from it.  December belongs to its own calendar year.
+
+    Columns: station_id STRING, season STRING, early_days BIGINT, early_mean DOUBLE, late_days BIGINT,
+        late_mean DOUBLE, change DOUBLE.
+    """
+    check_ranges(early, late)
+    return season_shift(ingest_rain_series(spark, data_dir, out_dir), early, late)
