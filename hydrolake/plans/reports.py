@@ -4,6 +4,8 @@ summary read back from the written tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from hydrolake.plans import rain as rain_jobs
 from hydrolake.plans.flow import flow_monthly_series, history_window
 from hydrolake.plans.forecast import sarima_forecast
 from hydrolake.plans.sites import sites_first
+from hydrolake.plans.soil import soil_clustered_heatmap
 from hydrolake.session import run_dir
-from hydrolake.sources.tables import write_table
+from hydrolake.sources.tables import read_table, write_table
 
 
 def flow_forecast_report(
@@ -65,6 +68,69 @@ def flow_forecast_report(
     return spark.read.parquet(f"{out}/summary")
 
 
+def chosen_stations(sites: DataFrame, stations: Sequence[str], state: str | None) -> DataFrame:
+    """``station_id`` of the listed stations and of all sites in ``state``, each once.
+
+    A listed station needs no site row; a state without any site is an error.
+    """
+    listed = sites.sparkSession.createDataFrame([(s,) for s in stations], "station_id string")
+    if state is None:
+        return listed.distinct()
+    inside = sites.filter(F.col("state_outlet") == state).select("station_id")
+    if inside.isEmpty():
+        raise ValueError(f"no site lies in state {state!r}")
+    return listed.union(inside).distinct()
+
+
+def chosen_stations_report(
+    spark: SparkSession,
+    data_dir: str,
+    stations: Sequence[str] = ("008810A", "000000Z"),
+    state: str | None = "NSW",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Flow and soil analyses of chosen stations and of a whole state, with a summary of each station.
+
+    Writes ``trend_line``, ``decomposition``, ``forecast`` (with 95% bounds)
+    and, for the state, ``soil_heatmap`` under ``out_dir``.  Models are fitted
+    for the chosen stations only.
+
+    Columns: station_id STRING, has_data BOOLEAN, n_months BIGINT, last_month DATE, mean_flow DOUBLE, slope
+        DOUBLE, trend STRING.
+    """
+    out = out_dir or run_dir(spark, "chosen_stations_report")
+    chosen = chosen_stations(sites_first(spark, data_dir), list(stations), state)
+    flow = read_table(spark, data_dir, "flow_daily").join(chosen, "station_id", "left_semi")
+    write_table(series.monthly_mean(flow, "streamflow"), f"{out}/monthly")
+    monthly = spark.read.parquet(f"{out}/monthly")
+    write_table(trend.linear_trend(monthly), f"{out}/trend_line")
+    write_table(trend.decompose(monthly), f"{out}/decomposition")
+    write_table(sarima_forecast(monthly), f"{out}/forecast")
+    if state is not None:
+        write_table(soil_clustered_heatmap(spark, data_dir, states=[state]), f"{out}/soil_heatmap")
+    held = (
+        spark.read.parquet(f"{out}/trend_line")
+        .groupBy("station_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_months"),
+            F.max("month_end").alias("last_month"),
+            F.avg("streamflow").alias("mean_flow"),
+            F.any_value("slope").alias("slope"),
+        )
+    )
+    tests = trend.seasonal_mann_kendall(monthly).select("station_id", "trend")
+    summary = chosen.join(held, "station_id", "left").join(tests, "station_id", "left")
+    return summary.select(
+        "station_id",
+        F.col("n_months").isNotNull().alias("has_data"),
+        F.coalesce("n_months", F.lit(0)).cast("long").alias("n_months"),
+        "last_month",
+        "mean_flow",
+        "slope",
+        "trend",
+    )
+
+
 def _title(prefix: str, sep: str) -> F.Column:
     """``prefix + ID + sep + name + ' (' + state + ')'``; null when name or state is."""
     parts = [F.lit(prefix), F.col("station_id"), F.lit(sep), F.col("station_name")]
