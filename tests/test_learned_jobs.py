@@ -34,3 +34,16 @@ def test_heatmap_rows_follow_the_leaf_order(spark, small_dir):
     leaves = soil.soil_linkage_leaf_order(spark, small_dir).collect()
     assert {(r.grp, r.station_id, r.leaf_pos) for r in cells} == {(r.grp, r.station_id, r.leaf_pos) for r in leaves}
     assert len(cells) == 12 * len(leaves)
+
+
+def test_boosted_predictions_beat_the_mean(spark, large_dir):
+    rows = learned.bfi_gbt_predictions(spark, large_dir).toPandas()
+    error, spread = rows["actual"] - rows["predicted"], rows["actual"] - rows["actual"].mean()
+    assert rows["station_id"].is_unique and (error**2).sum() < 0.8 * (spread**2).sum()
+
+
+def test_boosted_importances_are_ranked(spark, medium_dir):
+    top = learned.gbt_feature_importance(spark, medium_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 11))
+    assert [r.importance for r in top] == sorted((r.importance for r in top), reverse=True)
+    assert all(r.importance >= 0 for r in top) and sum(r.importance for r in top) <= 1 + 1e-9
