@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -58,6 +59,19 @@ def test_sentinels_are_zero_for_a_station_of_nulls(spark, tmp_path):
     assert flow.flow_coverage_report(spark, str(tmp_path)).first().n_sentinel == 0
 
 
+def test_coverage_counts_days_without_a_row_for_each(spark, tmp_path):
+    days = ["2020-01-01", "2020-01-31", "2020-01-31", "2020-03-01", "2020-03-02"]
+    rows = spark.createDataFrame([("a", d, 1.0) for d in days], "station_id string, d string, streamflow double")
+    rows = rows.selectExpr("station_id", "cast(d AS date) AS date", "streamflow", "cast(d AS timestamp) AS loaded_at")
+    rows.write.parquet(str(tmp_path / "flow_daily.parquet"))
+    report = flow.flow_coverage_report(spark, str(tmp_path))
+    row = report.first()
+    assert (row.n_rows, row.n_days, row.n_months, row.gap_months) == (5, 4, 2, 1)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [station_id#" in plan
+    assert not re.search(r"Aggregate \[station_id#\d+, date#\d+\]", plan)
+
+
 def test_equal_distances_keep_merges_in_order():
     merges = upgma(np.eye(40))
     size = dict.fromkeys(range(40), 1)
