@@ -46,17 +46,11 @@ def wide_to_long(
     cols = list(stations) if stations is not None else [c for c in wide.columns if c not in DATE_PARTS]
     if not cols:
         raise ValueError("wide table has no station columns")
-    picked = wide.select(
-        *[F.col(p).cast("int").alias(p) for p in DATE_PARTS],
-        *[F.col(f"`{c}`").cast("double").alias(c) for c in cols],
-    )
-    long = picked.unpivot(list(DATE_PARTS), cols, "station_id", measure)
-    long = long.select(
-        "station_id",
-        calendar_date(*map(F.col, DATE_PARTS)).alias("date"),
-        F.col(measure),
-    )
+    date = calendar_date(*[F.col(p).cast("int") for p in DATE_PARTS])
+    cells = F.arrays_zip(F.lit(cols), F.array(*[F.col(f"`{c}`").cast("double") for c in cols]))
     if not keep_invalid:
-        # The date comes first, so it is checked before a row can be dropped.
-        long = long.filter(F.col("date").isNotNull() & is_valid(measure))
-    return long
+        cells = F.filter(cells, lambda cell: is_valid(cell["1"]))
+    # The cells depend on the date, so it is checked even if no cell is valid or the date is not used.
+    cells = F.when(date.isNotNull(), cells)
+    long = wide.select(date.alias("date"), F.inline(cells).alias("station_id", measure))
+    return long.select("station_id", "date", measure)

@@ -29,6 +29,18 @@ def test_wide_csv_round_trips_to_long(spark, tmp_path):
     ]
 
 
+def test_stations_are_unpivoted_without_a_projection_each(spark, capsys):
+    stations = [f"{i:06d}A" for i in range(300)]
+    cells = [F.lit(float(i)).alias(s) for i, s in enumerate(stations)]
+    wide = spark.range(1, 3).select(F.lit(2020).alias("year"), F.lit(1).alias("month"), F.col("id").alias("day"), *cells)
+    long = wide_to_long(wide, "streamflow")
+    assert sorted((r[0], r[1].day, r[2]) for r in long.collect()) == [
+        (s, day, float(i)) for i, s in enumerate(stations) for day in (1, 2)
+    ]
+    long.explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_scan_csv_keeps_ids_as_strings_and_checks_columns(spark, tmp_path):
     path = str(tmp_path / "sites")
     spark.createDataFrame([("000133", 1.0)], "station_id string, area double").write.option("header", True).csv(path)
