@@ -8,9 +8,13 @@ statistics and fitted parameters to the driver.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,6 +143,57 @@ def importance_frame(spark, features: Sequence[str], importances) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
+class Forest:
+    """Random forests of equally many trees, used as the one forest of all their trees."""
+
+    def __init__(self, parts: Sequence) -> None:
+        self.parts = list(parts)
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        total = sum(p.featureImportances.toArray() for p in self.parts)
+        return Vectors.dense(total / (total.sum() or 1.0))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        names = [f"_prediction_{i}" for i in range(len(self.parts))]
+        for part, name in zip(self.parts, names, strict=True):
+            df = part.copy().setPredictionCol(name).transform(df)
+        mean = sum((F.col(n) for n in names), F.lit(0.0)) / len(names)
+        return df.withColumn("prediction", mean).drop(*names)
+
+
+def fit_forest(data: DataFrame, trees: int, seed: int, max_depth: int, trees_per_fit: int = 5) -> Forest:
+    """Fit a forest's trees a few at a time, with as many fits side by side as there are task slots.
+
+    One fit of all trees keeps only as many tasks busy as ``data`` has
+    partitions.  The trees are independent, so each fit draws its own samples
+    by a seed that follows from ``seed``.
+    """
+    each = next(n for n in range(min(trees_per_fit, trees), 0, -1) if trees % n == 0)
+    draw = random.Random(seed)
+    seeds = [draw.getrandbits(31) for _ in range(trees // each)]
+    spark = data.sparkSession
+
+    @inheritable_thread_target(spark)
+    def fit(part_seed: int):
+        return RandomForestRegressor(
+            featuresCol="_features",
+            labelCol="_label",
+            numTrees=each,
+            featureSubsetStrategy="all",
+            maxDepth=max_depth,
+            minInstancesPerNode=1,
+            subsamplingRate=1.0,
+            bootstrap=True,
+            maxBins=64,
+            cacheNodeIds=True,
+            seed=part_seed,
+        ).fit(data)
+
+    with ThreadPool(min(len(seeds), spark.sparkContext.defaultParallelism)) as pool:
+        return Forest(pool.map(fit, seeds, chunksize=1))
+
+
 def fit_trees(
     train: DataFrame,
     features: Sequence[str],
@@ -167,20 +222,9 @@ def fit_trees(
     rows = train.repartition(partitions, target, *features).sortWithinPartitions(target, *features)
     data = va.transform(rows).select("_features", F.col(target).alias("_label")).persist()
     if kind == "rf":
-        model = RandomForestRegressor(
-            featuresCol="_features",
-            labelCol="_label",
-            numTrees=trees,
-            featureSubsetStrategy="all",
-            maxDepth=max_depth or 30,
-            minInstancesPerNode=1,
-            subsamplingRate=1.0,
-            bootstrap=True,
-            maxBins=64,
-            seed=seed,
-        )
+        fitted = fit_forest(data, trees, seed, max_depth or 30)
     elif kind == "gbt":
-        model = GBTRegressor(
+        fitted = GBTRegressor(
             featuresCol="_features",
             labelCol="_label",
             maxIter=trees,
@@ -188,10 +232,9 @@ def fit_trees(
             stepSize=(learning_rate if learning_rate is not None else 0.3) / 2.0,
             maxBins=64,
             seed=seed,
-        )
+        ).fit(data)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
-    fitted = model.fit(data)
     data.unpersist()
     return va, fitted
 

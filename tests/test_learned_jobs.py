@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from hydrolake.operators import learn
 from hydrolake.plans import learned, soil
 
 
@@ -47,3 +48,20 @@ def test_boosted_importances_are_ranked(spark, medium_dir):
     assert [r["rank"] for r in top] == list(range(1, 11))
     assert [r.importance for r in top] == sorted((r.importance for r in top), reverse=True)
     assert all(r.importance >= 0 for r in top) and sum(r.importance for r in top) <= 1 + 1e-9
+
+
+def test_forest_is_fitted_in_independent_parts(spark):
+    rows = spark.range(60).selectExpr("double(id % 12) AS a", "double(id % 7) AS b", "double(3 * (id % 12) + id % 7) AS y")
+    va, forest = learn.fit_trees(rows, ["a", "b"], "y", "rf", trees=12, seed=7)
+    trees = [tree for part in forest.parts for tree in part.trees]
+    assert len(forest.parts) > 1 and len(trees) == 12
+    assert forest.featureImportances.toArray().sum() == pytest.approx(1.0)
+
+    one = rows.filter("a = 3 AND b = 3").limit(1)
+    features = va.transform(one).first()["_features"]
+    predicted = learn.predict(va, forest, one, ["a"], "y").first()["predicted"]
+    each = [tree.predict(features) for tree in trees]
+    assert predicted == pytest.approx(sum(each) / 12) and len(set(each)) > 1
+
+    again = learn.fit_trees(rows, ["a", "b"], "y", "rf", trees=12, seed=7)[1]
+    assert [tree.predict(features) for part in again.parts for tree in part.trees] == each
