@@ -1,24 +1,22 @@
 """Preparation, splitting, scaling and scoring for the learned attribute jobs.
 
 Column statistics (medians, means, deviations) are single global aggregates:
-one row, so joining it back is a broadcast of a proven size.  Models come
-from Spark MLlib, which trains on the executors and only brings split
-statistics and fitted parameters to the driver.
+one row, so joining it back is a broadcast of a proven size.  Boosted trees
+come from Spark MLlib, which trains on the executors and only brings split
+statistics and fitted parameters to the driver; forests are grown by
+``operators.forest``.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Sequence
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import DenseVector, Vectors
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrolake.operators.forest import fit_forest
 from hydrolake.operators.ordering import global_row_number
 from hydrolake.operators.stats import exact_quantiles
 
@@ -143,57 +141,6 @@ def importance_frame(spark, features: Sequence[str], importances) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
-class Forest:
-    """Random forests of equally many trees, used as the one forest of all their trees."""
-
-    def __init__(self, parts: Sequence) -> None:
-        self.parts = list(parts)
-
-    @property
-    def featureImportances(self) -> DenseVector:
-        total = sum(p.featureImportances.toArray() for p in self.parts)
-        return Vectors.dense(total / (total.sum() or 1.0))
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        names = [f"_prediction_{i}" for i in range(len(self.parts))]
-        for part, name in zip(self.parts, names, strict=True):
-            df = part.copy().setPredictionCol(name).transform(df)
-        mean = sum((F.col(n) for n in names), F.lit(0.0)) / len(names)
-        return df.withColumn("prediction", mean).drop(*names)
-
-
-def fit_forest(data: DataFrame, trees: int, seed: int, max_depth: int, trees_per_fit: int = 5) -> Forest:
-    """Fit a forest's trees a few at a time, with as many fits side by side as there are task slots.
-
-    One fit of all trees keeps only as many tasks busy as ``data`` has
-    partitions.  The trees are independent, so each fit draws its own samples
-    by a seed that follows from ``seed``.
-    """
-    each = next(n for n in range(min(trees_per_fit, trees), 0, -1) if trees % n == 0)
-    draw = random.Random(seed)
-    seeds = [draw.getrandbits(31) for _ in range(trees // each)]
-    spark = data.sparkSession
-
-    @inheritable_thread_target(spark)
-    def fit(part_seed: int):
-        return RandomForestRegressor(
-            featuresCol="_features",
-            labelCol="_label",
-            numTrees=each,
-            featureSubsetStrategy="all",
-            maxDepth=max_depth,
-            minInstancesPerNode=1,
-            subsamplingRate=1.0,
-            bootstrap=True,
-            maxBins=64,
-            cacheNodeIds=True,
-            seed=part_seed,
-        ).fit(data)
-
-    with ThreadPool(min(len(seeds), spark.sparkContext.defaultParallelism)) as pool:
-        return Forest(pool.map(fit, seeds, chunksize=1))
-
-
 def fit_trees(
     train: DataFrame,
     features: Sequence[str],
@@ -203,26 +150,28 @@ def fit_trees(
     seed: int = 42,
     max_depth: int | None = None,
     learning_rate: float | None = None,
-    rows_per_partition: int = 50_000,
+    rows_per_partition: int | None = None,
 ):
-    """Fit a random forest or gradient-boosted trees with MLlib.
+    """Fit a random forest, or gradient-boosted trees with MLlib.
 
-    ``kind="rf"``: ``trees`` trees, every feature a split candidate, depth up
-    to MLlib's limit of 30 (effectively unlimited for site tables).
+    ``kind="rf"``: ``trees`` trees, every feature a split candidate, without a
+    depth limit unless given one.
     ``kind="gbt"``: ``trees`` boosting rounds at ``learning_rate``.  MLlib's
     squared loss has gradient 2 x residual, so passing half the rate gives
     the usual "rate x residual" update of other boosting libraries.
 
     The rows are dealt by value into sorted parts of about
-    ``rows_per_partition``, so the fit uses more tasks as the table grows, and
-    the same rows always give the same bootstrap samples and model.
+    ``rows_per_partition`` (50,000; for a forest 2,000, as every tree draws from
+    each part), so the fit uses more tasks as the table grows, and the same rows
+    always give the same bootstrap samples and model.
     """
     va = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
+    rows_per_partition = rows_per_partition or (2_000 if kind == "rf" else 50_000)
     partitions = max(2, -(-train.count() // rows_per_partition))
     rows = train.repartition(partitions, target, *features).sortWithinPartitions(target, *features)
     data = va.transform(rows).select("_features", F.col(target).alias("_label")).persist()
     if kind == "rf":
-        fitted = fit_forest(data, trees, seed, max_depth or 30)
+        fitted = fit_forest(data, trees, seed, max_depth)
     elif kind == "gbt":
         fitted = GBTRegressor(
             featuresCol="_features",

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 
 from hydrolake.operators import learn
+from hydrolake.operators.forest import fit_forest
 from hydrolake.plans import learned, soil
 
 
@@ -65,3 +67,31 @@ def test_forest_is_fitted_in_independent_parts(spark):
 
     again = learn.fit_trees(rows, ["a", "b"], "y", "rf", trees=12, seed=7)[1]
     assert [tree.predict(features) for part in again.parts for tree in part.trees] == each
+
+
+def test_forest_trees_grow_past_thirty_levels(spark):
+    # Each split of such labels parts off the largest one, so a tree is as deep as it has rows.
+    rows = spark.range(80).selectExpr("double(id) AS a", "pow(3D, id) AS y")
+    va, forest = learn.fit_trees(rows, ["a"], "y", "rf", trees=4, seed=7)
+    features = [r["_features"] for r in va.transform(rows).collect()]
+    for tree in (tree for part in forest.parts for tree in part.trees):
+        assert len({tree.predict(f) for f in features}) > 40
+
+
+def test_large_nodes_are_split_before_a_task_grows_them(spark):
+    rows = spark.range(900).selectExpr("double(id) AS a", "double(id * 7 % 900) AS b", "sin(id / 90) + (id * 7 % 900) / 300 AS y")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="_features").transform(rows).withColumnRenamed("y", "_label")
+    fitted = fit_forest(data, trees=3, seed=5, rows_per_subtree=100)
+    assert fitted.splits and max(len(r["feature"]) for r in fitted.subtrees.collect()) < 2 * 100
+    assert fitted.featureImportances.toArray().sum() == pytest.approx(1.0)
+
+    scored = fitted.transform(data).collect()
+    assert len(scored) == 900 and sum((r["prediction"] - r["_label"]) ** 2 for r in scored) / 900 < 0.01
+    for r in scored[::100]:
+        assert r["prediction"] == pytest.approx(sum(tree.predict(r["_features"]) for tree in fitted.parts) / 3)
+
+
+def test_equal_features_share_their_importance(spark):
+    rows = spark.range(60).selectExpr("double(id) AS a", "double(2 * id) AS b", "double(id * id) AS y")
+    shares = learn.fit_trees(rows, ["a", "b"], "y", "rf", trees=40, seed=7)[1].featureImportances.toArray()
+    assert min(shares) > 0.2 and sum(shares) == pytest.approx(1.0)
